@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators import ingest, staging
+from tidemark.functions.calendar import hourly_calendar
+from tidemark.operators import ingest, merge, staging
 from tidemark.session import prepare
 from tidemark.sources.documents import parse_documents, read_order_docs
 from tidemark.sources.tables import read_load_mark, read_table
@@ -79,12 +80,32 @@ class SalesInputs:
         """Sales count and revenue per hour and product, without ids."""
         return staging.hourly_product_sales(self.staged())
 
+    def latest_products(self) -> DataFrame:
+        """One row per staged product with the attributes of its newest sale."""
+        return staging.latest_product_attributes(self.raw_rows())
 
-def raw_rows_above_mark(inputs: SalesInputs) -> tuple[DataFrame, str | None]:
-    """Raw rows of a full load split at the stored mark: (rows, mark)."""
-    mark = inputs.mark()
-    rows = inputs.raw_rows()
-    return rows, mark
+    def staged_calendar(self, existing: DataFrame | None = None) -> DataFrame:
+        """Calendar covering every hour of every day the staged sales span.
+
+        With ``existing`` rows, those are kept and only missing hours added.
+        """
+        # Deduplication changes no bound, so the bounds skip the distinct step.
+        sales = staging.after_floor(self.raw_rows())
+        bounds = sales.agg(
+            F.to_date(F.min("event_time")).alias("first_date"), F.to_date(F.max("event_time")).alias("last_date")
+        )
+        hours = hourly_calendar(bounds)
+        if existing is None:
+            return hours
+        return existing.select(*schemas.HOUR_DIM_COLUMNS).unionByName(merge.insert_missing(existing, hours, ["date_key"]))
+
+    def upserted_products(self) -> DataFrame:
+        """The given product dimension upserted with the staged products."""
+        return merge.upsert_product_dim(self.product_dim, self.latest_products())
+
+    def star_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """(facts, calendar, products) as a load from scratch leaves them."""
+        return self.fact_cells(), self.staged_calendar(), self.latest_products()
 
 
 def is_new(mark: str | None):
@@ -92,6 +113,3 @@ def is_new(mark: str | None):
     if mark is None:
         return F.lit(True)
     return F.col("mongo_id") > F.lit(mark)
-
-
-__all__ = ["SalesInputs", "is_new", "raw_rows_above_mark", "schemas"]

@@ -77,19 +77,28 @@ def ingest_counts(parsed: DataFrame) -> tuple[int, int, str | None]:
     return int(row["seen"]), int(row["valid"]), row["last"]
 
 
-def run_load(
+@dataclass(frozen=True)
+class IngestResult:
+    """Outcome of writing one load's documents to raw and quarantine."""
+
+    report: LoadReport
+    mark_before: str | None
+    full: bool
+
+
+def ingest_step(
     spark: SparkSession,
     docs: DataFrame,
     warehouse: Warehouse,
     from_scratch: bool = False,
-    floor: str = schemas.DATE_FLOOR,
     after_write: Callable[[str], None] | None = None,
-) -> LoadReport:
-    """Load the documents above the stored mark into ``warehouse``.
+) -> IngestResult:
+    """Create the tables if needed, then write new raw rows and rejects.
 
-    ``from_scratch`` empties every destination table first. ``after_write``
-    is called with each table name once that table is written, e.g. for
-    progress reporting.
+    With no mark, or an empty raw table, every document is read and raw ids
+    restart at 1; otherwise only documents above the mark are read and ids
+    continue above the raw rows at or below it. Nothing is written when no
+    complete document is new.
     """
     prepare(spark)
     checkpoint_root(spark)
@@ -111,13 +120,40 @@ def run_load(
     parsed = parse_for_load(incoming).checkpoint(eager=True)
     seen, valid, last_valid = ingest_counts(parsed)
     if valid == 0:
-        return LoadReport(seen, valid, last_valid, skipped=True)
+        return IngestResult(LoadReport(seen, valid, last_valid, skipped=True), mark, full)
 
     warehouse.replace_above_mark(schemas.QUARANTINE, ingest.quarantine(parsed), "_id", mark)
     notify(schemas.QUARANTINE)
     new_raw = ingest.raw_sales_rows(parsed, first_id=first_id)
     warehouse.replace_above_mark(schemas.RAW, new_raw, "mongo_id", mark)
     notify(schemas.RAW)
+    return IngestResult(LoadReport(seen, valid, last_valid, skipped=False), mark, full)
+
+
+def write_mark(warehouse: Warehouse, value: str | None) -> None:
+    """Store the new load mark; a null value leaves the state unchanged."""
+    warehouse.overwrite(schemas.META, merge.upsert_state(warehouse.table(schemas.META), value))
+
+
+def run_load(
+    spark: SparkSession,
+    docs: DataFrame,
+    warehouse: Warehouse,
+    from_scratch: bool = False,
+    floor: str = schemas.DATE_FLOOR,
+    after_write: Callable[[str], None] | None = None,
+) -> LoadReport:
+    """Load the documents above the stored mark into ``warehouse``.
+
+    ``from_scratch`` empties every destination table first. ``after_write``
+    is called with each table name once that table is written, e.g. for
+    progress reporting.
+    """
+    notify = after_write or _noop
+    step = ingest_step(spark, docs, warehouse, from_scratch=from_scratch, after_write=notify)
+    if step.report.skipped:
+        return step.report
+    mark, full = step.mark_before, step.full
 
     raw_all = warehouse.read(schemas.RAW)
     if full:
@@ -150,13 +186,16 @@ def run_load(
     warehouse.overwrite(schemas.DIM_PRODUCTS, merge.upsert_product_dim(warehouse.table(schemas.DIM_PRODUCTS), products))
     notify(schemas.DIM_PRODUCTS)
 
-    refresh_facts(warehouse, staged_all, new_sales, full)
+    if full:
+        fresh_cells = staging.hourly_product_sales(staged_all.select(*schemas.STAGED_COLUMNS))
+    else:
+        fresh_cells = recompute_cells(staged_all, touched_cells(new_sales))
+    merge_cells_into(warehouse, fresh_cells)
     notify(schemas.FACT)
 
-    state = merge.upsert_state(warehouse.table(schemas.META), last_valid)
-    warehouse.overwrite(schemas.META, state)
+    write_mark(warehouse, step.report.last_valid_id)
     notify(schemas.META)
-    return LoadReport(seen, valid, last_valid, skipped=False)
+    return step.report
 
 
 def touched_cells(new_sales: DataFrame) -> DataFrame:
@@ -174,14 +213,14 @@ def recompute_cells(staged_all: DataFrame, cells: DataFrame) -> DataFrame:
     return staging.hourly_product_sales(rows)
 
 
-def refresh_facts(warehouse: Warehouse, staged_all: DataFrame, new_sales: DataFrame, full: bool) -> None:
-    """Replace the fact days that new sales touch with their merged cells."""
+def merge_cells_into(warehouse: Warehouse, fresh_cells: DataFrame) -> None:
+    """Merge recomputed cells into the stored facts, rewriting only their days.
+
+    Matched cells keep their ids and take both measures; new cells get
+    dense ids above the largest stored id.
+    """
     facts_all = warehouse.read(schemas.FACT)
-    if full:
-        fresh_cells = staging.hourly_product_sales(staged_all.select(*schemas.STAGED_COLUMNS))
-    else:
-        fresh_cells = recompute_cells(staged_all, touched_cells(new_sales))
-    fresh_cells = fresh_cells.checkpoint(eager=True)
+    fresh_cells = fresh_cells.select(*FACT_KEYS, "sales_count", "price").checkpoint(eager=True)
     day_keys = fresh_cells.select((F.col("date_key") / 100).cast("int").alias("day_key")).distinct()
     facts_days = facts_all.join(F.broadcast(day_keys), "day_key", "left_semi").select(*schemas.FACT_COLUMNS)
 
@@ -192,7 +231,7 @@ def refresh_facts(warehouse: Warehouse, staged_all: DataFrame, new_sales: DataFr
     numbered = assign_dense_ids(new_cells, FACT_KEYS, first_id=top + 1)
     cols = list(schemas.FACT_COLUMNS)
     merged = untouched.select(*cols).unionByName(matched.select(*cols)).unionByName(numbered.select(*cols))
-    if full and top == 0:
+    if top == 0:
         warehouse.overwrite(schemas.FACT, merged)
     else:
         warehouse.replace_partitions(schemas.FACT, merged)

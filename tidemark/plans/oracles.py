@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some queries return, used as independent checks."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -37,6 +37,8 @@ DIM_DATE = "dim_date"
 FACT = "fact_sales"
 META = "meta_table"
 QUARANTINE = "quarantine"
+# The older product dimension keyed by a surrogate id.
+PRODUCT_KEYS_TABLE = "product_keys"
 
 DESTINATION_TABLES = (RAW, STAGING, DIM_PRODUCTS, DIM_DATE, FACT, META, QUARANTINE)
 

@@ -36,6 +36,7 @@ LAYOUT = {
     schemas.FACT: (schemas.FACT_SALES, schemas.FACT_PARTITIONS),
     schemas.META: (schemas.LOAD_STATE, ()),
     schemas.QUARANTINE: (schemas.QUARANTINE_ROWS, ("load_day",)),
+    schemas.PRODUCT_KEYS_TABLE: (schemas.PRODUCT_KEYS, ()),
 }
 
 # Types of the partition columns, needed to read a table that has no files yet.
@@ -84,13 +85,13 @@ class Warehouse:
 
     def create_tables(self) -> None:
         """Create every destination table that does not exist yet, empty."""
-        for name in LAYOUT:
+        for name in schemas.DESTINATION_TABLES:
             if not self.exists(name):
                 self._write_empty(name)
 
     def reset_tables(self) -> None:
         """Empty every destination table; ids restart at 1 on the next load."""
-        for name in LAYOUT:
+        for name in schemas.DESTINATION_TABLES:
             self._write_empty(name)
 
     def _write_empty(self, name: str) -> None:
