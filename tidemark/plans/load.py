@@ -154,13 +154,32 @@ def run_load(
     if step.report.skipped:
         return step.report
     mark, full = step.mark_before, step.full
-
     raw_all = warehouse.read(schemas.RAW)
     if full:
         new_rows = raw_all
     else:
         mark_day = insert_day(F.lit(mark))
         new_rows = raw_all.where((F.col("load_day") >= mark_day) & (F.col("mongo_id") > F.lit(mark)))
+    apply_new_rows(warehouse, new_rows, full, floor, notify)
+    write_mark(warehouse, step.report.last_valid_id)
+    notify(schemas.META)
+    return step.report
+
+
+def apply_new_rows(
+    warehouse: Warehouse,
+    new_rows: DataFrame,
+    full: bool,
+    floor: str = schemas.DATE_FLOOR,
+    after_write: Callable[[str], None] | None = None,
+) -> None:
+    """Bring staging, calendar, products and facts up to date with new raw rows.
+
+    ``new_rows`` are raw rows already written to the warehouse; ``full``
+    says they are the whole raw table, which restages everything.
+    """
+    notify = after_write or _noop
+    raw_all = warehouse.read(schemas.RAW)
     new_sales = staging.after_floor(new_rows, floor)
 
     # Staging: restage the touched sale days from every raw row of those days.
@@ -168,7 +187,7 @@ def run_load(
     if full:
         warehouse.overwrite(schemas.STAGING, staging.stage_distinct_sales(raw_all, floor))
     else:
-        days = new_sales.select("sale_day").distinct()
+        days = new_sales.select(F.to_date("event_time").alias("sale_day")).distinct()
         day_rows = raw_all.join(F.broadcast(days), "sale_day", "left_semi")
         warehouse.replace_partitions(schemas.STAGING, staging.stage_distinct_sales(day_rows, floor))
     notify(schemas.STAGING)
@@ -193,10 +212,6 @@ def run_load(
     merge_cells_into(warehouse, fresh_cells)
     notify(schemas.FACT)
 
-    write_mark(warehouse, step.report.last_valid_id)
-    notify(schemas.META)
-    return step.report
-
 
 def touched_cells(new_sales: DataFrame) -> DataFrame:
     """Distinct (date_key, product_hash) cells of new sales after the floor."""

@@ -158,6 +158,24 @@ class Warehouse:
         combined = kept.select(*schema.fieldNames(), *parts).unionByName(fresh)
         self.replace_partitions(name, combined.select(*schema.fieldNames()))
 
+    def replace_rows(self, name: str, new_rows: DataFrame, key_col: str) -> None:
+        """Write rows so that writing them again replaces them, by key.
+
+        Stored rows of the touched partitions whose key is among the new
+        rows' keys are dropped; the others are kept. A key always falls in
+        the same partition, so only the touched partitions are read.
+        """
+        schema, parts = LAYOUT[name]
+        fresh = _partition_values(name, new_rows.select(*schema.fieldNames()))
+        touched = fresh.select(*parts).distinct()
+        kept = (
+            self.read(name)
+            .join(F.broadcast(touched), list(parts), "left_semi")
+            .join(fresh.select(key_col), key_col, "left_anti")
+        )
+        combined = kept.select(*schema.fieldNames(), *parts).unionByName(fresh)
+        self.replace_partitions(name, combined.select(*schema.fieldNames()))
+
     def _detach(self, df: DataFrame) -> DataFrame:
         """Materialize to the shared checkpoint folder, cutting the lineage."""
         checkpoint_root(self.spark)

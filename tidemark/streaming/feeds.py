@@ -1,8 +1,253 @@
-"""Streaming jobs over the document feed."""
+"""Streaming jobs over the document feed.
 
+The feed is a folder of export files read with Structured Streaming. Every
+job processes what is new and stops (``availableNow``), and can be started
+again from its checkpoint. Late sales are accepted however late they are,
+so no watermark is used and no sale state is kept in the stream: each
+micro-batch is applied to tables with ``foreachBatch``.
 
-def stream_dedup_docs(spark, tables_dir):
-    raise NotImplementedError
+Every batch write is repeatable. Landed documents are stored by insert day
+and batch id; a batch that is replayed after a failure rewrites its own
+partitions, and a document is new only if no other batch landed its id.
+An id always falls on the same insert day, so only the batch's days are
+read to check that.
+"""
 
+from __future__ import annotations
 
-stream_reject_counts = stream_hourly_sales = stream_load = stream_dedup_docs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark import schemas
+from tidemark.functions.keys import insert_day
+from tidemark.operators import ingest, staging
+from tidemark.plans import load
+from tidemark.session import new_work_dir, prepare
+from tidemark.sources.tables import path_exists
+from tidemark.sources.warehouse import Warehouse
+
+LANDED = T.StructType(
+    [
+        T.StructField("_id", T.StringType()),
+        T.StructField("doc", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("load_day", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+STAGED_BY_BATCH = T.StructType(
+    list(schemas.STAGED_SALES.fields)
+    + [T.StructField("sale_day", T.DateType()), T.StructField("batch_id", T.LongType())]
+)
+
+CELLS = T.StructType(
+    [
+        T.StructField("date_key", T.IntegerType()),
+        T.StructField("product_hash", T.StringType()),
+        T.StructField("sales_count", T.IntegerType()),
+        T.StructField("price", T.DecimalType(20, 2)),
+        T.StructField("day_key", T.IntegerType()),
+    ]
+)
+
+
+def read_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """The document feed: export files in ``folder`` as a stream of (_id, doc)."""
+    reader = spark.readStream.schema(schemas.ORDER_DOCS).option("pathGlobFilter", file_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Replace exactly the partitions the batch writes (repeatable on replay)."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(path)
+    )
+
+
+def land_batch(batch: DataFrame, batch_id: int, landing: str) -> DataFrame:
+    """Store the batch's documents that no other batch landed; return them.
+
+    Each landed document carries its outcome: null when loadable,
+    ``missing_fields`` or a reject reason otherwise. The returned frame
+    reads back the batch's own partitions.
+    """
+    spark = batch.sparkSession
+    from tidemark.sources.documents import parse_rows
+
+    rows = batch.dropDuplicates(["_id"]).withColumn("load_day", insert_day("_id"))
+    days = rows.select("load_day").distinct()
+    earlier = (
+        _read(spark, landing, LANDED)
+        .join(F.broadcast(days), "load_day", "left_semi")
+        .where(F.col("batch_id") != F.lit(batch_id))
+        .select("_id")
+    )
+    fresh = rows.join(earlier, "_id", "left_anti")
+    outcome = parse_rows(fresh, keep_doc=True).select("_id", "doc", ingest.document_outcome().alias("reason"))
+    landed = outcome.withColumn("load_day", insert_day("_id")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    _write_batch(landed.select(*LANDED.fieldNames()), landing, ["load_day", "batch_id"])
+    return _read(spark, landing, LANDED).where(F.col("batch_id") == F.lit(batch_id))
+
+
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+    query = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+# -- landing each document once -----------------------------------------------
+
+
+def dedup_docs_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
+    """Land the feed so each document id is stored once; returns (_id, doc)."""
+    prepare(spark)
+    landing = f"{out_root}/landed_docs"
+    _run(feed, lambda df, bid: land_batch(df, bid, landing), f"{out_root}/_checkpoint_landing")
+    return _read(spark, landing, LANDED).select("_id", "doc")
+
+
+def stream_dedup_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collection streamed into a landing table holding each document once."""
+    out = new_work_dir(spark, "stream-docs")
+    return dedup_docs_stream(spark, read_feed(spark, tables_dir, "order_docs.parquet"), out)
+
+
+# -- monitoring rejects -------------------------------------------------------------
+
+
+def reject_counts_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
+    """Running counts of incomplete and rejected documents per insert day and reason.
+
+    Rejected documents are also written, with their text, to a quarantine
+    table as their batch arrives.
+    """
+    prepare(spark)
+    landing = f"{out_root}/landed_docs"
+    quarantine = f"{out_root}/quarantine"
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        landed = land_batch(df, batch_id, landing)
+        rejects = landed.where(F.col("reason").isin(*ingest.REJECT_REASONS))
+        _write_batch(rejects.select("_id", "doc", "reason", "load_day", "batch_id"), quarantine, ["load_day", "batch_id"])
+
+    _run(feed, handle, f"{out_root}/_checkpoint_rejects")
+    landed = _read(spark, landing, LANDED).where(F.col("reason").isNotNull())
+    return landed.groupBy(F.col("load_day").alias("insert_day"), "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reject reasons of the streamed collection, per insert day."""
+    out = new_work_dir(spark, "stream-rejects")
+    return reject_counts_stream(spark, read_feed(spark, tables_dir, "order_docs.parquet"), out)
+
+
+# -- hourly sales kept current --------------------------------------------------
+
+
+def hourly_sales_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
+    """Product-by-hour sales counts kept current as documents stream in.
+
+    Each batch stages its new sales (a sale already staged by another batch
+    is skipped, nulls equal), then recomputes only the cells it touches from
+    every staged sale of those days, so late sales correct their old hours.
+    """
+    prepare(spark)
+    landing = f"{out_root}/landed_docs"
+    staged_path = f"{out_root}/staged"
+    cells_path = f"{out_root}/hourly_sales"
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        from tidemark.sources.documents import parse_rows
+
+        landed = land_batch(df, batch_id, landing).where(F.col("reason").isNull())
+        sales = staging.stage_distinct_sales(ingest.normalize_sales(parse_rows(landed.select("_id", "doc"))))
+        sales = sales.withColumn("sale_day", F.to_date("event_time"))
+        days = sales.select("sale_day").distinct()
+        earlier = (
+            _read(spark, staged_path, STAGED_BY_BATCH)
+            .join(F.broadcast(days), "sale_day", "left_semi")
+            .where(F.col("batch_id") != F.lit(batch_id))
+        )
+        on = [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in schemas.STAGED_COLUMNS]
+        fresh = sales.alias("n").join(earlier.alias("e"), on, "left_anti")
+        fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
+        _write_batch(fresh.select(*STAGED_BY_BATCH.fieldNames()), staged_path, ["sale_day", "batch_id"])
+        touched = load.touched_cells(fresh)
+        all_staged = _read(spark, staged_path, STAGED_BY_BATCH)
+        recomputed = load.recompute_cells(all_staged, touched).withColumn("day_key", (F.col("date_key") / 100).cast("int"))
+        day_keys = recomputed.select("day_key").distinct()
+        existing = _read(spark, cells_path, CELLS).join(F.broadcast(day_keys), "day_key", "left_semi")
+        kept = existing.join(recomputed.select(*load.FACT_KEYS), load.FACT_KEYS, "left_anti")
+        merged = kept.select(*CELLS.fieldNames()).unionByName(recomputed.select(*CELLS.fieldNames())).checkpoint(eager=True)
+        _write_batch(merged, cells_path, ["day_key"])
+
+    _run(feed, handle, f"{out_root}/_checkpoint_hourly")
+    return _read(spark, cells_path, CELLS).select("date_key", "product_hash", "sales_count", "price")
+
+
+def stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly product sales of the streamed collection."""
+    out = new_work_dir(spark, "stream-hourly")
+    return hourly_sales_stream(spark, read_feed(spark, tables_dir, "order_docs.parquet"), out)
+
+
+# -- the whole load as a stream -----------------------------------------------------
+
+
+def load_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> Warehouse:
+    """Run the load continuously: each batch's new documents go through the star schema.
+
+    Documents are new when no other batch landed their id, whatever their
+    position relative to earlier ids, so no id mark is applied. Raw ids
+    continue above the rows of other batches; a replayed batch replaces its
+    own raw rows. Returns the destination.
+    """
+    prepare(spark)
+    landing = f"{out_root}/landed_docs"
+    wh = Warehouse(spark, f"{out_root}/warehouse")
+    wh.create_tables()
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        landed = land_batch(df, batch_id, landing)
+        docs = landed.select("_id", "doc")
+        parsed = load.parse_for_load(docs).checkpoint(eager=True)
+        _, valid, last_valid = load.ingest_counts(parsed)
+        if valid == 0:
+            return
+        batch_ids = parsed.select(F.col("_id").alias("mongo_id"))
+        others = wh.read(schemas.RAW).join(batch_ids, "mongo_id", "left_anti")
+        first_id = int(others.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) + 1
+        wh.replace_rows(schemas.QUARANTINE, ingest.quarantine(parsed), "_id")
+        wh.replace_rows(schemas.RAW, ingest.raw_sales_rows(parsed, first_id=first_id), "mongo_id")
+        new_rows = wh.read(schemas.RAW).join(batch_ids, "mongo_id", "left_semi")
+        load.apply_new_rows(wh, new_rows, full=False)
+        current = wh.mark()
+        if current is None or (last_valid is not None and last_valid > current):
+            load.write_mark(wh, last_valid)
+
+    _run(feed, handle, f"{out_root}/_checkpoint_load")
+    return wh
+
+
+def stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load run as a stream over the collection; returns the fact table."""
+    out = new_work_dir(spark, "stream-load")
+    wh = load_stream(spark, read_feed(spark, tables_dir, "order_docs.parquet"), out)
+    return wh.table(schemas.FACT)
