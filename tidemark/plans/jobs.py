@@ -18,6 +18,7 @@ from tidemark.functions.keys import insert_day, product_key
 from tidemark.operators import ingest, merge, staging
 from tidemark.operators.ids import assign_dense_ids
 from tidemark.plans.inputs import SalesInputs, is_new
+from tidemark.plans.raw_sales_sql import insert_seconds_sql, product_key_sql, with_raw
 from tidemark.plans.load import (
     FACT_KEYS,
     ingest_counts,
@@ -344,3 +345,31 @@ def resolve_product_surrogates(spark: SparkSession, tables_dir: str) -> DataFram
         F.col("s.category_id").alias("category_id"),
         F.col("l.id").alias("product_key_id"),
     )
+
+
+# -- the same results stated in DuckDB SQL over order_docs --------------------
+
+ENCODE_PRODUCT_KEYS_SQL = with_raw(f"""
+SELECT DISTINCT product_id, {product_key_sql('product_id')} AS product_hash
+FROM parsed WHERE product_id >= 0""")
+
+INGEST_STATS_SQL = with_raw("""
+SELECT count(*) AS docs_seen, count(*) FILTER (WHERE has_all_fields) AS docs_valid,
+       max(CASE WHEN has_all_fields THEN _id END) AS last_valid_id
+FROM outcomes
+WHERE _id > coalesce((SELECT max(key_value) FROM load_state
+                      WHERE table_name = 'raw_sales' AND key_name = 'last_processed_id'), '')""")
+
+REJECT_REASON_COUNTS_SQL = with_raw(f"""
+SELECT CAST(to_timestamp({insert_seconds_sql('_id')}) AT TIME ZONE 'UTC' AS DATE) AS insert_day, reason, count(*) AS n
+FROM outcomes WHERE reason IS NOT NULL GROUP BY 1, 2""")
+
+QUARANTINE_REJECTS_SQL = with_raw("""
+SELECT _id, doc, reason FROM outcomes WHERE reason IS NOT NULL AND reason <> 'missing_fields'""")
+
+LOAD_RAW_SALES_SQL = with_raw("""
+SELECT row_number() OVER (ORDER BY mongo_id) AS id, mongo_id, order_id, product_id, category_id, category_code,
+       brand, user_id, price, event_time, product_hash
+FROM raw_sales""")
+
+STAGE_DISTINCT_SALES_SQL = with_raw("SELECT * FROM staged_sales")

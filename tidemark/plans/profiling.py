@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import ingest, profile
 from tidemark.plans.inputs import SalesInputs
+from tidemark.plans.raw_sales_sql import insert_seconds_sql, with_raw
 
 # The product on about a tenth of all lines, the usual subject of a lookup.
 BEST_SELLER = 2205000000000104729
@@ -115,3 +116,77 @@ def hour_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display labels of every hour of the extended calendar."""
     inputs = SalesInputs(spark, tables_dir)
     return profile.hour_labels(inputs.staged_calendar(existing=inputs.hour_dim))
+
+
+# -- the same results stated in DuckDB SQL over order_docs --------------------
+
+EVENT_TIME_BOUNDS_SQL = with_raw("""
+SELECT min(event_time) AS min_event_time, max(event_time) AS max_event_time,
+       CAST(min(event_time) AS DATE) AS min_date, CAST(max(event_time) AS DATE) AS max_date,
+       count(*) AS rows
+FROM raw_sales""")
+
+TIME_PROFILE_SQL = with_raw("""
+SELECT count(*) AS rows, count(DISTINCT event_time) AS distinct_times,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM raw_sales WHERE event_time > TIMESTAMP '1970-01-01 00:33:40'""")
+
+DAILY_COUNTS_SQL = with_raw("""
+SELECT CAST(event_time AS DATE) AS sale_date, count(*) AS n FROM raw_sales GROUP BY 1 ORDER BY 1""")
+
+HOURLY_COUNTS_SQL = with_raw("""
+SELECT CAST(event_time AS DATE) AS sale_date, CAST(hour(event_time) AS INTEGER) AS sale_hour, count(*) AS n
+FROM raw_sales GROUP BY 1, 2""")
+
+HOURLY_COUNTS_IN_RANGE_SQL = with_raw("""
+SELECT CAST(event_time AS DATE) AS sale_date, CAST(hour(event_time) AS INTEGER) AS sale_hour, count(*) AS n
+FROM raw_sales
+WHERE event_time >= TIMESTAMP '2020-06-10 00:00:00' AND event_time < TIMESTAMP '2020-06-11 00:00:00'
+GROUP BY 1, 2""")
+
+SENTINEL_CARDINALITY_PROFILE_SQL = with_raw("""
+SELECT count(*) AS total, count(DISTINCT order_id) AS orders, count(DISTINCT product_id) AS products,
+       count(DISTINCT category_id) AS category_ids, count(DISTINCT category_code) AS category_codes,
+       count(DISTINCT brand) AS brands, count(DISTINCT user_id) AS users,
+       CAST(sum(price) AS DECIMAL(20,2)) AS total_sales
+FROM raw_sales WHERE event_time = TIMESTAMP '1970-01-01 00:33:40'""")
+
+OBSERVED_CALENDAR_SQL = with_raw("""
+SELECT DISTINCT CAST(event_time AS DATE) AS full_date, CAST(year(event_time) AS INTEGER) AS year,
+       CAST(month(event_time) AS INTEGER) AS month, CAST(day(event_time) AS INTEGER) AS day,
+       CAST(hour(event_time) AS INTEGER) AS hour, CAST(weekofyear(event_time) AS INTEGER) AS week,
+       CAST(quarter(event_time) AS INTEGER) AS quarter
+FROM raw_sales ORDER BY year, month, day, hour""")
+
+ID_LENGTH_PROFILE_SQL = with_raw("""
+SELECT column_name, CAST(length(ltrim(CAST(v AS VARCHAR), '-')) AS INTEGER) AS id_length, count(*) AS n
+FROM (SELECT 'order_id' AS column_name, order_id AS v FROM raw_sales
+      UNION ALL SELECT 'product_id', product_id FROM raw_sales
+      UNION ALL SELECT 'category_id', category_id FROM raw_sales
+      UNION ALL SELECT 'user_id', user_id FROM raw_sales)
+WHERE v IS NOT NULL GROUP BY 1, 2""")
+
+LATE_ARRIVAL_PROFILE_SQL = with_raw(f"""
+SELECT sale_date, count(*) AS rows,
+       count(*) FILTER (WHERE lag < 3600) AS within_hour,
+       count(*) FILTER (WHERE lag >= 3600 AND lag < 86400) AS within_day,
+       count(*) FILTER (WHERE lag >= 86400) AS later,
+       max(lag) AS max_lag_seconds
+FROM (SELECT CAST(event_time AS DATE) AS sale_date,
+             {insert_seconds_sql('mongo_id')} - CAST(epoch(event_time) AS BIGINT) AS lag
+      FROM raw_sales WHERE event_time > TIMESTAMP '2020-01-01 00:00:00')
+GROUP BY 1""")
+
+CATEGORY_LEAF_MAP_SQL = with_raw("""
+SELECT category_code AS category_path, regexp_extract(category_code, '[^.]*$') AS leaf,
+       CAST(length(regexp_extract(category_code, '[^.]*$')) AS INTEGER) AS leaf_length, count(*) AS n
+FROM outcomes WHERE reason IS NULL GROUP BY category_code""")
+
+DISTINCT_PRODUCT_VARIANTS_SQL = with_raw("""
+SELECT DISTINCT product_id, category_id, category_code, brand FROM raw_sales
+ORDER BY product_id NULLS LAST, category_id NULLS LAST, category_code NULLS LAST, brand NULLS LAST""")
+
+LATEST_LOADED_ROWS_SQL = with_raw("""
+SELECT row_number() OVER (ORDER BY mongo_id) AS id, mongo_id, order_id, product_id, category_id, category_code,
+       brand, user_id, price, event_time, product_hash
+FROM raw_sales ORDER BY id DESC LIMIT 5""")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.operators import quality, staging
 from tidemark.plans.inputs import SalesInputs, is_new
+from tidemark.plans.raw_sales_sql import with_raw
 
 EIGHT_FIELDS = list(schemas.SALE_FIELDS)
 
@@ -134,3 +135,54 @@ def order_line_collapses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivered_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document ids exported more than once, with copies and distinct texts."""
     return quality.redelivered_docs(SalesInputs(spark, tables_dir).order_docs)
+
+
+# -- the same results stated in DuckDB SQL over order_docs --------------------
+
+_EIGHT = "order_id, product_id, category_id, category_code, brand, user_id, price, event_time"
+
+
+def _groups_sql(keys: str, more_than: int) -> str:
+    return with_raw(f"SELECT {keys}, count(*) AS n FROM raw_sales GROUP BY ALL HAVING count(*) > {more_than}")
+
+
+def _conflicts_sql(col: str) -> str:
+    return with_raw(
+        f"SELECT product_id, count(DISTINCT {col}) + max(CASE WHEN {col} IS NULL THEN 1 ELSE 0 END) AS n_values "
+        f"FROM raw_sales GROUP BY product_id "
+        f"HAVING count(DISTINCT {col}) + max(CASE WHEN {col} IS NULL THEN 1 ELSE 0 END) > 1"
+    )
+
+
+DUP_ALL_FIELDS_SQL = _groups_sql(_EIGHT, 2)
+DUP_ORDER_PRODUCT_CATEGORY_USER_SQL = _groups_sql("order_id, product_id, category_id, user_id", 2)
+DUP_ORDER_PRODUCT_USER_SQL = _groups_sql("order_id, product_id, user_id", 2)
+DUP_ORDER_PRODUCT_SQL = _groups_sql("order_id, product_id", 2)
+DUP_PRODUCT_CATEGORY_SQL = _groups_sql("product_id, category_id", 2)
+BUSY_ORDERS_SQL = _groups_sql("order_id", 4)
+PRODUCT_CATEGORY_CONFLICTS_SQL = _conflicts_sql("category_id")
+PRODUCT_BRAND_CONFLICTS_SQL = _conflicts_sql("brand")
+PRODUCT_PRICE_CONFLICTS_SQL = _conflicts_sql("price")
+
+DUPLICATE_DETAILS_SQL = with_raw(f"""
+SELECT {_EIGHT}, count(*) AS n, string_agg(strftime(event_time, '%Y-%m-%d %H:%M:%S'), ',') AS event_times
+FROM raw_sales GROUP BY ALL HAVING count(*) > 1""")
+
+REDELIVERED_DOCS_SQL = """
+SELECT _id, count(*) AS copies, count(DISTINCT doc) AS distinct_docs
+FROM order_docs GROUP BY _id HAVING count(*) > 1"""
+
+ORDER_LINE_COLLAPSES_SQL = with_raw("""
+SELECT order_id, sum(c) AS raw_lines, count(*) AS staged_lines, sum(c) - count(*) AS collapsed
+FROM (SELECT order_id, count(*) AS c FROM raw_sales
+      WHERE event_time > TIMESTAMP '2020-01-01 00:00:00'
+      GROUP BY event_time, order_id, product_id, category_id, category_code, brand, user_id, price, product_hash)
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING max(c) > 1""")
+
+NEW_PRODUCTS_IN_RUN_SQL = with_raw("""
+SELECT product_hash, min(event_time) AS first_seen, count(*) AS lines
+FROM raw_sales
+WHERE mongo_id > (SELECT key_value FROM load_state WHERE table_name = 'raw_sales' AND key_name = 'last_processed_id')
+  AND event_time > TIMESTAMP '2020-01-01 00:00:00'
+  AND product_hash NOT IN (SELECT id FROM product_dim)
+GROUP BY product_hash""")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import reports
 from tidemark.plans.inputs import SalesInputs
+from tidemark.plans.raw_sales_sql import with_raw
 
 
 def sales_star_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +62,26 @@ def hourly_sales_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_24h_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product and hour with sales: sales and revenue over the trailing 24 hours."""
     return reports.rolling_sales(SalesInputs(spark, tables_dir).fact_cells(), 24)
+
+
+# -- the same results stated in DuckDB SQL over order_docs --------------------
+
+DAILY_SALES_SUMMARY_SQL = with_raw("""
+SELECT CAST(event_time AS DATE) AS sale_date, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       count(DISTINCT user_id) AS users, count(DISTINCT product_id) AS products,
+       CAST(sum(price) AS DECIMAL(20,2)) AS revenue
+FROM staged_sales GROUP BY 1""")
+
+USER_PURCHASE_SUMMARY_SQL = with_raw("""
+SELECT user_id, count(DISTINCT order_id) AS orders, count(*) AS lines, CAST(sum(price) AS DECIMAL(20,2)) AS spend,
+       min(event_time) AS first_purchase, max(event_time) AS last_purchase
+FROM staged_sales WHERE user_id IS NOT NULL GROUP BY user_id""")
+
+ORDER_BASKET_SUMMARY_SQL = with_raw("""
+SELECT order_id, count(*) AS lines, count(DISTINCT product_id) AS products,
+       CAST(sum(price) AS DECIMAL(20,2)) AS basket_value, min(event_time) AS order_time, max(user_id) AS user_id
+FROM staged_sales WHERE order_id IS NOT NULL GROUP BY order_id""")
+
+BUILD_HOURLY_FACT_CELLS_SQL = with_raw("""
+SELECT date_key, product_hash, CAST(count(*) AS INTEGER) AS sales_count, CAST(sum(price) AS DECIMAL(20,2)) AS price
+FROM staged_sales GROUP BY date_key, product_hash""")
