@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.calendar import hour_key, hourly_calendar
-from tidemark.functions.keys import insert_day
 from tidemark.operators import ingest, merge, staging
 from tidemark.operators.ids import assign_dense_ids
 from tidemark.session import checkpoint_root, prepare
@@ -84,6 +83,7 @@ class IngestResult:
     report: LoadReport
     mark_before: str | None
     full: bool
+    new_rows: DataFrame | None = None
 
 
 def ingest_step(
@@ -124,10 +124,10 @@ def ingest_step(
 
     warehouse.replace_above_mark(schemas.QUARANTINE, ingest.quarantine(parsed), "_id", mark)
     notify(schemas.QUARANTINE)
-    new_raw = ingest.raw_sales_rows(parsed, first_id=first_id)
+    new_raw = ingest.raw_sales_rows(parsed, first_id=first_id).checkpoint(eager=True)
     warehouse.replace_above_mark(schemas.RAW, new_raw, "mongo_id", mark)
     notify(schemas.RAW)
-    return IngestResult(LoadReport(seen, valid, last_valid, skipped=False), mark, full)
+    return IngestResult(LoadReport(seen, valid, last_valid, skipped=False), mark, full, new_raw)
 
 
 def write_mark(warehouse: Warehouse, value: str | None) -> None:
@@ -153,14 +153,7 @@ def run_load(
     step = ingest_step(spark, docs, warehouse, from_scratch=from_scratch, after_write=notify)
     if step.report.skipped:
         return step.report
-    mark, full = step.mark_before, step.full
-    raw_all = warehouse.read(schemas.RAW)
-    if full:
-        new_rows = raw_all
-    else:
-        mark_day = insert_day(F.lit(mark))
-        new_rows = raw_all.where((F.col("load_day") >= mark_day) & (F.col("mongo_id") > F.lit(mark)))
-    apply_new_rows(warehouse, new_rows, full, floor, notify)
+    apply_new_rows(warehouse, step.new_rows, step.full, floor, notify)
     write_mark(warehouse, step.report.last_valid_id)
     notify(schemas.META)
     return step.report
@@ -176,10 +169,11 @@ def apply_new_rows(
     """Bring staging, calendar, products and facts up to date with new raw rows.
 
     ``new_rows`` are raw rows already written to the warehouse; ``full``
-    says they are the whole raw table, which restages everything.
+    says they are the whole raw table, which restages everything and spares
+    reading the table back.
     """
     notify = after_write or _noop
-    raw_all = warehouse.read(schemas.RAW)
+    raw_all = new_rows if full else warehouse.read(schemas.RAW)
     new_sales = staging.after_floor(new_rows, floor)
 
     # Staging: restage the touched sale days from every raw row of those days.

@@ -17,6 +17,8 @@ every change is written so that repeating it gives the same files:
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +45,30 @@ LAYOUT = {
 PARTITION_TYPES = {"load_day": T.DateType(), "sale_day": T.DateType(), "day_key": T.IntegerType()}
 
 
+def _balanced(df: DataFrame, parts) -> DataFrame:
+    """Group rows by output partition so each folder gets few, large files.
+
+    The rebalance hint lets adaptive execution split a partition that holds
+    a large share of the rows over several tasks and merge small ones.
+    """
+    if not parts:
+        return df
+    return df.hint("rebalance", *parts)
+
+
+def _location(path: str) -> tuple[str, str]:
+    """(authority, path) of a URI or plain path, so file:/a and file:///a compare equal."""
+    parsed = urlparse(path)
+    return parsed.netloc, "/" + parsed.path.strip("/")
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def _partition_values(name: str, df: DataFrame) -> DataFrame:
     """Add the partition columns a table is stored under."""
     if name == schemas.RAW:
@@ -84,15 +110,20 @@ class Warehouse:
     # -- table lifecycle -------------------------------------------------
 
     def create_tables(self) -> None:
-        """Create every destination table that does not exist yet, empty."""
+        """Create every destination table that does not exist yet, empty.
+
+        A table is a folder read with its declared schema, so an empty table
+        is an empty folder; no job runs.
+        """
         for name in schemas.DESTINATION_TABLES:
             if not self.exists(name):
-                self._write_empty(name)
+                make_dirs(self.spark, self.path(name))
 
     def reset_tables(self) -> None:
-        """Empty every destination table; ids restart at 1 on the next load."""
+        """Empty every existing destination table; ids restart at 1 on the next load."""
         for name in schemas.DESTINATION_TABLES:
-            self._write_empty(name)
+            if self.exists(name):
+                self._write_empty(name)
 
     def _write_empty(self, name: str) -> None:
         schema, parts = LAYOUT[name]
@@ -107,9 +138,8 @@ class Warehouse:
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole table. ``df`` may be derived from the table itself."""
         schema, parts = LAYOUT[name]
-        rows = _partition_values(name, df.select(*schema.fieldNames()))
-        rows = self._detach(rows)
-        writer = rows.write.mode("overwrite")
+        rows = self._detach_if_reading(name, _partition_values(name, df.select(*schema.fieldNames())))
+        writer = _balanced(rows, parts).write.mode("overwrite")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
@@ -120,9 +150,9 @@ class Warehouse:
         ``df`` must hold every row those partitions should keep.
         """
         schema, parts = LAYOUT[name]
-        rows = self._detach(_partition_values(name, df.select(*schema.fieldNames())))
+        rows = self._detach_if_reading(name, _partition_values(name, df.select(*schema.fieldNames())))
         (
-            rows.repartition(*parts)
+            _balanced(rows, parts)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*parts)
@@ -132,7 +162,7 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> None:
         schema, parts = LAYOUT[name]
         rows = _partition_values(name, df.select(*schema.fieldNames()))
-        writer = rows.write.mode("append")
+        writer = _balanced(rows, parts).write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
@@ -176,8 +206,15 @@ class Warehouse:
         combined = kept.select(*schema.fieldNames(), *parts).unionByName(fresh)
         self.replace_partitions(name, combined.select(*schema.fieldNames()))
 
-    def _detach(self, df: DataFrame) -> DataFrame:
-        """Materialize to the shared checkpoint folder, cutting the lineage."""
+    def _detach_if_reading(self, name: str, df: DataFrame) -> DataFrame:
+        """Materialize ``df`` first when its plan reads the table it replaces.
+
+        Overwriting deletes the old files before the new ones are complete,
+        so such a plan is checkpointed to the shared folder first.
+        """
+        target = _location(self.path(name))
+        if not any(_location(f)[0] == target[0] and _location(f)[1].startswith(target[1] + "/") for f in df.inputFiles()):
+            return df
         checkpoint_root(self.spark)
         return df.checkpoint(eager=True)
 
