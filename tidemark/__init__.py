@@ -7,5 +7,3 @@ or twice. Every operator is a DataFrame-to-DataFrame function built from
 native Spark expressions; the jobs in :mod:`tidemark.plans` and
 :mod:`tidemark.streaming` compose them over Parquet tables.
 """
-
-__all__ = ["schemas"]

@@ -52,7 +52,7 @@ def connected_components(basket_rows: DataFrame, max_iterations: int = 1000) ->
     checkpoint_root(basket_rows.sparkSession)
     edges = basket_rows.select("order_id", "product_id").checkpoint(eager=True)
     labels = edges.select("product_id").distinct().withColumn("label", F.col("product_id"))
-    for i in range(max_iterations):
+    for _ in range(max_iterations):
         order_labels = edges.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("label"))
         proposed = edges.join(order_labels, "order_id").groupBy("product_id").agg(F.min("label").alias("proposed"))
         updated = labels.join(proposed, "product_id", "left").select(

@@ -27,13 +27,11 @@ def assign_dense_ids(
     first_id: int = 1,
     id_col: str = "id",
     num_partitions: int | None = None,
-    work_dir: str | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering rows ``first_id, first_id + 1, ...`` in key order.
 
     The ordering key must be unique for the numbering to be deterministic.
-    ``work_dir`` is accepted for symmetry with the writers; the intermediate
-    data goes to the session's checkpoint folder.
+    The ranged rows are checkpointed to the session's checkpoint folder.
     """
     spark = df.sparkSession
     checkpoint_root(spark)

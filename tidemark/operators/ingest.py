@@ -75,12 +75,11 @@ def normalize_sales(parsed: DataFrame) -> DataFrame:
     )
 
 
-def raw_sales_rows(parsed: DataFrame, first_id: int = 1, work_dir: str | None = None) -> DataFrame:
+def raw_sales_rows(parsed: DataFrame, first_id: int = 1) -> DataFrame:
     """Accepted documents as raw sale rows with dense ids in ``_id`` order.
 
-    Ids run from ``first_id`` upwards without gaps. ``work_dir`` names a
-    shared folder for the intermediate table that fixes the numbering.
+    Ids run from ``first_id`` upwards without gaps.
     """
     rows = normalize_sales(parsed)
-    numbered = assign_dense_ids(rows, order_by="mongo_id", first_id=first_id, work_dir=work_dir)
+    numbered = assign_dense_ids(rows, order_by="mongo_id", first_id=first_id)
     return numbered.select(*RAW_COLUMNS)

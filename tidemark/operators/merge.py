@@ -44,18 +44,6 @@ def merge_fact_cells(fact: DataFrame, cells: DataFrame) -> DataFrame:
     return untouched.unionByName(matched).unionByName(numbered)
 
 
-def updated_fact_cells(fact: DataFrame, cells: DataFrame) -> DataFrame:
-    """Only the cells a merge writes: matched cells with their old ids, new cells
-    with fresh ids above the target's maximum."""
-    keys = ["date_key", "product_hash"]
-    src = cells.select(*keys, "sales_count", "price")
-    matched = fact.select("id", *keys).join(src, keys, "inner").select(*FACT_COLUMNS)
-    fresh = src.join(fact.select(*keys), keys, "left_anti")
-    top = fact.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    numbered = assign_dense_ids(fresh, keys, first_id=int(top) + 1).select(*FACT_COLUMNS)
-    return matched.unionByName(numbered)
-
-
 def upsert_state(state: DataFrame, value: str | None, table_name: str = MARK_TABLE, key_name: str = MARK_KEY) -> DataFrame:
     """Set one state value, inserting the row when absent; other rows unchanged.
 

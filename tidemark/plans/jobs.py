@@ -31,7 +31,7 @@ from tidemark.plans.load import (
     write_mark,
 )
 from tidemark.session import new_work_dir
-from tidemark.sources.documents import after_mark, parse_documents
+from tidemark.sources.documents import PARSED_COLUMNS, after_mark, parse_documents
 from tidemark.sources.jdbc import read_jdbc, write_jdbc
 from tidemark.sources.warehouse import Warehouse
 
@@ -45,8 +45,6 @@ def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 def parse_order_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collection read with a fixed schema, absent keys told apart from nulls."""
-    from tidemark.sources.documents import PARSED_COLUMNS
-
     parsed = SalesInputs(spark, tables_dir).parsed(exact_price_text=True)
     return parsed.select(*PARSED_COLUMNS)
 

@@ -124,7 +124,8 @@ def ingest_step(
 
     warehouse.replace_above_mark(schemas.QUARANTINE, ingest.quarantine(parsed), "_id", mark)
     notify(schemas.QUARANTINE)
-    new_raw = ingest.raw_sales_rows(parsed, first_id=first_id).checkpoint(eager=True)
+    # Numbering already checkpoints the ranged rows, so this frame is stable.
+    new_raw = ingest.raw_sales_rows(parsed, first_id=first_id)
     warehouse.replace_above_mark(schemas.RAW, new_raw, "mongo_id", mark)
     notify(schemas.RAW)
     return IngestResult(LoadReport(seen, valid, last_valid, skipped=False), mark, full, new_raw)
@@ -229,18 +230,18 @@ def merge_cells_into(warehouse: Warehouse, fresh_cells: DataFrame) -> None:
     dense ids above the largest stored id.
     """
     facts_all = warehouse.read(schemas.FACT)
+    top = int(facts_all.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+    cols = list(schemas.FACT_COLUMNS)
+    if top == 0:
+        numbered = assign_dense_ids(fresh_cells.select(*FACT_KEYS, "sales_count", "price"), FACT_KEYS)
+        warehouse.overwrite(schemas.FACT, numbered.select(*cols))
+        return
     fresh_cells = fresh_cells.select(*FACT_KEYS, "sales_count", "price").checkpoint(eager=True)
     day_keys = fresh_cells.select((F.col("date_key") / 100).cast("int").alias("day_key")).distinct()
     facts_days = facts_all.join(F.broadcast(day_keys), "day_key", "left_semi").select(*schemas.FACT_COLUMNS)
-
-    top = int(facts_all.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
     untouched = facts_days.join(fresh_cells.select(*FACT_KEYS), FACT_KEYS, "left_anti")
     matched = facts_days.select("id", *FACT_KEYS).join(fresh_cells, FACT_KEYS, "inner")
     new_cells = fresh_cells.join(facts_days.select(*FACT_KEYS), FACT_KEYS, "left_anti")
     numbered = assign_dense_ids(new_cells, FACT_KEYS, first_id=top + 1)
-    cols = list(schemas.FACT_COLUMNS)
     merged = untouched.select(*cols).unionByName(matched.select(*cols)).unionByName(numbered.select(*cols))
-    if top == 0:
-        warehouse.overwrite(schemas.FACT, merged)
-    else:
-        warehouse.replace_partitions(schemas.FACT, merged)
+    warehouse.replace_partitions(schemas.FACT, merged)

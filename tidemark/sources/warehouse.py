@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import schemas
-from tidemark.functions.calendar import day_key
 from tidemark.functions.keys import insert_day
 from tidemark.session import checkpoint_root
-from tidemark.sources.tables import empty_frame, path_exists, read_load_mark, read_table
+from tidemark.sources.tables import empty_frame, path_exists, read_load_mark
 
 # Stored layout of each table: (schema, partition columns).
 LAYOUT = {
@@ -123,7 +122,11 @@ class Warehouse:
         """Empty every existing destination table; ids restart at 1 on the next load."""
         for name in schemas.DESTINATION_TABLES:
             if self.exists(name):
-                self._write_empty(name)
+                self.truncate(name)
+
+    def truncate(self, name: str) -> None:
+        """Empty one table; a table with ids restarts them at 1 on its next write."""
+        self._write_empty(name)
 
     def _write_empty(self, name: str) -> None:
         schema, parts = LAYOUT[name]
@@ -238,10 +241,3 @@ class Warehouse:
     def seed(self, name: str, df: DataFrame) -> None:
         """Start a table from given rows, e.g. dimensions left by an earlier system."""
         self.overwrite(name, df)
-
-
-def fact_day(date_key_col: str = "date_key"):
-    return (F.col(date_key_col) / 100).cast("int")
-
-
-__all__ = ["LAYOUT", "Warehouse", "day_key", "fact_day", "read_table"]
