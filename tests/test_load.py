@@ -94,3 +94,14 @@ def test_approximate_answers_within_stated_error(spark, small_tables):
 def test_empty_second_run_changes_nothing(spark, small_tables):
     row = jobs.empty_run_noop(spark, small_tables).first()
     assert row.docs_valid == 0 and row.tables_changed is False
+
+
+def test_incremental_dimensions_equal_one_shot_builds(spark, small_tables, scratch_dir):
+    inputs = SalesInputs(spark, small_tables)
+    wh = Warehouse(spark, scratch_dir)
+    jobs.bootstrap_destination(spark, inputs, wh)
+    run_load(spark, inputs.order_docs, wh)
+    assert same_rows(wh.table(schemas.DIM_PRODUCTS), jobs.build_product_dim(spark, small_tables))
+    assert same_rows(wh.table(schemas.DIM_DATE), jobs.build_hour_dim(spark, small_tables))
+    assert same_rows(wh.table(schemas.FACT).select(*MEASURES), inputs.fact_cells())
+    assert wh.mark() == jobs.ingest_stats(spark, small_tables).first().last_valid_id

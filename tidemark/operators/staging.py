@@ -56,6 +56,24 @@ def hourly_product_sales(staged: DataFrame) -> DataFrame:
     )
 
 
+def newest_sales(raw: DataFrame, floor: str = DATE_FLOOR) -> DataFrame:
+    """Per product_hash, the document id, category_code and brand of its newest sale after the floor."""
+    return (
+        after_floor(raw, floor)
+        .groupBy("product_hash")
+        .agg(F.max_by(F.struct("mongo_id", "category_code", "brand"), "mongo_id").alias("s"))
+        .select(F.col("product_hash").alias("id"), "s.mongo_id", "s.category_code", "s.brand")
+    )
+
+
+def merge_newest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Combine two newest-sale tables; per product the greater document id wins."""
+    both = stored.select("id", "mongo_id", "category_code", "brand").unionByName(fresh)
+    return both.groupBy("id").agg(F.max_by(F.struct("mongo_id", "category_code", "brand"), "mongo_id").alias("s")).select(
+        "id", "s.mongo_id", "s.category_code", "s.brand"
+    )
+
+
 def latest_product_attributes(raw: DataFrame, floor: str = DATE_FLOOR) -> DataFrame:
     """One row per product_hash with the category_code and brand of its newest sale.
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.calendar import hour_key, hourly_calendar
+from tidemark.functions.keys import insert_day
 from tidemark.operators import ingest, merge, staging
 from tidemark.operators.ids import assign_dense_ids
 from tidemark.session import checkpoint_root, prepare
@@ -115,7 +116,7 @@ def ingest_step(
         first_id = 1
     else:
         incoming = after_mark(docs, mark)
-        first_id = warehouse.max_id(schemas.RAW, where=F.col("mongo_id") <= F.lit(mark)) + 1
+        first_id = last_raw_id(warehouse, mark) + 1
 
     parsed = parse_for_load(incoming).checkpoint(eager=True)
     seen, valid, last_valid = ingest_counts(parsed)
@@ -131,6 +132,21 @@ def ingest_step(
     return IngestResult(LoadReport(seen, valid, last_valid, skipped=False), mark, full, new_raw)
 
 
+def last_raw_id(warehouse: Warehouse, mark: str) -> int:
+    """Largest raw id among rows at or below the mark.
+
+    Ids follow document id order across loads and the insert day is part
+    of the document id, so that row lies in the latest insert day that has
+    rows at or below the mark; the mark's own day is read first and the
+    whole table only when that day holds none.
+    """
+    raw = warehouse.read(schemas.RAW).where(F.col("mongo_id") <= F.lit(mark))
+    top = raw.where(F.col("load_day") == insert_day(F.lit(mark))).agg(F.max("id")).first()[0]
+    if top is None:
+        top = raw.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    return int(top)
+
+
 def write_mark(warehouse: Warehouse, value: str | None) -> None:
     """Store the new load mark; a null value leaves the state unchanged."""
     warehouse.overwrite(schemas.META, merge.upsert_state(warehouse.table(schemas.META), value))
@@ -189,14 +205,23 @@ def apply_new_rows(
     staged_all = warehouse.read(schemas.STAGING)
 
     # Calendar: every hour of every day the staged sales span, existing rows win.
-    bounds = staged_all.agg(F.min("sale_day").alias("first_date"), F.max("sale_day").alias("last_date"))
+    # The span is that of the new sales together with the calendar so far,
+    # so neither staging nor raw is scanned.
     calendar = warehouse.table(schemas.DIM_DATE)
+    new_days = new_sales.select(F.to_date("event_time").alias("d"))
+    known_days = calendar.select(F.col("full_date").alias("d"))
+    bounds = new_days.unionByName(known_days).agg(F.min("d").alias("first_date"), F.max("d").alias("last_date"))
     missing_hours = merge.insert_missing(calendar, hourly_calendar(bounds), ["date_key"])
     warehouse.append(schemas.DIM_DATE, missing_hours.checkpoint(eager=True))
     notify(schemas.DIM_DATE)
 
-    # Products: newest sale of each product decides its attributes.
-    products = staging.latest_product_attributes(raw_all, floor)
+    # Products: the newest sale of each product decides its attributes. The
+    # newest sale per product is kept in its own small table and merged with
+    # the new rows' newest sales, so raw is not scanned.
+    fresh = staging.newest_sales(new_rows, floor)
+    newest = fresh if full else staging.merge_newest(warehouse.table(schemas.PRODUCT_LATEST), fresh)
+    warehouse.overwrite(schemas.PRODUCT_LATEST, newest)
+    products = warehouse.table(schemas.PRODUCT_LATEST).select("id", "category_code", "brand")
     warehouse.overwrite(schemas.DIM_PRODUCTS, merge.upsert_product_dim(warehouse.table(schemas.DIM_PRODUCTS), products))
     notify(schemas.DIM_PRODUCTS)
 

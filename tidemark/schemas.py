@@ -40,7 +40,11 @@ QUARANTINE = "quarantine"
 # The older product dimension keyed by a surrogate id.
 PRODUCT_KEYS_TABLE = "product_keys"
 
-DESTINATION_TABLES = (RAW, STAGING, DIM_PRODUCTS, DIM_DATE, FACT, META, QUARANTINE)
+# Newest sale of each product (by document id), kept so the product upsert
+# never has to scan all raw sales.
+PRODUCT_LATEST = "product_latest"
+
+DESTINATION_TABLES = (RAW, STAGING, DIM_PRODUCTS, DIM_DATE, FACT, META, QUARANTINE, PRODUCT_LATEST)
 
 ORDER_DOCS = T.StructType(
     [
@@ -140,6 +144,15 @@ QUARANTINE_ROWS = T.StructType(
     ]
 )
 
+PRODUCT_LATEST_ROWS = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("mongo_id", T.StringType()),
+        T.StructField("category_code", T.StringType()),
+        T.StructField("brand", T.StringType()),
+    ]
+)
+
 PRODUCT_KEYS = T.StructType(
     [
         T.StructField("id", T.LongType()),

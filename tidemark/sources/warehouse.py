@@ -38,6 +38,7 @@ LAYOUT = {
     schemas.META: (schemas.LOAD_STATE, ()),
     schemas.QUARANTINE: (schemas.QUARANTINE_ROWS, ("load_day",)),
     schemas.PRODUCT_KEYS_TABLE: (schemas.PRODUCT_KEYS, ()),
+    schemas.PRODUCT_LATEST: (schemas.PRODUCT_LATEST_ROWS, ()),
 }
 
 # Types of the partition columns, needed to read a table that has no files yet.
