@@ -17,6 +17,7 @@ import pytest
 from tidemark.plans import jobs, profiling, quality, reports
 
 PAIRS = {
+    "parse_order_docs": (jobs.parse_order_docs, jobs.PARSE_ORDER_DOCS_SQL),
     "encode_product_keys": (jobs.encode_product_keys, jobs.ENCODE_PRODUCT_KEYS_SQL),
     "ingest_stats": (jobs.ingest_stats, jobs.INGEST_STATS_SQL),
     "reject_reason_counts": (jobs.reject_reason_counts, jobs.REJECT_REASON_COUNTS_SQL),

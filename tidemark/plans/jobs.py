@@ -371,3 +371,13 @@ SELECT row_number() OVER (ORDER BY mongo_id) AS id, mongo_id, order_id, product_
 FROM raw_sales""")
 
 STAGE_DISTINCT_SALES_SQL = with_raw("SELECT * FROM staged_sales")
+
+_SORTED_FIELDS = ", ".join(f"'{f}'" for f in sorted(schemas.SALE_FIELDS))
+_ALL_FIELDS = ", ".join(f"'{f}'" for f in ("_id", *schemas.SALE_FIELDS))
+
+PARSE_ORDER_DOCS_SQL = with_raw(f"""
+SELECT _id, has_all_fields,
+       list_filter([{_SORTED_FIELDS}], lambda k: NOT list_contains(keys, k)) AS missing_fields,
+       list_sort(list_filter(keys, lambda k: NOT list_contains([{_ALL_FIELDS}], k))) AS extra_fields,
+       order_id, product_id, category_id, category_code, brand, user_id, price_text, event_time_text AS event_time
+FROM outcomes""")
