@@ -112,6 +112,25 @@ def test_pair_counts_match_brute_force(spark):
     assert got == {k: v for k, v in expected.items() if v >= 2}
 
 
+def test_pair_counts_split_large_orders_exactly(spark):
+    rng = random.Random(11)
+    rows = set(_random_baskets(7, orders=40, products=30))
+    for order in (900, 901, 902, 903, 904):
+        for p in rng.sample(range(30), 25):
+            rows.add((order, 1000 + p))
+    rows = sorted(rows)
+    df = spark.createDataFrame(rows, "order_id long, product_id long")
+    got = {(r.product_a, r.product_b): r.orders for r in graph.pair_counts(df, 3, chunk=4).collect()}
+    by_order = defaultdict(set)
+    for o, p in rows:
+        by_order[o].add(p)
+    expected = Counter()
+    for ps in by_order.values():
+        for a, b in itertools.combinations(sorted(ps), 2):
+            expected[(a, b)] += 1
+    assert got == {k: v for k, v in expected.items() if v >= 3}
+
+
 def test_connected_components_match_union_find(spark):
     rows = _random_baskets(5, orders=25, products=40)
     df = spark.createDataFrame(rows, "order_id long, product_id long")

@@ -9,6 +9,8 @@ from tidemark.session import checkpoint_root
 
 # Iterations between checkpoints that cut the lineage of iterative jobs.
 CHECKPOINT_EVERY = 5
+# Products per chunk when an order's pairs are formed chunk by chunk.
+ORDER_CHUNK = 64
 
 
 def baskets(staged: DataFrame) -> DataFrame:
@@ -20,21 +22,43 @@ def baskets(staged: DataFrame) -> DataFrame:
     )
 
 
-def pair_counts(basket_rows: DataFrame, min_orders: int) -> DataFrame:
+def pair_counts(basket_rows: DataFrame, min_orders: int, chunk: int = ORDER_CHUNK) -> DataFrame:
     """Orders containing each unordered pair of distinct products, kept at ``min_orders`` or more.
 
     A pair can only reach the threshold if each of its products is in that
-    many orders, so rarer products are dropped before pairs are formed. The
-    pairs of one order come from a self-join on the order id; adaptive
-    execution splits the join of an unusually large order across tasks.
+    many orders, so rarer products are dropped before pairs are formed.
+    Orders are then split into hash chunks of about ``chunk`` products, and
+    pairs are formed per (order, chunk pair): every order is covered once
+    per unordered pair, and no join key carries more than about two chunks
+    of rows however large one order is. An order of at most ``chunk``
+    products is one chunk and is not copied.
     """
     frequent = (
         basket_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
     )
     kept = basket_rows.join(frequent.select("product_id"), "product_id", "left_semi")
-    left = kept.select("order_id", F.col("product_id").alias("product_a"))
-    right = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("m"))
+    chunks = F.ceil(F.col("m") / F.lit(chunk)).cast("int")
+    placed = kept.join(sizes, "order_id").select(
+        "order_id",
+        "product_id",
+        chunks.alias("chunks"),
+        F.pmod(F.xxhash64("product_id"), chunks).cast("int").alias("c"),
+    )
+    # Each row meets every chunk of its order: as the lower chunk of a pair
+    # on the left side, as the upper chunk on the right side.
+    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("j")
+    spread = placed.select("order_id", "product_id", "c", other)
+    left = spread.where(F.col("c") <= F.col("j")).select(
+        "order_id", F.col("c").alias("lo"), F.col("j").alias("hi"), F.col("product_id").alias("a")
+    )
+    right = spread.where(F.col("c") >= F.col("j")).select(
+        "order_id", F.col("j").alias("lo"), F.col("c").alias("hi"), F.col("product_id").alias("b")
+    )
+    joined = left.join(right, ["order_id", "lo", "hi"])
+    pairs = joined.where((F.col("lo") < F.col("hi")) | (F.col("a") < F.col("b"))).select(
+        F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b")
+    )
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
 
 
