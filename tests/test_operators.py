@@ -158,6 +158,14 @@ def test_connected_components_match_union_find(spark):
     assert got == expected
 
 
+def test_connected_components_collapse_a_long_chain(spark):
+    # Orders linking products 0-1, 1-2, ..., 39-40 form one chain.
+    rows = [(o, p) for o in range(40) for p in (o, o + 1)]
+    df = spark.createDataFrame(rows, "order_id long, product_id long")
+    got = {r.product_id: (r.component, r.component_size) for r in graph.connected_components(df).collect()}
+    assert got == {p: (0, 41) for p in range(41)}
+
+
 def test_weighted_pagerank_matches_linear_solution(spark):
     edges = [(1, 2, 3), (2, 3, 1), (1, 3, 1), (3, 4, 2), (5, 6, 1)]
     df = spark.createDataFrame(edges, "a long, b long, weight long")

@@ -69,7 +69,9 @@ def connected_components(basket_rows: DataFrame, max_iterations: int = 1000) ->
     formed: each round gives every order the smallest label of its products
     and every product the smallest label of its orders. Both steps are
     grouped aggregations with partial ``min`` per task, so a very large
-    order or a product on many orders costs one row per task. Stops when no
+    order or a product on many orders costs one row per task. Each round
+    also lets a product take its label's own label (pointer jumping), so
+    long chains collapse in about logarithmically many rounds. Stops when no
     label changes. Returns product_id, component (smallest product id
     reachable) and component_size.
     """
@@ -82,9 +84,17 @@ def connected_components(basket_rows: DataFrame, max_iterations: int = 1000) ->
         updated = labels.join(proposed, "product_id", "left").select(
             "product_id", F.least("label", F.coalesce("proposed", "label")).alias("label"), (F.col("proposed") < F.col("label")).alias("changed")
         )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("product_id", "label")
+        # Pointer jumping: a product's label is itself a product of the same
+        # component, whose own label may already be smaller.
+        hop = updated.select(F.col("product_id").alias("label"), F.col("label").alias("hop"))
+        jumped = updated.join(hop, "label", "left").select(
+            "product_id",
+            F.least("label", F.coalesce("hop", "label")).alias("label"),
+            (F.col("changed") | (F.col("hop") < F.col("label"))).alias("changed"),
+        )
+        jumped = jumped.checkpoint(eager=True)
+        changed = jumped.where(F.col("changed")).limit(1).count()
+        labels = jumped.select("product_id", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
