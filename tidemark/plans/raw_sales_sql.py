@@ -1,4 +1,4 @@
-"""DuckDB SQL for the raw and staged sales, the base of the reference queries.
+"""DuckDB SQL for the raw and staged sales, the base of the SQL restatements.
 
 These statements restate, in plain SQL over the ``order_docs`` table, what
 the ingest computes, so a second engine can check the Spark jobs. Each

@@ -47,7 +47,7 @@ def spread(docs: DataFrame) -> DataFrame:
 
 
 def read_order_docs_json(spark: SparkSession, path: str) -> DataFrame:
-    """The collection as JSON lines, one document per line (``mongoexport`` style).
+    """The collection as JSON lines, one document per line (the usual document-store export).
 
     The ``_id`` column is the hex text of the document's ObjectId, whether the
     export writes it as ``{"$oid": ...}`` or as a plain string.
