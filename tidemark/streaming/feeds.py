@@ -43,6 +43,14 @@ STAGED_BY_BATCH = T.StructType(
     + [T.StructField("sale_day", T.DateType()), T.StructField("batch_id", T.LongType())]
 )
 
+ID_RANGES = T.StructType(
+    [
+        T.StructField("first_id", T.LongType()),
+        T.StructField("last_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 CELLS = T.StructType(
     [
         T.StructField("date_key", T.IntegerType()),
@@ -214,10 +222,13 @@ def load_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> Warehous
     Documents are new when no other batch landed their id, whatever their
     position relative to earlier ids, so no id mark is applied. Raw ids
     continue above the rows of other batches; a replayed batch replaces its
-    own raw rows. Returns the destination.
+    own raw rows and reuses its id range. The id range of each batch is kept
+    in a table of one row per batch, so no batch scans raw for the next id.
+    Returns the destination.
     """
     prepare(spark)
     landing = f"{out_root}/landed_docs"
+    id_ranges = f"{out_root}/raw_id_ranges"
     wh = Warehouse(spark, f"{out_root}/warehouse")
     wh.create_tables()
 
@@ -229,10 +240,14 @@ def load_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> Warehous
         if valid == 0:
             return
         batch_ids = parsed.select(F.col("_id").alias("mongo_id"))
-        others = wh.read(schemas.RAW).join(batch_ids, "mongo_id", "left_anti")
-        first_id = int(others.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) + 1
+        others = _read(spark, id_ranges, ID_RANGES).where(F.col("batch_id") != F.lit(batch_id))
+        first_id = int(others.agg(F.coalesce(F.max("last_id"), F.lit(0))).first()[0]) + 1
         wh.replace_rows(schemas.QUARANTINE, ingest.quarantine(parsed), "_id")
-        wh.replace_rows(schemas.RAW, ingest.raw_sales_rows(parsed, first_id=first_id), "mongo_id")
+        new_raw = ingest.raw_sales_rows(parsed, first_id=first_id)
+        wh.replace_rows(schemas.RAW, new_raw, "mongo_id")
+        last_id = new_raw.agg(F.coalesce(F.max("id"), F.lit(first_id - 1))).first()[0]
+        ranges = spark.createDataFrame([(first_id, int(last_id), batch_id)], ID_RANGES)
+        _write_batch(ranges, id_ranges, ["batch_id"])
         new_rows = wh.read(schemas.RAW).join(batch_ids, "mongo_id", "left_semi")
         load.apply_new_rows(wh, new_rows, full=False)
         current = wh.mark()
