@@ -21,6 +21,13 @@ def test_dense_ids_follow_key_order(spark):
     assert [got[k] for k in sorted(keys)] == list(range(11, 11 + len(keys)))
 
 
+def test_dense_ids_with_adaptive_partition_count(spark):
+    keys = [f"k{i:05d}" for i in range(0, 3000, 3)]
+    df = spark.createDataFrame([(k,) for k in reversed(keys)], "k string").repartition(5)
+    rows = assign_dense_ids(df, "k").collect()
+    assert sorted((r.id, r.k) for r in rows) == list(zip(range(1, len(keys) + 1), keys))
+
+
 def test_dense_ids_on_empty_input(spark):
     df = spark.createDataFrame([], "k string")
     assert assign_dense_ids(df, "k").count() == 0

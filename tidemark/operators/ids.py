@@ -36,8 +36,14 @@ def assign_dense_ids(
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = [order_by] if isinstance(order_by, str) else list(order_by)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(max(1, n), *keys).sortWithinPartitions(*keys)
+    # Without a fixed count, adaptive execution may merge neighbouring key
+    # ranges of a small input; offsets are ordered by each partition's first
+    # key, so merged ranges number correctly.
+    if num_partitions:
+        ranged = df.repartitionByRange(max(1, num_partitions), *keys)
+    else:
+        ranged = df.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     fixed = ranged.checkpoint(eager=True)
 
     tagged = fixed.select(
