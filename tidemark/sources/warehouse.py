@@ -62,6 +62,26 @@ def _location(path: str) -> tuple[str, str]:
     return parsed.netloc, "/" + parsed.path.strip("/")
 
 
+def _inside(path: tuple[str, str], folder: tuple[str, str]) -> bool:
+    return path[0] == folder[0] and (path[1] == folder[1] or path[1].startswith(folder[1] + "/"))
+
+
+def _root_paths(df: DataFrame) -> list[str]:
+    """Folders the plan's file scans were opened on (not their files, which may be millions)."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if not hasattr(relation, "location"):
+            continue
+        paths = relation.location().rootPaths()
+        roots.extend(paths.apply(j).toString() for j in range(paths.size()))
+    return roots
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
@@ -217,7 +237,7 @@ class Warehouse:
         so such a plan is checkpointed to the shared folder first.
         """
         target = _location(self.path(name))
-        if not any(_location(f)[0] == target[0] and _location(f)[1].startswith(target[1] + "/") for f in df.inputFiles()):
+        if not any(_inside(_location(root), target) for root in _root_paths(df)):
             return df
         checkpoint_root(self.spark)
         return df.checkpoint(eager=True)
