@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.tables import read_table
+from tidemark.llm.tables import map_arrow, read_table
 
 GRAM = 3
 #: Trigrams are hashed to this many features, so a model has a fixed size per language.
@@ -79,7 +79,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
             )
 
     rows = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sums = rows.mapInArrow(count, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
+    sums = map_arrow(rows, count, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
     found = sums.limit(MAX_LANGUAGES * FEATURES + 1).toPandas()
     languages = sorted(found["lang"].unique())
     if len(languages) > MAX_LANGUAGES:
@@ -167,7 +167,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -
             ]
             yield pa.RecordBatch.from_arrays(batch.columns[: len(keep)] + columns, schema.names)
 
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(predict, schema)
+    return map_arrow(docs.select(*keep, F.col("text").alias("_text")), predict, schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

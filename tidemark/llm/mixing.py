@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_table, row_key, saved, word_count
+from tidemark.llm.tables import map_arrow, read_table, row_key, saved, word_count
 from tidemark.operators.ids import assign_dense_ids
 
 #: Documents per task of the first balancing round.
@@ -114,7 +114,7 @@ def _balanced(units: DataFrame, landing: bool) -> DataFrame:
             finish(decided)
             yield rows(decided)
 
-    return units.mapInArrow(run, _UNITS)
+    return map_arrow(units, run, _UNITS)
 
 
 def mix_sources(docs: DataFrame, weights: list[float], share: float, max_repeats: int, seed: int = 0) -> DataFrame:

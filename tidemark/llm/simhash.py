@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import read_table, row_key, saved
+from tidemark.llm.tables import map_arrow, read_table, row_key, saved
 
 SEED = 42
 _LOW = 0xFFFFFFFF
@@ -58,7 +58,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["document", "fingerprint"])
 
     rows = docs.select(row_key().alias("document"), F.col("text").cast("binary"))
-    return rows.mapInArrow(compute, "document struct<doc_id: long, text_hash: long>, fingerprint long")
+    return map_arrow(rows, compute, "document struct<doc_id: long, text_hash: long>, fingerprint long")
 
 
 def flips(first_bit: int, radius: int) -> list[int]:
@@ -123,7 +123,7 @@ def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
             yield rows(_spanning_links(np.unique(np.concatenate(held)), max_distance))
 
     grouped = emitted.select("variant", "fingerprint").repartition("variant").sortWithinPartitions("variant")
-    return grouped.mapInArrow(link, "a long, b long").distinct()
+    return map_arrow(grouped, link, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

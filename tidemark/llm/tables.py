@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from collections.abc import Callable
+from functools import lru_cache
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +30,25 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@lru_cache(maxsize=8)
+def _send_once(spark: SparkSession, application_id: str) -> None:
+    root = Path(__file__).resolve().parents[2]
+    if root.is_dir():  # not when it came as a zip file itself
+        package = shutil.make_archive(f"{tempfile.mkdtemp()}/tidemark", "zip", root, "tidemark")
+        spark.sparkContext.addPyFile(package)
+
+
+def send_package(spark: SparkSession) -> None:
+    """Let the Python workers of this application import the package, wherever they run."""
+    _send_once(spark, spark.sparkContext.applicationId)
+
+
+def map_arrow(df: DataFrame, function: Callable, schema) -> DataFrame:
+    """``df.mapInArrow`` with this package importable in the workers."""
+    send_package(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
 def row_key() -> Column:
     """(doc_id, hash of text) as one value, which names a document even when ids are null or repeated.
 
