@@ -99,11 +99,14 @@ def pair_counts(docs: DataFrame, held_out: Column, classes: dict[bytes, int]) ->
 
 
 def estimates(counts: np.ndarray) -> np.ndarray:
-    """The three estimates to mix for every (context, next): by pair, by next word alone, uniform."""
-    context, word = counts.sum(axis=1, keepdims=True), counts.sum(axis=0, keepdims=True)
-    by_pair = np.divide(counts, context, out=np.zeros_like(counts), where=context > 0)
-    by_word = np.broadcast_to(word / max(1, word.sum()), counts.shape)
-    return np.stack([by_pair, by_word, np.full_like(counts, 1 / len(counts))])
+    """The three estimates to mix for every (context, next): by pair, by next word alone, uniform.
+
+    A context never seen has no pairs, and estimates by the next word alone.
+    """
+    context, word, uniform = counts.sum(axis=1, keepdims=True), counts.sum(axis=0), 1 / len(counts)
+    by_word = np.broadcast_to(word / word.sum() if word.any() else uniform, counts.shape)
+    by_pair = np.where(context > 0, counts / np.maximum(context, 1), by_word)
+    return np.stack([by_pair, by_word, np.full_like(counts, uniform)])
 
 
 def buckets(counts: np.ndarray) -> np.ndarray:
