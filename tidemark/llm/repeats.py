@@ -69,7 +69,7 @@ def factors(found: np.ndarray, window: int) -> list[tuple[int, int]]:
 
 
 def _lookups(docs: DataFrame, window: int, blocks: int) -> DataFrame:
-    """(doc_id, block, marks): which windows of a document occur earlier.
+    """(doc_id, answers): for each document with repeats, which of its windows occur earlier, by block.
 
     Each batch of documents sends every block the hashes it indexes, in
     document order, and the block answers with one bit a window. Windows
@@ -118,20 +118,40 @@ def _lookups(docs: DataFrame, window: int, blocks: int) -> DataFrame:
         starts = np.cumsum(sizes) - sizes
         if block <= _LOCAL:
             places = np.concatenate([np.frombuffer(x, np.uint32) for x in parts["payload"]])
-            found = [(i, _LOCAL, places[s : s + n].tobytes()) for i, s, n in zip(ids.tolist(), starts, sizes)]
+            some, block = np.arange(len(ids)), _LOCAL
+            marks = [places[s : s + n].tobytes() for s, n in zip(starts, sizes)]
         else:
             hashes = np.concatenate([np.frombuffer(x, np.uint64) for x in parts["payload"]])
             order = np.lexsort((np.repeat(ids, sizes), hashes))
-            marks = np.zeros(len(hashes), bool)
-            marks[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
-            some = np.flatnonzero(np.add.reduceat(marks, starts))
-            found = [(int(ids[i]), block, np.packbits(marks[starts[i] : starts[i] + sizes[i]]).tobytes()) for i in some]
-        columns = list(zip(*found)) or [[]] * 3
-        return pa.table({n: pa.array(c, k) for n, c, k in zip(("doc_id", "block", "marks"), columns, (pa.int64(), pa.int64(), pa.binary()))})
+            again = np.zeros(len(hashes), bool)
+            again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+            some = np.flatnonzero(np.add.reduceat(again, starts))
+            marks = [np.packbits(again[starts[i] : starts[i] + sizes[i]]).tobytes() for i in some]
+        # Answers travel by groups of documents, not one by one.
+        group = block_of(ids[some].view(np.uint64) * np.uint64(_BASE), blocks)
+        rows = []
+        for g in np.unique(group):
+            own = np.flatnonzero(group == g)
+            lengths = np.array([len(marks[i]) for i in own], np.uint32)
+            rows.append((int(g), block, ids[some[own]].tobytes(), lengths.tobytes(), b"".join(marks[i] for i in own)))
+        columns = list(zip(*rows)) or [[]] * 5
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["documents", "block", "ids", "sizes", "marks"])
+
+    def collect(answered: pa.Table) -> pa.Table:
+        by_document: dict[int, list[dict]] = {}
+        for row in answered.to_pylist():
+            start = 0
+            for doc_id, length in zip(np.frombuffer(row["ids"], np.int64).tolist(), np.frombuffer(row["sizes"], np.uint32).tolist()):
+                by_document.setdefault(doc_id, []).append({"block": row["block"], "marks": row["marks"][start : start + length]})
+                start += length
+        kind = pa.list_(pa.struct([("block", pa.int64()), ("marks", pa.binary())]))
+        return pa.table({"doc_id": pa.array(by_document.keys(), pa.int64()), "answers": pa.array(by_document.values(), kind)})
 
     rows = docs.select("doc_id", F.col("text").cast("binary"))
     asked = map_arrow(rows, ask, "block long, ids binary, sizes binary, payload binary")
-    return asked.groupBy("block").applyInArrow(answer, "doc_id long, block long, marks binary")
+    answered = asked.groupBy("block").applyInArrow(answer, "documents long, block long, ids binary, sizes binary, marks binary")
+    return answered.groupBy("documents").applyInArrow(collect, "doc_id long, answers array<struct<block: long, marks: binary>>")
 
 
 def found_windows(hashes: np.ndarray, answers: list[dict], blocks: int) -> np.ndarray:
@@ -167,7 +187,7 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
         docs = docs.groupBy("doc_id").agg(F.min("text").alias("text"))
     blocks = 1 + (characters or 0) // BLOCK_CHARACTERS
     send_package(docs.sparkSession)
-    answers = _lookups(docs, window, blocks).groupBy("doc_id").agg(F.collect_list(F.struct("block", "marks")).alias("answers"))
+    answers = _lookups(docs, window, blocks)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
