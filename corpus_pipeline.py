@@ -16,11 +16,11 @@ from tidemark.llm.tables import read_table, saved
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents written in a language the labelled documents teach.
 
-    Texts without letters, and texts in which no language has at least half
-    a share, are rejected. ``lang`` keeps its value.
+    Texts without letters are rejected. Texts that mix languages stay, and
+    ``lang`` keeps its value.
     """
     found = language.identify_languages(docs, language.learn_languages(docs), docs.columns)
-    return found.where(f"lang_pred <> '{language.UNKNOWN}' and score >= 0.5").select(*docs.columns)
+    return found.where(f"lang_pred <> '{language.UNKNOWN}'").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
