@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
+import pytest
 
 from tidemark.operators import graph, merge, quality
 from tidemark.operators.ids import assign_dense_ids
@@ -173,22 +174,20 @@ def test_connected_components_collapse_a_long_chain(spark):
     assert got == {p: (0, 41) for p in range(41)}
 
 
-def test_weighted_pagerank_matches_linear_solution(spark):
-    edges = [(1, 2, 3), (2, 3, 1), (1, 3, 1), (3, 4, 2), (5, 6, 1)]
-    df = spark.createDataFrame(edges, "a long, b long, weight long")
-    got = {r.product_id: r.rank for r in graph.weighted_pagerank(df).collect()}
-    nodes = sorted({n for a, b, _ in edges for n in (a, b)})
-    idx = {n: i for i, n in enumerate(nodes)}
+def test_basket_pagerank_matches_linear_solution(spark):
+    rows = _random_baskets(9, orders=30, products=25) + [(999, 500)]
+    got = {r.product_id: r.rank for r in graph.basket_pagerank(spark.createDataFrame(rows, "order_id long, product_id long")).collect()}
+    by_order = defaultdict(set)
+    for o, p in rows:
+        by_order[o].add(p)
+    nodes = sorted({p for ps in by_order.values() if len(ps) > 1 for p in ps})
     w = np.zeros((len(nodes), len(nodes)))
-    for a, b, x in edges:
-        w[idx[a], idx[b]] += x
-        w[idx[b], idx[a]] += x
-    transition = w / w.sum(axis=1, keepdims=True)
+    for ps in by_order.values():
+        for a, b in itertools.permutations(ps, 2):
+            w[nodes.index(a), nodes.index(b)] += 1
     n = len(nodes)
-    exact = np.linalg.solve(np.eye(n) - 0.85 * transition.T, np.full(n, 0.15 / n))
-    for node in nodes:
-        assert abs(got[node] - exact[idx[node]]) <= 1e-6 * exact[idx[node]]
-    assert abs(sum(got.values()) - 1.0) < 1e-9
+    exact = np.linalg.solve(np.eye(n) - 0.85 * (w / w.sum(axis=1, keepdims=True)).T, np.full(n, 0.15 / n))
+    assert got == pytest.approx(dict(zip(nodes, exact)), rel=1e-6)
 
 
 def test_duplicate_details_repeat_the_time_n_times(spark):

@@ -40,3 +40,12 @@ def test_landing_rejects_and_hourly_sales(spark, small_tables, scratch_dir):
 
     hourly = feeds.hourly_sales_stream(spark, feeds.read_feed(spark, feed, files_per_batch=2), os.path.join(scratch_dir, "h"))
     assert same_rows(hourly, inputs.fact_cells())
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small_tables, scratch_dir):
+    SalesInputs(spark, small_tables).order_docs.repartition(3).write.parquet(os.path.join(scratch_dir, "order_docs.parquet"))
+    assert same_rows(feeds.stream_dedup_docs(spark, scratch_dir), SalesInputs(spark, small_tables).order_docs.distinct())
+    assert same_rows(feeds.stream_reject_counts(spark, scratch_dir), jobs.reject_reason_counts(spark, small_tables))
+    assert same_rows(feeds.stream_hourly_sales(spark, scratch_dir), SalesInputs(spark, small_tables).fact_cells())
+    measures = ["date_key", "product_hash", "sales_count", "price"]
+    assert same_rows(feeds.stream_load(spark, scratch_dir).select(*measures), SalesInputs(spark, small_tables).fact_cells().select(*measures))

@@ -13,6 +13,10 @@ from tidemark.schemas import FIRST_UNSUPPORTED_YEAR
 EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} UTC$"
 EVENT_TIME_PATTERN = "yyyy-M-d H:m:s 'UTC'"
 
+# A decimal number, perhaps with spaces around it. A cast alone would also
+# take suffixed and hexadecimal literals such as 12f and 0x1p3.
+PRICE_SHAPE = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 # A JSON number token as it is written in the document text.
 _JSON_NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 
@@ -38,7 +42,8 @@ def price_amount(text: Column | str) -> Column:
     text, NaN, infinities and amounts whose rounding reaches 100,000,000 in
     absolute value give null.
     """
-    return _col(text).try_cast("double").try_cast("decimal(10,2)")
+    number = F.when(_col(text).rlike(PRICE_SHAPE), _col(text))
+    return number.try_cast("double").try_cast("decimal(10,2)")
 
 
 def sale_time(text: Column | str) -> Column:

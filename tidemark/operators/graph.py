@@ -62,7 +62,7 @@ def pair_counts(basket_rows: DataFrame, min_orders: int, chunk: int = ORDER_CHUN
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
 
 
-def connected_components(basket_rows: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(basket_rows: DataFrame) -> DataFrame:
     """Products linked through shared orders, transitively.
 
     Works on the order-product bipartite graph, so no product pairs are
@@ -78,7 +78,7 @@ def connected_components(basket_rows: DataFrame, max_iterations: int = 1000) ->
     checkpoint_root(basket_rows.sparkSession)
     edges = basket_rows.select("order_id", "product_id").checkpoint(eager=True)
     labels = edges.select("product_id").distinct().withColumn("label", F.col("product_id"))
-    for _ in range(max_iterations):
+    while True:
         order_labels = edges.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("label"))
         proposed = edges.join(order_labels, "order_id").groupBy("product_id").agg(F.min("label").alias("proposed"))
         updated = labels.join(proposed, "product_id", "left").select(
@@ -101,38 +101,36 @@ def connected_components(basket_rows: DataFrame, max_iterations: int = 1000) ->
     return labels.join(sizes, "label").select("product_id", F.col("label").alias("component"), "component_size")
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iterations: int = 300) -> DataFrame:
-    """PageRank on an undirected weighted graph given as (a, b, weight) rows.
+def basket_pagerank(basket_rows: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """PageRank of products in the graph weighted by the orders two products share.
 
     rank(v) = (1 - damping)/N + damping * sum over neighbours u of
-    rank(u) * w(u, v) / W(u), where W(u) is u's total edge weight. Power
-    iteration until the largest change is below ``tol`` (ranks sum to 1).
-    Each round is one join of the edges with the ranks and one grouped sum.
+    rank(u) * w(u, v) / W(u). No pair is formed: an order of m products gives
+    each of them m - 1 towards W, and hands v the sum of rank/W over its
+    products, less v's own. Iterates until no rank changes by more than
+    ``tolerance`` of itself. Returns (product_id, rank) for products that share
+    an order with another.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("weight").cast("double").alias("w")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), F.col("weight").cast("double").alias("w"))
-    )
-    totals = both.groupBy("src").agg(F.sum("w").alias("total"))
-    links = both.join(totals, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("share")).checkpoint(eager=True)
-    nodes = links.select(F.col("src").alias("node")).distinct().checkpoint(eager=True)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias("product_id"), F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    base = (1.0 - damping) / n
-    for i in range(max_iterations):
-        spread = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("share")).alias("incoming")
-        )
-        new_ranks = nodes.join(spread.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank")
-        )
-        new_ranks = new_ranks.checkpoint(eager=True) if (i + 1) % CHECKPOINT_EVERY == 0 else new_ranks.cache()
-        delta = new_ranks.join(ranks.withColumnRenamed("rank", "old"), "node").select(F.abs(F.col("rank") - F.col("old")).alias("d"))
-        largest = delta.agg(F.max("d")).first()[0] or 0.0
-        ranks = new_ranks
-        if largest < tol:
+    checkpoint_root(basket_rows.sparkSession)
+    sizes = basket_rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
+    links = basket_rows.join(sizes, "order_id").checkpoint(eager=True)
+    weights = links.groupBy("product_id").agg(F.sum(F.col("m") - 1).alias("weight"), F.count(F.lit(1)).alias("orders"))
+    weights = weights.checkpoint(eager=True)
+    n = weights.count()
+    links = links.select("order_id", "product_id")
+    ranks = weights.withColumn("rank", F.lit(1.0 / max(1, n)))
+    step = 0
+    while n:
+        share = F.col("rank") / F.col("weight")
+        handed = links.join(ranks.select("product_id", share.alias("share")), "product_id").groupBy("order_id").agg(F.sum("share").alias("handed"))
+        incoming = links.join(handed, "order_id").groupBy("product_id").agg(F.sum("handed").alias("incoming"))
+        new = F.lit((1 - damping) / n) + F.lit(damping) * (F.col("incoming") - F.col("orders") * share)
+        moved = ranks.join(incoming, "product_id").select("product_id", "weight", "orders", new.alias("rank"), F.abs(new / F.col("rank") - 1).alias("change"))
+        step += 1
+        moved = moved.checkpoint(eager=True) if step % CHECKPOINT_EVERY == 0 else moved.persist()
+        largest = moved.agg(F.max("change")).first()[0]
+        ranks.unpersist()
+        ranks = moved
+        if largest <= tolerance:
             break
-    return ranks.select(F.col("node").alias("product_id"), "rank")
+    return ranks.select("product_id", "rank")

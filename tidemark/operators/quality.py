@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import insert_seconds
@@ -189,3 +189,38 @@ def redelivered_docs(docs: DataFrame) -> DataFrame:
     repeated = docs.groupBy("_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     texts = docs.join(repeated.select("_id"), "_id", "left_semi").groupBy("_id").agg(F.count_distinct("doc").alias("distinct_docs"))
     return repeated.join(texts, "_id").select("_id", "copies", "distinct_docs")
+
+
+def key_violations(df: DataFrame, key: list[str], nulls_allowed: bool = False) -> int:
+    """Rows whose key, of one or more columns, is repeated or has a null.
+
+    With ``nulls_allowed`` a key with a null never violates, as in a unique
+    constraint; without, as in a primary key, it always does.
+    """
+    complete = F.lit(True)
+    for column in key:
+        complete = complete & F.col(column).isNotNull()
+    bad = (complete & (F.col("n") > 1)) | (~complete & F.lit(not nulls_allowed))
+    counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    return counted.agg(F.coalesce(F.sum(F.when(bad, F.col("n"))), F.lit(0)).cast("long").alias("violations")).first()[0]
+
+
+def count_where(df: DataFrame, condition: Column) -> int:
+    """Rows for which the condition holds; null does not."""
+    return df.agg(F.count_if(condition)).first()[0]
+
+
+def attribute_history(staged: DataFrame, current: DataFrame) -> DataFrame:
+    """First and last sale of each (product, category, brand), nulls equal.
+
+    ``wins`` marks the description that ``current``, the product dimension by
+    key, holds.
+    """
+    described = staged.groupBy("product_id", "product_hash", "category_code", "brand").agg(
+        F.min("event_time").alias("first_sale"), F.max("event_time").alias("last_sale")
+    )
+    kept = current.select(F.col("id").alias("product_hash"), F.struct("category_code", "brand").alias("kept"))
+    wins = F.struct("category_code", "brand").eqNullSafe(F.col("kept"))
+    return described.join(kept, "product_hash", "left").select(
+        "product_id", "category_code", "brand", "first_sale", "last_sale", wins.alias("wins")
+    )

@@ -68,7 +68,7 @@ def category_monthly_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.sum("sales_count").cast("long").alias("sales_count"), _revenue().alias("revenue"))
     )
     month_total = F.sum("revenue").over(Window.partitionBy("year", "month"))
-    return monthly.withColumn("share", F.col("revenue").cast("double") / month_total.cast("double"))
+    return monthly.withColumn("share", F.try_divide(F.col("revenue").cast("double"), month_total.cast("double")))
 
 
 def top_products_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ sketches (``percentile_approx``), so no group is sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import hour_key, hour_of_key
@@ -18,12 +18,10 @@ QUINTILES = [0.2, 0.4, 0.6, 0.8]
 # Weeks of hourly history averaged by the forecast.
 FORECAST_WEEKS = 4
 HOURS_PER_WEEK = 168
-# A line is unusual when it is this many scaled median deviations away
-# from its product's median price and also this far away in relative terms.
-ANOMALY_DEVIATIONS = 5.0
-ANOMALY_MIN_RATIO = 0.05
-# Scales a median absolute deviation to a standard deviation for normal data.
-MAD_SCALE = 1.4826
+# Days before and after a sale whose prices are compared with it.
+PRICE_DAYS = 14
+# A price is another one when it differs by more than this share.
+PRICE_TOLERANCE = 0.1
 
 
 def _score(value: Column, edges: Column, higher_is_better: bool = True) -> Column:
@@ -83,8 +81,8 @@ def hourly_demand_forecast(spark: SparkSession, tables_dir: str, weeks: int = FO
     """Expected sales per product for each hour of the week after the history.
 
     Seasonal average: for each product and hour of the week, the mean
-    sales count of that hour over the last ``weeks`` weeks, hours without
-    sales counting as zero. Only products sold in those weeks appear, and
+    sales count of that hour over the last ``weeks`` weeks, or those since its
+    first sale in them, hours without sales counting as zero. Only products sold in those weeks appear, and
     only future hours with a positive forecast.
     """
     cells = SalesInputs(spark, tables_dir).fact_cells()
@@ -92,8 +90,14 @@ def hourly_demand_forecast(spark: SparkSession, tables_dir: str, weeks: int = FO
     last_hour = hours.agg(F.max("hour_start")).scalar()
     window_start = last_hour - F.expr(f"INTERVAL {weeks * 7} DAYS")
     recent = hours.where(F.col("hour_start") > window_start)
-    per_slot = recent.groupBy("product_hash", _week_slot("hour_start")).agg(
-        (F.sum("sales_count") / F.lit(float(weeks))).alias("forecast_sales")
+    # A product launched within these weeks is averaged over the weeks since.
+    age_days = F.datediff(last_hour, F.min("hour_start")) + 1
+    on_sale = recent.groupBy("product_hash").agg(F.ceil(age_days / 7).alias("weeks"))
+    per_slot = (
+        recent.groupBy("product_hash", _week_slot("hour_start"))
+        .agg(F.sum("sales_count").alias("sales"))
+        .join(on_sale, "product_hash")
+        .select("product_hash", "slot", (F.col("sales") / F.least(F.col("weeks"), F.lit(weeks))).alias("forecast_sales"))
     )
     future = (
         spark.range(1, HOURS_PER_WEEK + 1)
@@ -104,32 +108,53 @@ def hourly_demand_forecast(spark: SparkSession, tables_dir: str, weeks: int = FO
     return joined.select("product_hash", "date_key", "forecast_sales").where(F.col("forecast_sales") > 0)
 
 
+def _differs(price: Column, usual: Column) -> Column:
+    return F.abs(price - usual) > F.lit(PRICE_TOLERANCE) * F.abs(usual)
+
+
 def price_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sale lines priced far from their product's usual price.
-
-    The usual price is the product's approximate median over its loaded
-    sales after the floor; the spread is the approximate median absolute
-    deviation. A line is flagged when it is more than
-    ``ANOMALY_DEVIATIONS`` scaled deviations from the median and at least
-    ``ANOMALY_MIN_RATIO`` away in relative terms; ``kind`` tells a price
-    above (entry error or increase) from one below.
+    """Sale lines whose price is unusual for their product at that time, and price changes."""
+    return unusual_prices(staging.after_floor(SalesInputs(spark, tables_dir).raw_rows()))
+
+
+def unusual_prices(sales: DataFrame) -> DataFrame:
+    """Lines that fit neither the product's price before nor after them, and the first line of each new price.
+
+    The price before and after is the median of the daily median prices in
+    the ``PRICE_DAYS`` days on that side. ``kind`` is ``above`` or ``below``
+    for an unusual line, such as an entry error, and ``price_change`` for the
+    first sale at a price that then stays. Products are summed up by day
+    before anything is compared, and lines meet their product's day, so a best
+    seller is spread over tasks. A product sold on one day only is compared
+    with that day's median.
     """
-    raw = staging.after_floor(SalesInputs(spark, tables_dir).raw_rows())
-    lines = raw.select("mongo_id", "product_id", "event_time", F.col("price").cast("double").alias("p"), "price")
-    medians = lines.groupBy("product_id").agg(F.percentile_approx("p", 0.5).alias("median"), F.count(F.lit(1)).alias("lines"))
-    with_median = lines.join(medians, "product_id")
-    spread = with_median.groupBy("product_id").agg(
-        F.percentile_approx(F.abs(F.col("p") - F.col("median")), 0.5).alias("mad")
+    day = F.datediff(F.to_date("event_time"), F.lit("1970-01-01")).alias("day")
+    lines = sales.select("mongo_id", "product_id", "event_time", "price", F.col("price").cast("double").alias("p"), day)
+    lines = lines.where(F.col("p").isNotNull())
+    first = F.min(F.struct("event_time", "mongo_id", "price")).alias("first")
+    daily = lines.groupBy("product_id", "day").agg(F.percentile_approx("p", 0.5).alias("median"), first)
+    by_day = Window.partitionBy("product_id").orderBy("day")
+
+    def usual(start: int, end: int) -> Column:
+        prices = F.sort_array(F.collect_list("median").over(by_day.rangeBetween(start, end)))
+        return F.get(prices, F.floor(F.size(prices) / 2).cast("int"))
+
+    daily = daily.select(
+        "*",
+        usual(-PRICE_DAYS, -1).alias("before"),
+        usual(1, PRICE_DAYS).alias("after"),
+        F.lag("median").over(by_day).alias("previous"),
+    )
+    changed = _differs(F.col("after"), F.col("before")) & ~_differs(F.col("median"), F.col("after")) & ~_differs(F.col("previous"), F.col("before"))
+    changes = daily.where(changed).select(
+        "first.mongo_id", "product_id", "first.event_time", "first.price", F.col("before").alias("usual"), F.lit("price_change").alias("kind")
     )
-    scored = with_median.join(spread, "product_id").withColumn("deviation", F.col("p") - F.col("median"))
-    limit = F.greatest(F.lit(ANOMALY_DEVIATIONS * MAD_SCALE) * F.col("mad"), F.lit(ANOMALY_MIN_RATIO) * F.abs(F.col("median")))
-    flagged = scored.where((F.col("lines") >= 3) & (F.abs(F.col("deviation")) > limit))
-    return flagged.select(
-        "mongo_id",
-        "product_id",
-        "event_time",
-        "price",
-        F.col("median").cast("decimal(10,2)").alias("usual_price"),
-        F.round(F.col("p") / F.when(F.col("median") != 0, F.col("median")), 4).alias("price_ratio"),
-        F.when(F.col("deviation") > 0, "above").otherwise("below").alias("kind"),
+    nearest = F.coalesce("before", "after", "median")
+    known = daily.select("product_id", "day", nearest.alias("usual"), F.coalesce("after", "before", "median").alias("other"))
+    unusual = lines.join(known, ["product_id", "day"]).where(_differs(F.col("p"), F.col("usual")) & _differs(F.col("p"), F.col("other")))
+    kind = F.when(F.col("p") > F.col("usual"), "above").otherwise("below").alias("kind")
+    found = unusual.select("mongo_id", "product_id", "event_time", "price", "usual", kind).unionByName(changes)
+    ratio = F.round(F.try_divide(F.col("price").cast("double"), F.col("usual")), 4)
+    return found.select(
+        "mongo_id", "product_id", "event_time", "price", F.col("usual").cast("decimal(10,2)").alias("usual_price"), ratio.alias("price_ratio"), "kind"
     )

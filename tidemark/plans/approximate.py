@@ -1,6 +1,6 @@
 """Approximate dashboard aggregates over the staged sales.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles are mergeable
+HyperLogLog distinct counts and Greenwald-Khanna quantiles are mergeable
 sketches: each task summarizes its rows and only the small summaries are
 shuffled, so the cost per day does not depend on how many sales it holds.
 """
@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.inputs import SalesInputs
 
-# Relative standard deviation of the HyperLogLog++ distinct counts. At 1%,
-# an estimate is within 5% of the exact count with near certainty.
-DISTINCT_RSD = 0.01
-# Days with at most this many lines get exact distinct counts.
-EXACT_BELOW = 10000
+# Size of the distinct-count sketches as a power of two: a standard error of
+# under 1%, and nearly exact counts of small sets.
+SKETCH_SIZE = 14
 # Quantile sketch accuracy: the rank error is at most 1/ACCURACY of the day's rows.
 QUANTILE_ACCURACY = 10000
 # Products on at least this share of all staged lines are best sellers.
@@ -26,28 +24,17 @@ TOP_SHARE = 0.01
 def approx_daily_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sale day: exact lines and estimated distinct orders, customers and products.
 
-    A sketch's error matters most on small days, where one hash collision
-    among a handful of values is a large relative error, while exact
-    distinct counts cost little there. Days with at most ``EXACT_BELOW``
-    lines are therefore counted exactly and larger days with HyperLogLog++.
-    The line count per day is one small table, broadcast to split the rows.
+    One pass: each task keeps a sketch per day and column, and only the
+    sketches are shuffled. Small sets are kept exactly inside a sketch.
     """
-    staged = SalesInputs(spark, tables_dir).staged().withColumn("sale_date", F.to_date("event_time"))
-    sizes = staged.groupBy("sale_date").agg(F.count(F.lit(1)).alias("lines"))
-    small_days = F.broadcast(sizes.where(F.col("lines") <= EXACT_BELOW).select("sale_date"))
-    exact = staged.join(small_days, "sale_date", "left_semi").groupBy("sale_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("product_id").alias("products"),
-    )
-    sketched = staged.join(small_days, "sale_date", "left_anti").groupBy("sale_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("order_id", DISTINCT_RSD).alias("orders"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("users"),
-        F.approx_count_distinct("product_id", DISTINCT_RSD).alias("products"),
+    staged = SalesInputs(spark, tables_dir).staged()
+
+    def distinct(column: str, name: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_SIZE)).alias(name)
+
+    return staged.groupBy(F.to_date("event_time").alias("sale_date")).agg(
+        F.count(F.lit(1)).alias("lines"), distinct("order_id", "orders"), distinct("user_id", "users"), distinct("product_id", "products")
     )
-    return exact.unionByName(sketched)
 
 
 def approx_daily_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

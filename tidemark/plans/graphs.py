@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import graph
 from tidemark.plans.inputs import SalesInputs
@@ -21,6 +20,4 @@ def basket_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def copurchase_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centrality of each product in the co-purchase graph weighted by shared orders."""
-    pairs = graph.pair_counts(graph.baskets(SalesInputs(spark, tables_dir).staged()), 1)
-    edges = pairs.select(F.col("product_a").alias("a"), F.col("product_b").alias("b"), F.col("orders").alias("weight"))
-    return graph.weighted_pagerank(edges)
+    return graph.basket_pagerank(graph.baskets(SalesInputs(spark, tables_dir).staged()))

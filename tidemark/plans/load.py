@@ -36,6 +36,7 @@ from tidemark.operators import ingest, merge, staging
 from tidemark.operators.ids import assign_dense_ids
 from tidemark.session import checkpoint_root, prepare
 from tidemark.sources.documents import after_mark, distinct_ids, parse_rows
+from tidemark.sources.tables import partition_filter
 from tidemark.sources.warehouse import Warehouse
 
 FACT_KEYS = ["date_key", "product_hash"]
@@ -199,20 +200,17 @@ def apply_new_rows(
         warehouse.overwrite(schemas.STAGING, staging.stage_distinct_sales(raw_all, floor))
     else:
         days = new_sales.select(F.to_date("event_time").alias("sale_day")).distinct()
-        day_rows = raw_all.join(F.broadcast(days), "sale_day", "left_semi")
+        day_rows = raw_all.where(partition_filter(days, "sale_day"))
         warehouse.replace_partitions(schemas.STAGING, staging.stage_distinct_sales(day_rows, floor))
     notify(schemas.STAGING)
     staged_all = warehouse.read(schemas.STAGING)
 
     # Calendar: every hour of every day the staged sales span, existing rows win.
-    # The span is that of the new sales together with the calendar so far,
-    # so neither staging nor raw is scanned.
+    # Staging is partitioned by day, so its span takes no column of its files.
     calendar = warehouse.table(schemas.DIM_DATE)
-    new_days = new_sales.select(F.to_date("event_time").alias("d"))
-    known_days = calendar.select(F.col("full_date").alias("d"))
-    bounds = new_days.unionByName(known_days).agg(F.min("d").alias("first_date"), F.max("d").alias("last_date"))
+    bounds = staged_all.agg(F.min("sale_day").alias("first_date"), F.max("sale_day").alias("last_date"))
     missing_hours = merge.insert_missing(calendar, hourly_calendar(bounds), ["date_key"])
-    warehouse.append(schemas.DIM_DATE, missing_hours.checkpoint(eager=True))
+    warehouse.append(schemas.DIM_DATE, missing_hours)
     notify(schemas.DIM_DATE)
 
     # Products: the newest sale of each product decides its attributes. The
@@ -244,7 +242,7 @@ def recompute_cells(staged_all: DataFrame, cells: DataFrame) -> DataFrame:
     Staging is partitioned by sale day, so only the touched days are read.
     """
     days = cells.select(F.to_date(F.col("date_key").cast("string"), "yyyyMMddHH").alias("sale_day")).distinct()
-    rows = staged_all.join(F.broadcast(days), "sale_day", "left_semi").join(cells, FACT_KEYS, "left_semi")
+    rows = staged_all.where(partition_filter(days, "sale_day")).join(cells, FACT_KEYS, "left_semi")
     return staging.hourly_product_sales(rows)
 
 
@@ -263,7 +261,7 @@ def merge_cells_into(warehouse: Warehouse, fresh_cells: DataFrame) -> None:
         return
     fresh_cells = fresh_cells.select(*FACT_KEYS, "sales_count", "price").checkpoint(eager=True)
     day_keys = fresh_cells.select((F.col("date_key") / 100).cast("int").alias("day_key")).distinct()
-    facts_days = facts_all.join(F.broadcast(day_keys), "day_key", "left_semi").select(*schemas.FACT_COLUMNS)
+    facts_days = facts_all.where(partition_filter(day_keys, "day_key")).select(*schemas.FACT_COLUMNS)
     untouched = facts_days.join(fresh_cells.select(*FACT_KEYS), FACT_KEYS, "left_anti")
     matched = facts_days.select("id", *FACT_KEYS).join(fresh_cells, FACT_KEYS, "inner")
     new_cells = fresh_cells.join(facts_days.select(*FACT_KEYS), FACT_KEYS, "left_anti")

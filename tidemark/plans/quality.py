@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import quality, staging
+from tidemark.plans import jobs
 from tidemark.plans.inputs import SalesInputs, is_new
 from tidemark.plans.raw_sales_sql import with_raw
 
@@ -115,10 +116,9 @@ def new_products_in_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = SalesInputs(spark, tables_dir)
     mark = inputs.mark()
     new_sales = staging.after_floor(inputs.raw_rows().where(is_new(mark)))
-    unknown = new_sales.join(inputs.product_dim.select(F.col("id").alias("product_hash")), "product_hash", "left_anti")
-    return unknown.groupBy("product_hash").agg(
-        F.min("event_time").alias("first_seen"), F.count(F.lit(1)).alias("lines")
-    )
+    # Counted first, so a best seller is one row a task when it meets the dimension.
+    sold = new_sales.groupBy("product_hash").agg(F.min("event_time").alias("first_seen"), F.count(F.lit(1)).alias("lines"))
+    return sold.join(inputs.product_dim.select(F.col("id").alias("product_hash")), "product_hash", "left_anti")
 
 
 def cross_run_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,3 +186,28 @@ WHERE mongo_id > (SELECT key_value FROM load_state WHERE table_name = 'raw_sales
   AND event_time > TIMESTAMP '2020-01-01 00:00:00'
   AND product_hash NOT IN (SELECT id FROM product_dim)
 GROUP BY product_hash""")
+
+
+def key_and_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the facts, the load state and the surrogate-key products that break a declared key, range or length."""
+    facts = jobs.build_hourly_fact(spark, tables_dir)
+    state = SalesInputs(spark, tables_dir).load_state
+    products = jobs.upsert_product_keys(spark, tables_dir)
+    limit = schemas.PRICE_LIMIT
+    rows = [
+        ("fact_sales", "primary_key", "id", quality.key_violations(facts, ["id"])),
+        ("fact_sales", "numeric_10_2", "price", quality.count_where(facts, F.abs("price") >= limit)),
+        ("meta_table", "primary_key", "table_name,key_name", quality.key_violations(state, ["table_name", "key_name"])),
+        ("product_keys", "primary_key", "id", quality.key_violations(products, ["id"])),
+        ("product_keys", "not_null", "product_id", quality.count_where(products, F.col("product_id").isNull())),
+        ("product_keys", "unique", "product_id,category_id", quality.key_violations(products, ["product_id", "category_id"], nulls_allowed=True)),
+        ("product_keys", "max_length_255", "category_code", quality.count_where(products, F.char_length("category_code") > 255)),
+        ("product_keys", "max_length_255", "brand", quality.count_where(products, F.char_length("brand") > 255)),
+    ]
+    return spark.createDataFrame(rows, "table_name string, rule string, column_name string, violations long")
+
+
+def product_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every brand and category each product was sold under, and which of them the dimension keeps."""
+    inputs = SalesInputs(spark, tables_dir)
+    return quality.attribute_history(inputs.staged(), inputs.latest_products())

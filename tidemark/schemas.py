@@ -166,3 +166,6 @@ PRODUCT_KEYS = T.StructType(
 # Declared column length limits of the destination tables (characters).
 RAW_LENGTH_LIMITS = (("mongo_id", 50), ("product_hash", 50), ("category_code", 1000), ("brand", 500))
 DIM_PRODUCT_LENGTH_LIMITS = (("id", 50), ("category_code", 255), ("brand", 255))
+
+# Amounts of numeric(10,2) stay below this in absolute value.
+PRICE_LIMIT = 100_000_000

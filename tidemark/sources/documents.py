@@ -27,23 +27,15 @@ def _as_long(name: str) -> Column:
 
 
 def read_order_docs(spark: SparkSession, path: str) -> DataFrame:
-    """The exported collection stored as Parquet rows of (``_id``, ``doc``)."""
-    return spread(spark.read.schema(ORDER_DOCS).parquet(path))
+    """The exported collection stored as Parquet rows of (``_id``, ``doc``).
 
-
-def spread(docs: DataFrame) -> DataFrame:
-    """Give JSON parsing every core when the scan yields too few tasks.
-
-    A Parquet file with one row group is read by one task, and parsing is
-    the costliest step per row. When the scan has fewer partitions than the
-    cluster runs tasks at once, rows are dealt round-robin to that many
-    partitions; a large collection stored in many files is left as it is.
-    Filters written after this step still reach the scan.
+    A file of one row group is read by one task. For such exports the session
+    setting ``tidemark.parse.tasks`` deals the documents to that many tasks
+    before they are parsed; unset, they are parsed where they are read.
     """
-    target = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= target:
-        return docs
-    return docs.repartition(target)
+    docs = spark.read.schema(ORDER_DOCS).parquet(path)
+    tasks = spark.conf.get("tidemark.parse.tasks", None)
+    return docs.repartition(int(tasks)) if tasks else docs
 
 
 def read_order_docs_json(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,5 +58,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is an existing folder, on any Hadoop-compatible file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def partition_filter(rows: DataFrame, *columns: str) -> Column:
+    """A filter for the partitions that ``rows`` fall in, as literal values.
+
+    Partition columns are days, so their values are few however many rows
+    there are. With literals the scan lists and reads only these folders.
+    """
+    found = rows.agg(*[F.collect_set(c) for c in columns]).first()
+    condition = F.lit(True)
+    for column, values in zip(columns, found):
+        condition = condition & (F.col(column).isin(values) | F.col(column).isNull())
+    return condition
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)

@@ -9,7 +9,9 @@ every change is written so that repeating it gives the same files:
   the new rows, so a retry after a failure replaces a partial load;
 * staging is partitioned by sale day and facts by day key, so a refresh
   rewrites only the days that new sales touch;
-* the dimensions and the state table are small and rewritten whole;
+* the dimensions and the state table are small and rewritten whole, each time
+  as a new version beside the old ones. Readers take the newest complete
+  version, so a write that fails leaves the table as it was;
 * anything computed from a table that is about to be overwritten is first
   checkpointed to the shared folder, because a plan must not read the files
   it replaces.
@@ -26,7 +28,7 @@ from pyspark.sql import types as T
 from tidemark import schemas
 from tidemark.functions.keys import insert_day
 from tidemark.session import checkpoint_root
-from tidemark.sources.tables import empty_frame, path_exists, read_load_mark
+from tidemark.sources.tables import empty_frame, partition_filter, path_exists, read_load_mark
 
 # Stored layout of each table: (schema, partition columns).
 LAYOUT = {
@@ -119,9 +121,19 @@ class Warehouse:
         """A table with its partition columns, e.g. ``sale_day``, for pruning."""
         schema, parts = LAYOUT[name]
         full = T.StructType(list(schema.fields) + [T.StructField(p, PARTITION_TYPES[p]) for p in parts])
-        df = self.spark.read.schema(full).parquet(self.path(name))
+        version = None if parts else self._versions(name)[0]
+        df = self.spark.read.schema(full).parquet(self.path(name) + (f"/{version}" if version else ""))
         return df.select(*schema.fieldNames(), *parts)
 
+    def _versions(self, name: str) -> tuple[str | None, str]:
+        """(newest complete version of an unpartitioned table, name for the next one)."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+        found = [v for v in found if v.startswith("v")]
+        complete = [v for v in found if path_exists(self.spark, f"{self.path(name)}/{v}/_SUCCESS")]
+        return (complete[-1] if complete else None), f"v{int(found[-1][1:]) + 1 if found else 1:012d}"
+
     def table(self, name: str) -> DataFrame:
         """A table in its declared columns only."""
         schema, _ = LAYOUT[name]
@@ -151,22 +163,22 @@ class Warehouse:
 
     def _write_empty(self, name: str) -> None:
         schema, parts = LAYOUT[name]
-        df = _partition_values(name, empty_frame(self.spark, schema))
-        writer = df.write.mode("overwrite")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
+        df = empty_frame(self.spark, schema)
+        if not parts:
+            self.overwrite(name, df)
+            return
+        _partition_values(name, df).write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
 
     # -- writes ------------------------------------------------------------
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole table. ``df`` may be derived from the table itself."""
         schema, parts = LAYOUT[name]
+        if not parts:
+            df.select(*schema.fieldNames()).write.parquet(f"{self.path(name)}/{self._versions(name)[1]}")
+            return
         rows = self._detach_if_reading(name, _partition_values(name, df.select(*schema.fieldNames())))
-        writer = _balanced(rows, parts).write.mode("overwrite")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
+        _balanced(rows, parts).write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
 
     def replace_partitions(self, name: str, df: DataFrame) -> None:
         """Replace only the partitions that ``df`` has rows in.
@@ -185,11 +197,11 @@ class Warehouse:
 
     def append(self, name: str, df: DataFrame) -> None:
         schema, parts = LAYOUT[name]
-        rows = _partition_values(name, df.select(*schema.fieldNames()))
-        writer = _balanced(rows, parts).write.mode("append")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
+        rows = df.select(*schema.fieldNames())
+        if not parts:
+            self.overwrite(name, self.table(name).unionByName(rows))
+            return
+        _balanced(_partition_values(name, rows), parts).write.mode("append").partitionBy(*parts).parquet(self.path(name))
 
     def replace_above_mark(self, name: str, new_rows: DataFrame, id_col: str, mark: str | None) -> None:
         """Write one load's rows so that repeating the load replaces them.
@@ -206,6 +218,7 @@ class Warehouse:
         touched = fresh.select(*parts).distinct()
         kept = (
             self.read(name)
+            .where(partition_filter(touched, *parts))
             .join(F.broadcast(touched), list(parts), "left_semi")
             .where(F.col(id_col) <= F.lit(mark))
         )
@@ -224,6 +237,7 @@ class Warehouse:
         touched = fresh.select(*parts).distinct()
         kept = (
             self.read(name)
+            .where(partition_filter(touched, *parts))
             .join(F.broadcast(touched), list(parts), "left_semi")
             .join(fresh.select(key_col), key_col, "left_anti")
         )

@@ -25,7 +25,7 @@ from tidemark.operators import ingest, staging
 from tidemark.plans import load
 from tidemark.session import new_work_dir, prepare
 from tidemark.sources.documents import parse_rows
-from tidemark.sources.tables import path_exists
+from tidemark.sources.tables import is_folder, partition_filter, path_exists
 from tidemark.sources.warehouse import Warehouse
 
 LANDED = T.StructType(
@@ -62,12 +62,16 @@ CELLS = T.StructType(
 )
 
 
-def read_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1000) -> DataFrame:
     """The document feed: export files in ``folder`` as a stream of (_id, doc)."""
     reader = spark.readStream.schema(schemas.ORDER_DOCS).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def collection_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collection table as a feed, whether it is one file or a folder of part files."""
+    table = f"{tables_dir.rstrip('/')}/order_docs.parquet"
+    return read_feed(spark, table) if is_folder(spark, table) else read_feed(spark, tables_dir, "order_docs.parquet")
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -98,7 +102,7 @@ def land_batch(batch: DataFrame, batch_id: int, landing: str) -> DataFrame:
     days = rows.select("load_day").distinct()
     earlier = (
         _read(spark, landing, LANDED)
-        .join(F.broadcast(days), "load_day", "left_semi")
+        .where(partition_filter(days, "load_day"))
         .where(F.col("batch_id") != F.lit(batch_id))
         .select("_id")
     )
@@ -133,7 +137,7 @@ def dedup_docs_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> Da
 def stream_dedup_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collection streamed into a landing table holding each document once."""
     out = new_work_dir(spark, "stream-docs")
-    return dedup_docs_stream(spark, read_feed(spark, tables_dir, "order_docs.parquet"), out)
+    return dedup_docs_stream(spark, collection_feed(spark, tables_dir), out)
 
 
 # -- monitoring rejects -------------------------------------------------------------
@@ -162,7 +166,7 @@ def reject_counts_stream(spark: SparkSession, feed: DataFrame, out_root: str) ->
 def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reject reasons of the streamed collection, per insert day."""
     out = new_work_dir(spark, "stream-rejects")
-    return reject_counts_stream(spark, read_feed(spark, tables_dir, "order_docs.parquet"), out)
+    return reject_counts_stream(spark, collection_feed(spark, tables_dir), out)
 
 
 # -- hourly sales kept current --------------------------------------------------
@@ -187,7 +191,7 @@ def hourly_sales_stream(spark: SparkSession, feed: DataFrame, out_root: str) ->
         days = sales.select("sale_day").distinct()
         earlier = (
             _read(spark, staged_path, STAGED_BY_BATCH)
-            .join(F.broadcast(days), "sale_day", "left_semi")
+            .where(partition_filter(days, "sale_day"))
             .where(F.col("batch_id") != F.lit(batch_id))
         )
         on = [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in schemas.STAGED_COLUMNS]
@@ -198,7 +202,7 @@ def hourly_sales_stream(spark: SparkSession, feed: DataFrame, out_root: str) ->
         all_staged = _read(spark, staged_path, STAGED_BY_BATCH)
         recomputed = load.recompute_cells(all_staged, touched).withColumn("day_key", (F.col("date_key") / 100).cast("int"))
         day_keys = recomputed.select("day_key").distinct()
-        existing = _read(spark, cells_path, CELLS).join(F.broadcast(day_keys), "day_key", "left_semi")
+        existing = _read(spark, cells_path, CELLS).where(partition_filter(day_keys, "day_key"))
         kept = existing.join(recomputed.select(*load.FACT_KEYS), load.FACT_KEYS, "left_anti")
         merged = kept.select(*CELLS.fieldNames()).unionByName(recomputed.select(*CELLS.fieldNames())).checkpoint(eager=True)
         _write_batch(merged, cells_path, ["day_key"])
@@ -210,7 +214,7 @@ def hourly_sales_stream(spark: SparkSession, feed: DataFrame, out_root: str) ->
 def stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly product sales of the streamed collection."""
     out = new_work_dir(spark, "stream-hourly")
-    return hourly_sales_stream(spark, read_feed(spark, tables_dir, "order_docs.parquet"), out)
+    return hourly_sales_stream(spark, collection_feed(spark, tables_dir), out)
 
 
 # -- the whole load as a stream -----------------------------------------------------
@@ -261,5 +265,5 @@ def load_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> Warehous
 def stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load run as a stream over the collection; returns the fact table."""
     out = new_work_dir(spark, "stream-load")
-    wh = load_stream(spark, read_feed(spark, tables_dir, "order_docs.parquet"), out)
+    wh = load_stream(spark, collection_feed(spark, tables_dir), out)
     return wh.table(schemas.FACT)
