@@ -29,7 +29,7 @@ from tidemark.llm.tables import map_arrow, read_table, row_key, saved
 #: Words of the pair table; the class of all others is one more.
 PAIR_WORDS = 1023
 #: Most frequent words whose counts are sent to every task; all others are joined.
-LOCAL_WORDS = 1 << 17
+LOCAL_WORDS = 1 << 16
 #: Distinct words a task counts before it hands them on.
 WORDS_IN_MEMORY = 1_000_000
 #: A word of white space can't occur in a text, so it marks the end of one.
@@ -92,9 +92,9 @@ def pair_counts(docs: DataFrame, held_out: Column, classes: dict[bytes, int]) ->
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["pair", "n"])
 
     rows = docs.select(F.col("text").cast("binary"), F.coalesce(held_out, F.lit(False)).cast("int"))
-    sums = map_arrow(rows, count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    sums = map_arrow(rows, count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2 * size * size)
-    counts[sums["pair"].to_numpy(int)] = sums["n"].to_numpy()
+    counts[sums["pair"].to_numpy()] = sums["n"].to_numpy()
     return counts.reshape(2, size, size)
 
 
@@ -158,8 +158,8 @@ def score_texts(docs: DataFrame, training: Column, held_out: Column) -> DataFram
     learned = docs.where(training)
     counts = saved(word_counts(learned), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(LOCAL_WORDS).toPandas()
-    local = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))
+    frequent = counts.orderBy(F.desc("n"), "word").limit(LOCAL_WORDS).toArrow()
+    local = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
     classes = {END: 0} | {w: i for i, w in enumerate([w for w in local if w != END][: PAIR_WORDS - 1], 1)}
     model = fit_pairs(pair_counts(learned, held_out, classes), classes)
 

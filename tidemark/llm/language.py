@@ -80,7 +80,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
     rows = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sums = map_arrow(rows, count, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
-    found = sums.limit(MAX_LANGUAGES * FEATURES + 1).toPandas()
+    found = sums.limit(MAX_LANGUAGES * FEATURES + 1).toArrow().to_pandas()
     languages = sorted(found["lang"].unique())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages: is lang a language column?")

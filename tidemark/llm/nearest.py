@@ -67,7 +67,7 @@ def usable(vectors: DataFrame) -> DataFrame:
 def fit_index(rows: DataFrame) -> VectorIndex:
     """Centroids of a sample of at most ``SAMPLE`` vectors, picked by hash of their id."""
     length2 = rows.agg(F.max(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))).first()[0] or 0.0
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()["embedding"]
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow().to_pandas()["embedding"]
     vectors = np.stack(sample.to_numpy()) if len(sample) else np.zeros((1, 1))
     random = np.random.default_rng(7)
     rotation = np.linalg.qr(random.normal(size=(vectors.shape[1] + 1,) * 2))[0]
