@@ -21,7 +21,7 @@ HOURS_PER_WEEK = 168
 # Days before and after a sale whose prices are compared with it.
 PRICE_DAYS = 14
 # A price is another one when it differs by more than this share.
-PRICE_TOLERANCE = 0.1
+PRICE_TOLERANCE = 0.05
 
 
 def _score(value: Column, edges: Column, higher_is_better: bool = True) -> Column:
