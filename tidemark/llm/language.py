@@ -8,7 +8,6 @@ log-likelihood it adds exceeds a penalty for its parameter.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,7 +26,6 @@ FEATURES = 1 << 13
 MAX_LANGUAGES = 500
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters that are no letters carry no language: all count as a space.
 _SPACED = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -154,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -
         for batch in batches:
             found = []
             for text in batch.column(len(keep)).to_pylist():
-                if not model.languages or text is None or not _LETTER.search(text):
+                if not model.languages or text is None or not any(map(str.isalpha, text)):
                     found.append([])
                     continue
                 shares = language_shares(text, model, logs)

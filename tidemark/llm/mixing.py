@@ -6,8 +6,10 @@ fractional inclusion probabilities of a few documents at a time move along
 the null-space of the balancing constraints, which keeps both the number of
 words and the number of documents taken, until one of them is certain. Each
 task does so over its share of every source in constant memory and leaves at
-most two documents per source undecided. Those few are balanced again, and
-the last two of a source are the landing problem.
+most two documents per source undecided. Those few are balanced again. For
+the landing, every source holds back about ``LANDING`` documents. They give up
+the balance of documents and keep that of words, long ones first, so that the
+last one undecided is short.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import map_arrow, read_table, row_key, saved, word_count
@@ -23,8 +25,10 @@ from tidemark.operators.ids import assign_dense_ids
 
 #: Documents per task of the first balancing round.
 DOCUMENTS_PER_TASK = 100_000
+#: Documents of each source, about, that are balanced last and by words alone.
+LANDING = 200
 _CERTAIN = 1e-9
-_UNITS = "document struct<doc_id: long, text_hash: long>, source string, size long, chance double, draw double"
+_UNITS = "document struct<doc_id: long, text_hash: long>, source string, size long, chance double, draw double, late boolean"
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, max_repeats: float) -> DataFrame:
@@ -56,8 +60,9 @@ def balance(pending: list[list], decided: list[list], constraints: int) -> None:
     """Move the chances of ``pending`` units until at most ``constraints`` are open.
 
     A unit is [row, size, chance, draw]. With two constraints the words and
-    the number of units expected stay as they are, with one the number of
-    units, with none the last unit is drawn by its chance.
+    the number of units expected stay as they are, with one the words: there
+    the first unit keeps heading for the end it drew, and the others make up
+    for it.
     """
     while len(pending) > constraints:
         units = pending[: constraints + 1]
@@ -65,11 +70,15 @@ def balance(pending: list[list], decided: list[list], constraints: int) -> None:
             a, b, c = (u[1] for u in units)
             direction = (c - b, a - c, b - a) if a != b or b != c else (1, -1, 0)
         else:
-            direction = (1, -1) if constraints else (1,)
+            a, b = (u[1] for u in units)
+            direction = (b, -a) if a or b else (1, -1)
         # The longest steps forth and back that keep every chance from 0 to 1.
         forth = min((1 - u[2]) / d if d > 0 else u[2] / -d for u, d in zip(units, direction) if d)
         back = min(u[2] / d if d > 0 else (1 - u[2]) / -d for u, d in zip(units, direction) if d)
-        step = forth if units[-1][3] * (forth + back) < back else -back
+        if constraints == 2:
+            step = forth if units[-1][3] * (forth + back) < back else -back
+        else:
+            step = forth if units[0][3] < units[0][2] else -back
         for unit, d in zip(units, direction):
             unit[2] += step * d
             if unit[2] < _CERTAIN or unit[2] > 1 - _CERTAIN:
@@ -79,7 +88,11 @@ def balance(pending: list[list], decided: list[list], constraints: int) -> None:
 
 
 def _balanced(units: DataFrame, landing: bool) -> DataFrame:
-    """Balance units sorted by source within each partition, one source after another."""
+    """Balance units sorted by source within each partition, one source after another.
+
+    Late units pass unchanged unless this is the landing. There the last one
+    undecided is taken if that comes nearer to the target.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, pending = None, []
@@ -88,7 +101,8 @@ def _balanced(units: DataFrame, landing: bool) -> DataFrame:
         def finish(decided: list[list]) -> None:
             if landing:
                 balance(pending, decided, 1)
-                balance(pending, decided, 0)
+                for unit in pending:
+                    unit[2] = float(round(unit[2]))
             decided += pending
             pending.clear()
 
@@ -103,9 +117,9 @@ def _balanced(units: DataFrame, landing: bool) -> DataFrame:
                     finish(decided)
                     source = row["source"]
                 unit = [row, row["size"], row["chance"], row["draw"]]
-                if 0 < row["chance"] < 1:
+                if 0 < row["chance"] < 1 and (landing or not row["late"]):
                     pending.append(unit)
-                    balance(pending, decided, 2)
+                    balance(pending, decided, 1 if row["late"] else 2)
                 else:
                     decided.append(unit)
             yield rows(decided)
@@ -127,18 +141,27 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, max_repeats
     """
     rows = docs.select(row_key().alias("document"), "source", word_count(F.col("text")).alias("size"))
     sized = saved(rows.groupBy("document", "source").agg(F.sum("size").alias("size")), "sized-documents")
-    targets = saved(source_targets(sized, weights, share, max_repeats), "targets")
+    targets = source_targets(sized, weights, share, max_repeats)
+    counts = sized.groupBy("source").agg(F.count(F.lit(1)).alias("documents")).withColumnRenamed("source", "of")
+    targets = saved(targets.join(counts, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "targets")
     repeats = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     same_source = sized["source"].eqNullSafe(targets["source"])
+
+    def draw(purpose: str) -> Column:
+        """A number from 0 to 1 that depends on the document alone."""
+        return F.shiftrightunsigned(F.xxhash64("document", F.lit(seed), F.lit(purpose)), 11) / F.lit(float(1 << 53))
+
     units = sized.join(targets, same_source).select(
         "document",
         sized["source"],
         "size",
         (repeats - F.floor(repeats)).alias("chance"),
-        (F.shiftrightunsigned(F.xxhash64("document", F.lit(seed)), 11) / F.lit(float(1 << 53))).alias("draw"),
+        draw("step").alias("draw"),
+        (draw("landing") * F.col("documents") < LANDING).alias("late"),
     )
     tasks = 1 + sized.count() // DOCUMENTS_PER_TASK
-    order = ["source", "draw", "document"]
+    # The order must tell nothing about the draws.
+    order = ["source", "late", F.when(F.col("late"), -F.col("size")), draw("order"), "document"]
     first = saved(_balanced(units.repartition(tasks, "document").sortWithinPartitions(*order), landing=False), "balanced")
     open_chance = (F.col("chance") > 0) & (F.col("chance") < 1)
     last = _balanced(first.where(open_chance).repartition("source").sortWithinPartitions(*order), landing=True)
