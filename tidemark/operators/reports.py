@@ -141,3 +141,26 @@ def rolling_sales(fact: DataFrame, hours: int = 24) -> DataFrame:
         F.sum("sales_count").over(w).cast("long").alias("sales_24h"),
         F.sum("price").over(w).cast("decimal(30,2)").alias("revenue_24h"),
     )
+
+
+def customer_retention(staged: DataFrame) -> DataFrame:
+    """Customers of each first-purchase month that bought again, by months since then.
+
+    Sales are summed per customer and month first, so what follows has at
+    most one row per customer and month.
+    """
+    sales = staged.where(F.col("user_id").isNotNull())
+    monthly = sales.groupBy("user_id", F.trunc("event_time", "month").alias("month")).agg(F.sum("price").alias("revenue"))
+    cohort = F.min("month").over(Window.partitionBy("user_id")).alias("cohort_month")
+    months = monthly.select(cohort, "month", "revenue").groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(20,2)").alias("revenue")
+    )
+    # Every customer of a cohort buys in its first month.
+    first = F.when(F.col("month") == F.col("cohort_month"), F.col("customers"))
+    return months.select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        F.max(first).over(Window.partitionBy("cohort_month")).alias("cohort_size"),
+        "customers",
+        "revenue",
+    )

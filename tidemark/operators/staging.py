@@ -17,8 +17,8 @@ def after_floor(raw: DataFrame, floor: str = DATE_FLOOR) -> DataFrame:
     return raw.where(F.col("event_time") > F.to_timestamp(F.lit(floor)))
 
 
-def staged_columns(raw: DataFrame) -> DataFrame:
-    """The ten staged values of each raw row, copies not yet removed."""
+def staged_columns(raw: DataFrame, *more: str) -> DataFrame:
+    """The ten staged values of each raw row, and ``more`` of its columns; copies are not yet removed."""
     return raw.select(
         "event_time",
         "order_id",
@@ -30,6 +30,7 @@ def staged_columns(raw: DataFrame) -> DataFrame:
         "price",
         "product_hash",
         hour_key("event_time").alias("date_key"),
+        *more,
     )
 
 

@@ -21,6 +21,7 @@ from tidemark.plans.inputs import SalesInputs, is_new
 from tidemark.plans.raw_sales_sql import insert_seconds_sql, product_key_sql, with_raw
 from tidemark.plans.load import (
     FACT_KEYS,
+    StrictLoadError,
     ingest_counts,
     ingest_step,
     merge_cells_into,
@@ -191,6 +192,20 @@ def _snapshot(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
+def strict_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily run that stops before its first write if anything breaks the tables' rules, and says why."""
+    inputs = SalesInputs(spark, tables_dir)
+    wh = _warehouse(spark, "strict")
+    bootstrap_destination(spark, inputs, wh)
+    found: tuple = (True, 0, None, None, 0)
+    try:
+        run_load(spark, inputs.order_docs, wh, strict=True)
+    except StrictLoadError as stop:
+        found = (False, stop.bad_documents, stop.first_bad_id, stop.first_reason, stop.conflicting_products)
+    columns = "loaded boolean, bad_documents long, first_bad_id string, first_reason string, conflicting_products long, raw_rows long"
+    return spark.createDataFrame([(*found, wh.row_count(schemas.RAW))], columns)
+
+
 def empty_run_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily load twice; the second run finds nothing new and writes nothing."""
     inputs = SalesInputs(spark, tables_dir)

@@ -52,6 +52,38 @@ class LoadReport:
     skipped: bool
 
 
+class StrictLoadError(ValueError):
+    """A strict load found rows that break the tables' rules, and wrote nothing."""
+
+    def __init__(self, bad_documents: int, first_bad_id: str | None, first_reason: str | None, conflicting_products: int):
+        super().__init__(
+            f"{bad_documents} documents cannot be loaded (first: {first_bad_id}, {first_reason}); "
+            f"{conflicting_products} products have more than one description"
+        )
+        self.bad_documents = bad_documents
+        self.first_bad_id = first_bad_id
+        self.first_reason = first_reason
+        self.conflicting_products = conflicting_products
+
+
+def check_strictly(parsed: DataFrame, loaded: DataFrame | None, floor: str = schemas.DATE_FLOOR) -> None:
+    """Raise :class:`StrictLoadError` for rejected documents or products described in two ways.
+
+    ``loaded`` are the raw rows already stored; descriptions are compared over
+    these and the new ones.
+    """
+    rejects = ingest.quarantine(parsed)
+    bad = rejects.agg(F.count(F.lit(1)), F.min("_id"), F.min_by("reason", "_id")).first()
+    described = ["event_time", "product_hash", "category_code", "brand"]
+    rows = ingest.normalize_sales(parsed).select(*described)
+    if loaded is not None:
+        rows = rows.unionByName(loaded.select(*described))
+    pairs = staging.after_floor(rows, floor).select(*described[1:]).distinct()
+    conflicts = pairs.groupBy("product_hash").count().where("count > 1").count()
+    if bad[0] or conflicts:
+        raise StrictLoadError(*bad, conflicts)
+
+
 def _noop(_: str) -> None:
     return None
 
@@ -94,22 +126,22 @@ def ingest_step(
     warehouse: Warehouse,
     from_scratch: bool = False,
     after_write: Callable[[str], None] | None = None,
+    strict: bool = False,
 ) -> IngestResult:
     """Create the tables if needed, then write new raw rows and rejects.
 
     With no mark, or an empty raw table, every document is read and raw ids
     restart at 1; otherwise only documents above the mark are read and ids
     continue above the raw rows at or below it. Nothing is written when no
-    complete document is new.
+    complete document is new, or when ``strict`` finds a fault.
     """
     prepare(spark)
     checkpoint_root(spark)
     notify = after_write or _noop
-    if from_scratch:
-        warehouse.reset_tables()
-    warehouse.create_tables()
+    if not from_scratch:
+        warehouse.create_tables()
 
-    mark = warehouse.mark()
+    mark = None if from_scratch else warehouse.mark()
     full = mark is None or warehouse.table(schemas.RAW).isEmpty()
     if full:
         mark = None
@@ -120,6 +152,11 @@ def ingest_step(
         first_id = last_raw_id(warehouse, mark) + 1
 
     parsed = parse_for_load(incoming).checkpoint(eager=True)
+    if strict:
+        check_strictly(parsed, None if full else warehouse.table(schemas.RAW))
+    if from_scratch:
+        warehouse.reset_tables()
+        warehouse.create_tables()
     seen, valid, last_valid = ingest_counts(parsed)
     if valid == 0:
         return IngestResult(LoadReport(seen, valid, last_valid, skipped=True), mark, full)
@@ -160,15 +197,17 @@ def run_load(
     from_scratch: bool = False,
     floor: str = schemas.DATE_FLOOR,
     after_write: Callable[[str], None] | None = None,
+    strict: bool = False,
 ) -> LoadReport:
     """Load the documents above the stored mark into ``warehouse``.
 
     ``from_scratch`` empties every destination table first. ``after_write``
     is called with each table name once that table is written, e.g. for
-    progress reporting.
+    progress reporting. ``strict`` raises :class:`StrictLoadError` before the
+    first write instead of setting faulty documents aside.
     """
     notify = after_write or _noop
-    step = ingest_step(spark, docs, warehouse, from_scratch=from_scratch, after_write=notify)
+    step = ingest_step(spark, docs, warehouse, from_scratch=from_scratch, after_write=notify, strict=strict)
     if step.report.skipped:
         return step.report
     apply_new_rows(warehouse, step.new_rows, step.full, floor, notify)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import reports
+from tidemark.operators.reconciliation import reconcile_documents
 from tidemark.plans.inputs import SalesInputs
 from tidemark.plans.raw_sales_sql import with_raw
 
@@ -64,6 +65,16 @@ def rolling_24h_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.rolling_sales(SalesInputs(spark, tables_dir).fact_cells(), 24)
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month come back later, and what they spend."""
+    return reports.customer_retention(SalesInputs(spark, tables_dir).staged())
+
+
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every delivered document, per day of insertion."""
+    return reconcile_documents(SalesInputs(spark, tables_dir).order_docs)
+
+
 # -- the same results stated in DuckDB SQL over order_docs --------------------
 
 DAILY_SALES_SUMMARY_SQL = with_raw("""

@@ -38,15 +38,22 @@ def read_order_docs(spark: SparkSession, path: str) -> DataFrame:
     return docs.repartition(int(tasks)) if tasks else docs
 
 
+def documents_of_lines(lines: DataFrame) -> DataFrame:
+    """(_id, doc) of JSON lines (``value``); blank lines are skipped.
+
+    ``_id`` is the text of the document's ObjectId, whether the export writes
+    it as ``{"$oid": ...}`` or as a plain string.
+    """
+    oid = F.coalesce(F.get_json_object("value", "$._id['$oid']"), F.get_json_object("value", "$._id"))
+    return lines.where(F.trim("value") != "").select(oid.alias("_id"), F.col("value").alias("doc"))
+
+
 def read_order_docs_json(spark: SparkSession, path: str) -> DataFrame:
     """The collection as JSON lines, one document per line (the usual document-store export).
 
-    The ``_id`` column is the hex text of the document's ObjectId, whether the
-    export writes it as ``{"$oid": ...}`` or as a plain string.
+    Only a line feed ends a document; a carriage return may stand inside one.
     """
-    lines = spark.read.text(path).where(F.trim("value") != "")
-    oid = F.coalesce(F.get_json_object("value", "$._id['$oid']"), F.get_json_object("value", "$._id"))
-    return lines.select(F.lower(oid).alias("_id"), F.col("value").alias("doc"))
+    return documents_of_lines(spark.read.text(path, lineSep="\n"))
 
 
 def after_mark(docs: DataFrame, mark: str | None) -> DataFrame:

@@ -24,7 +24,7 @@ from tidemark.functions.keys import insert_day
 from tidemark.operators import ingest, staging
 from tidemark.plans import load
 from tidemark.session import new_work_dir, prepare
-from tidemark.sources.documents import parse_rows
+from tidemark.sources.documents import documents_of_lines, parse_rows
 from tidemark.sources.tables import is_folder, partition_filter, path_exists
 from tidemark.sources.warehouse import Warehouse
 
@@ -68,6 +68,12 @@ def read_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet", fi
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def read_json_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The document feed as JSON-lines files in ``folder``."""
+    reader = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch)
+    return documents_of_lines(reader.text(folder))
+
+
 def collection_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collection table as a feed, whether it is one file or a folder of part files."""
     table = f"{tables_dir.rstrip('/')}/order_docs.parquet"
@@ -143,24 +149,36 @@ def stream_dedup_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- monitoring rejects -------------------------------------------------------------
 
 
-def reject_counts_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
-    """Running counts of incomplete and rejected documents per insert day and reason.
-
-    Rejected documents are also written, with their text, to a quarantine
-    table as their batch arrives.
-    """
+def _land_and_set_aside(spark: SparkSession, feed: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Land the feed, writing rejected documents to a quarantine table as their batch arrives; both tables."""
     prepare(spark)
     landing = f"{out_root}/landed_docs"
     quarantine = f"{out_root}/quarantine"
 
     def handle(df: DataFrame, batch_id: int) -> None:
         landed = land_batch(df, batch_id, landing)
-        rejects = landed.where(F.col("reason").isin(*ingest.REJECT_REASONS))
-        _write_batch(rejects.select("_id", "doc", "reason", "load_day", "batch_id"), quarantine, ["load_day", "batch_id"])
+        _write_batch(landed.where(F.col("reason").isin(*ingest.REJECT_REASONS)), quarantine, ["load_day", "batch_id"])
 
     _run(feed, handle, f"{out_root}/_checkpoint_rejects")
-    landed = _read(spark, landing, LANDED).where(F.col("reason").isNotNull())
-    return landed.groupBy(F.col("load_day").alias("insert_day"), "reason").agg(F.count(F.lit(1)).alias("n"))
+    return _read(spark, landing, LANDED), _read(spark, quarantine, LANDED)
+
+
+def reject_counts_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
+    """Running counts of incomplete and rejected documents per insert day and reason."""
+    landed, _ = _land_and_set_aside(spark, feed, out_root)
+    rejects = landed.where(F.col("reason").isNotNull())
+    return rejects.groupBy(F.col("load_day").alias("insert_day"), "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+def quarantine_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
+    """The rejected documents of the feed, each once, with text and reason."""
+    return _land_and_set_aside(spark, feed, out_root)[1].select("_id", "doc", "reason")
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine table of the streamed collection."""
+    out = new_work_dir(spark, "stream-quarantine")
+    return quarantine_stream(spark, collection_feed(spark, tables_dir), out)
 
 
 def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
