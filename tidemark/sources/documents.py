@@ -41,11 +41,11 @@ def read_order_docs(spark: SparkSession, path: str) -> DataFrame:
 def documents_of_lines(lines: DataFrame) -> DataFrame:
     """(_id, doc) of JSON lines (``value``); blank lines are skipped.
 
-    ``_id`` is the text of the document's ObjectId, whether the export writes
+    ``_id`` is the ObjectId in lower case, whether the export writes
     it as ``{"$oid": ...}`` or as a plain string.
     """
     oid = F.coalesce(F.get_json_object("value", "$._id['$oid']"), F.get_json_object("value", "$._id"))
-    return lines.where(F.trim("value") != "").select(oid.alias("_id"), F.col("value").alias("doc"))
+    return lines.where(F.trim("value") != "").select(F.lower(oid).alias("_id"), F.col("value").alias("doc"))
 
 
 def read_order_docs_json(spark: SparkSession, path: str) -> DataFrame:
