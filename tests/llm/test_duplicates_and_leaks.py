@@ -62,6 +62,12 @@ def test_one_document_of_each_group_stays(documents, prose):
     assert simhash.keep_one_per_group(documents([]), 4, 4).count() == 0
 
 
+def test_different_texts_without_an_id_or_with_the_same_one_all_stay(documents, prose):
+    rows = [(i, prose(80, n, 1000)) for n, i in enumerate([None, None, 7, 7])]
+    kept = simhash.keep_one_per_group(documents(rows), 4, 4).collect()
+    assert sorted(r.text for r in kept) == sorted(t for _, t in rows)
+
+
 def containment_by_brute_force(item, text):
     def shingles(t):
         words = "".join(c if c.isalnum() else " " for c in t.lower()).split()

@@ -50,6 +50,15 @@ def test_scores_equal_the_definition(documents, prose):
     assert interpolation.score_texts(documents([]), fold != 1, fold == 0).count() == 0
 
 
+def test_repeated_rows_are_all_scored(documents, monkeypatch):
+    monkeypatch.setattr(interpolation, "LOCAL_WORDS", 2)
+    rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "a b")]
+    always = F.lit(True)
+    found = interpolation.score_texts(documents(rows), always, always).collect()
+    assert sorted((r.n_tokens, r.n_known) for r in found) == [(3, 3), (5, 5), (5, 5), (5, 5)]
+    assert len({round(r.score, 9) for r in found if r.n_tokens == 5}) == 1
+
+
 def test_rare_words_are_scored_like_frequent_ones(documents, prose, monkeypatch):
     rows = [(i, prose(40, i, 300)) for i in range(50)]
     fold = F.col("doc_id") % 5

@@ -6,7 +6,7 @@ import pytest
 
 from tidemark.llm import repeats, token_counts
 
-ODD_TEXTS = ["", " \n\t ", "it's  two   spaces\n\n\nlines", "naïve 日本語 🙂 ½", "x<|endoftext|>y", "a" * 3000, "1234567 !!?"]
+ODD_TEXTS = ["", " \n\t ", "it's  two   spaces\n\n\nlines", "naïve 日本語 🙂 ½", "x<|endoftext|>y", "a" * 3000, "1234567 !!?", " " * 1_100_000 + "x"]
 
 
 def removed_by_brute_force(rows, window):

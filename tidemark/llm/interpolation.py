@@ -153,7 +153,7 @@ def score_texts(docs: DataFrame, training: Column, held_out: Column) -> DataFram
     ``held_out`` holds too. ``base_score`` is the log10 probability under
     single-word counts with half a count added, ``score`` that under the
     whole model. Null and empty texts are scored as one end. Repeated rows
-    give one row. Without training texts every token is unknown.
+    stay repeated. Without training texts every token is unknown.
     """
     learned = docs.where(training)
     counts = saved(word_counts(learned), "word-counts")
@@ -196,11 +196,11 @@ def score_texts(docs: DataFrame, training: Column, held_out: Column) -> DataFram
 
     schema = "document struct<doc_id: long, text_hash: long>, n_tokens long, n_known long, base double, score double, rare array<long>"
     rows = docs.select(row_key().alias("document"), F.col("text").cast("binary"))
-    scored = saved(map_arrow(rows, score, schema).dropDuplicates(["document"]), "scored-texts")
+    scored = saved(map_arrow(rows, score, schema), "scored-texts")
 
     # XXH64 of the bytes, as for the words above.
     rest = counts.select(F.xxhash64("word").alias("word"), F.log10(F.col("n") + 0.5).alias("weight"))
-    rare = scored.select("document", F.explode("rare").alias("word")).join(rest, "word", "left")
+    rare = scored.where(F.size("rare") > 0).dropDuplicates(["document"]).select("document", F.explode("rare").alias("word")).join(rest, "word", "left")
     added = rare.groupBy("document").agg(
         F.count("weight").alias("more_known"), F.sum(F.coalesce("weight", F.lit(float(np.log10(0.5))))).alias("more")
     )

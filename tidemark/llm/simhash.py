@@ -127,11 +127,12 @@ def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """(document, fingerprint, component_id) of every row of ``docs``.
+    """(document, fingerprint, group, component_id) of every row of ``docs``.
 
     Documents whose fingerprints differ in at most ``max_distance`` bits are
-    linked; ``component_id`` is the smallest id reachable over links, null if
-    all reachable ids are null. Equal fingerprints are reduced to one before
+    linked. ``group`` names all that are reachable over links;
+    ``component_id`` is the smallest id among them, null if all are null, and
+    may name two groups if documents share an id. Equal fingerprints are reduced to one before
     any comparison, so groups of copies may have any size. Repeated rows stay
     repeated; an empty table gives an empty result.
     """
@@ -140,9 +141,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> D
     roots = connected_components(close_fingerprints(distinct, max_distance))
     joined = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
     smallest = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    linked = saved(joined.join(smallest, "root").select("fingerprint", "component_id"), "components")
-    alone = distinct.join(linked, "fingerprint", "left_anti").select("fingerprint", F.col("first_id").alias("component_id"))
-    return prints.join(linked.unionByName(alone), "fingerprint").select("document", "fingerprint", "component_id")
+    linked = saved(joined.join(smallest, "root").select("fingerprint", F.col("root").alias("group"), "component_id"), "components")
+    alone = distinct.join(linked, "fingerprint", "left_anti").select(
+        "fingerprint", F.col("fingerprint").alias("group"), F.col("first_id").alias("component_id")
+    )
+    return prints.join(linked.unionByName(alone), "fingerprint").select("document", "fingerprint", "group", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -151,7 +154,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int, max_distance: int) -
     Of repeated rows one stays. Columns are unchanged.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
-    chosen = saved(groups.groupBy("component_id").agg(F.min("document").alias("_document")).select("_document"), "kept-documents")
+    chosen = saved(groups.groupBy("group").agg(F.min("document").alias("_document")).select("_document"), "kept-documents")
     kept = docs.withColumn("_document", row_key()).join(chosen, "_document")
     return kept.dropDuplicates(["_document"]).select(*docs.columns)
 

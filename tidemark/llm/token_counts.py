@@ -81,7 +81,14 @@ def token_counter(kind: str, content: bytes) -> Callable[[list[str]], list[int]]
     special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     ranks = {bytes(symbols[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("merges", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
-    return lambda texts: [len(encoding.encode(t, allowed_special="all")) for t in texts]
+
+    def count(text: str) -> int:
+        try:
+            return len(encoding.encode(text, allowed_special="all"))
+        except ValueError:  # its splitting gives up on about a million spaces in a row
+            return by_library([text])[0]
+
+    return lambda texts: [count(t) for t in texts]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
