@@ -26,6 +26,7 @@ PAIRS = {
     "stage_distinct_sales": (jobs.stage_distinct_sales, jobs.STAGE_DISTINCT_SALES_SQL),
     "event_time_bounds": (profiling.event_time_bounds, profiling.EVENT_TIME_BOUNDS_SQL),
     "time_profile": (profiling.time_profile, profiling.TIME_PROFILE_SQL),
+    "sales_column_profile": (profiling.sales_column_profile, profiling.SALES_COLUMN_PROFILE_SQL),
     "daily_counts": (profiling.daily_counts, profiling.DAILY_COUNTS_SQL),
     "hourly_counts": (profiling.hourly_counts, profiling.HOURLY_COUNTS_SQL),
     "hourly_counts_in_range": (profiling.hourly_counts_in_range, profiling.HOURLY_COUNTS_IN_RANGE_SQL),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import iso_week, join_text
@@ -29,6 +29,34 @@ def column_bounds(raw: DataFrame) -> DataFrame:
     )
 
 
+def profile_columns(df: DataFrame) -> DataFrame:
+    """One row per column: rows, nulls, exact distinct values, least and greatest value as text.
+
+    All columns are measured in one pass. Texts compare by code point,
+    everything else by value. An empty table has no bounds.
+    """
+    measures = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(df.columns):
+        measures += [
+            F.count(c).alias(f"filled_{i}"),
+            F.count_distinct(c).alias(f"distinct_{i}"),
+            F.min(c).cast("string").alias(f"min_{i}"),
+            F.max(c).cast("string").alias(f"max_{i}"),
+        ]
+    columns = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col("rows"),
+            (F.col("rows") - F.col(f"filled_{i}")).alias("nulls"),
+            F.col(f"distinct_{i}").alias("distinct_values"),
+            F.col(f"min_{i}").alias("min_value"),
+            F.col(f"max_{i}").alias("max_value"),
+        )
+        for i, c in enumerate(df.columns)
+    ]
+    return df.agg(*measures).select(F.inline(F.array(*columns)))
+
+
 def time_profile(raw: DataFrame, after: str = PLACEHOLDER_TIME) -> DataFrame:
     """Rows, distinct sale times, first and last time strictly after ``after``."""
     return raw.where(F.col("event_time") > _ts(after)).agg(
@@ -143,8 +171,15 @@ def lookup_rows(df: DataFrame, **equals) -> DataFrame:
 
 
 def latest_rows(raw: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` rows with the greatest id, newest first (a per-task top-k, no full sort)."""
-    return raw.orderBy(F.col("id").desc()).limit(k)
+    """The ``k`` raw rows loaded last, newest first, with their load ids.
+
+    Load ids count from 1 in document id order, so the ids of the last rows
+    follow from the number of rows; the others need none.
+    """
+    newest = raw.drop("id").orderBy(F.desc("mongo_id")).limit(k)
+    place = F.row_number().over(Window.orderBy(F.desc("mongo_id")))
+    last_id = raw.agg(F.count(F.lit(1))).scalar()
+    return newest.select((last_id - place + 1).cast("long").alias("id"), *newest.columns).orderBy(F.desc("id"))
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:

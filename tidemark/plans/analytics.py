@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import hour_key, hour_of_key
 from tidemark.operators import staging
+from tidemark.operators.recommend import recommend_products
 from tidemark.plans.inputs import SalesInputs
 
 # Quintile edges used to score recency, frequency and spend from 1 to 5.
@@ -72,6 +73,11 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("segment", segment)
 
 
+def customer_product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer that they have not bought yet, by their categories' other buyers."""
+    return recommend_products(SalesInputs(spark, tables_dir).staged(), k=10)
+
+
 def _week_slot(ts: str) -> Column:
     """Hour of the week: day of the week and hour of the day."""
     return (F.dayofweek(ts) * 24 + F.hour(ts)).alias("slot")

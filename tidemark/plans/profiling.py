@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import ingest, profile
 from tidemark.plans.inputs import SalesInputs
 from tidemark.plans.raw_sales_sql import insert_seconds_sql, with_raw
+from tidemark.schemas import STAGED_COLUMNS
 
 # The product on about a tenth of all lines, the usual subject of a lookup.
 BEST_SELLER = 2205000000000104729
@@ -23,6 +24,12 @@ def event_time_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.column_bounds(SalesInputs(spark, tables_dir).raw_rows())
 
 
+def sales_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, distinct values and bounds of every column of the staged sales."""
+    staged = SalesInputs(spark, tables_dir).staged().select(*STAGED_COLUMNS)
+    return profile.profile_columns(staged)
+
+
 def time_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct times, first and last time after the 1970 placeholder."""
     return profile.time_profile(SalesInputs(spark, tables_dir).raw_rows())
@@ -92,7 +99,7 @@ def lookup_product_lines(spark: SparkSession, tables_dir: str, product_id: int =
 
 def latest_loaded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most recently loaded raw rows, by load id, newest first."""
-    return profile.latest_rows(SalesInputs(spark, tables_dir).raw_sales, 5)
+    return profile.latest_rows(SalesInputs(spark, tables_dir).raw_rows(), 5)
 
 
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,3 +197,11 @@ LATEST_LOADED_ROWS_SQL = with_raw("""
 SELECT row_number() OVER (ORDER BY mongo_id) AS id, mongo_id, order_id, product_id, category_id, category_code,
        brand, user_id, price, event_time, product_hash
 FROM raw_sales ORDER BY id DESC LIMIT 5""")
+
+SALES_COLUMN_PROFILE_SQL = with_raw(
+    " UNION ALL ".join(
+        f"""SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values,
+CAST(min({c}) AS VARCHAR) AS min_value, CAST(max({c}) AS VARCHAR) AS max_value FROM staged_sales"""
+        for c in STAGED_COLUMNS
+    )
+)
