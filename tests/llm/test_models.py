@@ -51,7 +51,7 @@ def test_scores_equal_the_definition(documents, prose):
 
 
 def test_repeated_rows_are_all_scored(documents, monkeypatch):
-    monkeypatch.setattr(interpolation, "LOCAL_WORDS", 2)
+    monkeypatch.setattr(interpolation, "BATCH_BYTES", 8)
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "a b")]
     always = F.lit(True)
     found = interpolation.score_texts(documents(rows), always, always).collect()
@@ -59,18 +59,18 @@ def test_repeated_rows_are_all_scored(documents, monkeypatch):
     assert len({round(r.score, 9) for r in found if r.n_tokens == 5}) == 1
 
 
-def test_rare_words_are_scored_like_frequent_ones(documents, prose, monkeypatch):
+def test_scores_do_not_depend_on_batches_and_blocks(documents, prose, monkeypatch):
     rows = [(i, prose(40, i, 300)) for i in range(50)]
     fold = F.col("doc_id") % 5
-    monkeypatch.setattr(interpolation, "PAIR_WORDS", 20)
 
     def scores():
         return {r.document.doc_id: (r.n_known, r.base_score, r.score) for r in interpolation.score_texts(documents(rows), fold != 1, fold == 0).collect()}
 
-    every_word_local = scores()
-    monkeypatch.setattr(interpolation, "LOCAL_WORDS", 40)
-    for i, joined in scores().items():
-        assert joined == pytest.approx(every_word_local[i])
+    together = scores()
+    monkeypatch.setattr(interpolation, "BATCH_BYTES", 300)
+    monkeypatch.setattr(interpolation, "BLOCK_CHARACTERS", 1000)
+    for i, spread in scores().items():
+        assert spread == pytest.approx(together[i], rel=1e-4)
 
 
 def test_word_pairs_improve_held_out_scores(documents):
@@ -82,13 +82,25 @@ def test_word_pairs_improve_held_out_scores(documents):
     assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
 
 
+def test_pairs_of_rare_words_count(documents):
+    dice = random.Random(2)
+    rows = [(i, " ".join(f"a{n} b{n}" for n in dice.choices(range(4000), k=400))) for i in range(100)]
+    fold = F.col("doc_id") % 5
+    held_out = [r for r in interpolation.score_texts(documents(rows), fold != 1, fold == 0).collect() if r.document.doc_id % 5 == 1]
+    # Every second word follows from the one before.
+    assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
+
+
 def test_mixed_estimates_are_a_distribution():
     dice = np.random.default_rng(0)
-    size = interpolation.PAIR_WORDS + 1
-    counts = np.zeros((2, size, size))
-    counts[:, :50, :50] = dice.integers(0, 5, (2, 50, 50))
-    model = interpolation.fit_pairs(counts, {})
-    assert np.allclose((10**model.logs).sum(axis=1), 1)
+    counts = dice.integers(0, 5, (50, 50))
+    counts[7] = 0
+    word = counts.sum(axis=0)
+    weights = np.array([0.5, 0.3, 0.2])
+    for own in counts:
+        # The last word stands for all unknown ones.
+        parts = interpolation.estimates(np.full(51, own.sum()), np.append(own, 0), np.append(word, 0), word.sum(), 50)
+        assert (weights @ parts).sum() == pytest.approx(1)
 
 
 def test_nearest_vectors_against_brute_force(spark):

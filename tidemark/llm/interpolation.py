@@ -6,42 +6,36 @@ how often its context was seen, so contexts are put into buckets by
 frequency, each with mixture weights of its own, learned by
 expectation-maximisation on counts held out from the estimates.
 
-Pairs are counted over the ``PAIR_WORDS`` most frequent words and one class
-of all others, which bounds the table every task needs. Within that class a
-word keeps its own probability from the counts of all words, however rare;
-those counts grow with the corpus and are joined, not broadcast.
+Every word and every pair counts, however rare. Documents are taken in
+batches. Each batch sends its distinct words and pairs, with their counts, to
+blocks dealt by hash; a block adds them up and answers every batch with the
+totals. So a word or pair that all documents share costs one entry a batch,
+and no table of all pairs is ever in one place.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import map_arrow, read_table, row_key, saved
 
-#: Words of the pair table; the class of all others is one more.
-PAIR_WORDS = 1023
-#: Most frequent words whose counts are sent to every task; all others are joined.
-LOCAL_WORDS = 1 << 16
-#: Distinct words a task counts before it hands them on.
-WORDS_IN_MEMORY = 1_000_000
+#: Bytes of text in one batch, and characters whose words and pairs make up one block, about.
+BATCH_BYTES = BLOCK_CHARACTERS = 16_000_000
 #: A word of white space can't occur in a text, so it marks the end of one.
 END = b"\n"
-SEED = 42
-
-
-class PairModel(NamedTuple):
-    """Log10 probabilities of (context, next) classes, and the class of each frequent word."""
-
-    classes: dict[bytes, int]
-    logs: np.ndarray
+#: Buckets of contexts, one for each binary order of magnitude.
+BUCKETS = 64
+#: Batches whose held-out pairs give the weights to start from.
+FIRST_BATCHES = 2
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_DOCUMENTS = "documents array<struct<doc_id: long, text_hash: long>>"
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -49,101 +43,174 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) over the tokens of all texts, words as bytes."""
+def pack(values: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers, all first bytes before all second ones, as high bytes are much alike."""
+    planes = np.ascontiguousarray(values.astype(values.dtype if values.dtype == np.uint64 else np.int64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
-    def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(tokens(text))
-                if len(counts) > WORDS_IN_MEMORY:
-                    yield rows(counts)
-                    counts.clear()
-        yield rows(counts)
 
-    found = map_arrow(docs.select(F.col("text").cast("binary")), count, "word binary, n long")
-    return found.groupBy("word").agg(F.sum("n").alias("n"))
+def unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    """The numbers given to ``pack``."""
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], decompressed_size=8 * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(kind).ravel()
 
 
-def pair_counts(docs: DataFrame, held_out: Column, classes: dict[bytes, int]) -> np.ndarray:
-    """Counts of (context, next) classes: [0] of the texts learned from, [1] of those held out.
+def distinct_pairs(codes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context and next word of each distinct pair, and the pair that ends at each token.
 
-    The context of a text's first word is the end of the one before.
+    The context of a text's first word is the end of the one before; as every
+    text ends alike, that of the batch's first word is the end of its last text.
     """
-    size = PAIR_WORDS + 1
+    pairs, place = np.unique(np.roll(codes, 1) * n_words + codes, return_inverse=True)
+    return *np.divmod(pairs, n_words), place
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(2 * size * size, np.int64)
-        for batch in batches:
-            codes, offset = [], []
-            for text, held in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = [classes.get(w, PAIR_WORDS) for w in tokens(text)]
-                codes += [classes[END], *own]
-                # The step into the next text is no pair.
-                offset += [held * size * size] * len(own) + [-1]
-            codes, offset = np.array(codes), np.array(offset)
-            pairs = (codes[:-1] * size + codes[1:] + offset[:-1])[offset[:-1] >= 0]
-            totals += np.bincount(pairs, minlength=len(totals))
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["pair", "n"])
-
-    rows = docs.select(F.col("text").cast("binary"), F.coalesce(held_out, F.lit(False)).cast("int"))
-    sums = map_arrow(rows, count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * size * size)
-    counts[sums["pair"].to_numpy()] = sums["n"].to_numpy()
-    return counts.reshape(2, size, size)
-
-
-def estimates(counts: np.ndarray) -> np.ndarray:
-    """The three estimates to mix for every (context, next): by pair, by next word alone, uniform.
+
+def keys(words: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """64-bit hashes of all words, then of all pairs; two of them are equal with a probability of 2 ** -64."""
+    mixed = np.concatenate([words, (words[context] ^ (words[context] >> np.uint64(29))) * _BASE + words[word]])
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= _BASE
+    return mixed ^ (mixed >> np.uint64(29))
+
+
+def counted_batches(docs: DataFrame, training: Column, held_out: Column) -> DataFrame:
+    """One row a batch: its texts as word codes, and how often the corpus has each of its words and pairs.
+
+    ``parts`` are the codes, the tokens of each text, and for all words, then
+    all pairs, the counts in texts learned from and in those held out.
+    ``cases`` are the held-out pairs of the batch: the counts of context, pair
+    and word in the texts learned from, and how often the batch has the pair.
+    ``kept`` and ``held`` are the batch's own tokens of either kind, and
+    ``words`` its share of the distinct words.
+    """
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = 1 + characters // BLOCK_CHARACTERS
+    batch_bytes = BATCH_BYTES
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for whole in batches:
+            sizes = np.array([len(t or b"") for t in whole.column(1).to_pylist()], np.int64)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // batch_bytes)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+                if start == end:
+                    continue
+                batch = whole.slice(start, end - start)
+                each = []
+                for text in batch.column(1).to_pylist():
+                    own = tokens(text)
+                    each.append(np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own)))
+                lengths = np.array([len(e) for e in each])
+                words, codes = np.unique(np.concatenate(each), return_inverse=True)
+                context, word, place = distinct_pairs(codes, len(words))
+                role = np.repeat(batch.column(2).to_numpy(), lengths)
+                kept, held = (
+                    np.concatenate([np.bincount(codes[role == r], minlength=len(words)), np.bincount(place[role == r], minlength=len(word))])
+                    for r in (1, 2)
+                )
+                hashes = keys(words, context, word)
+                order = np.argsort(hashes)
+                block = ((hashes[order] >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+                ends = np.searchsorted(block, np.arange(blocks + 1))
+                # The batch itself passes by a block of its own.
+                rows = [(-1 - number, batch.column(0).to_pylist(), [pack(x) for x in (words, codes, lengths, kept, held)])]
+                for b in np.flatnonzero(np.diff(ends)).tolist():
+                    chosen = order[ends[b] : ends[b + 1]]
+                    rows.append((b, None, [pack(x[chosen]) for x in (hashes, kept, held)]))
+                kinds = [pa.int64(), pa.list_(batch.schema.field(0).type), pa.list_(pa.binary())]
+                block_column, documents, parts = (pa.array(c, k) for c, k in zip(zip(*rows), kinds))
+                yield pa.RecordBatch.from_arrays(
+                    [block_column, pa.array([number] * len(rows)), documents, parts], ["block", "batch", "documents", "parts"]
+                )
+                number += 1
+
+    def answer(asked: pa.Table) -> pa.Table:
+        if asked.column("block")[0].as_py() < 0:
+            return asked
+        parts = asked.column("parts").to_pylist()
+        hashes = [unpack(p[0], np.uint64) for p in parts]
+        ends = np.cumsum([len(h) for h in hashes])[:-1]
+        same = np.unique(np.concatenate(hashes), return_inverse=True)[1]
+        totals = [np.split(np.bincount(same, np.concatenate([unpack(p[i]) for p in parts]))[same], ends) for i in (1, 2)]
+        answers = pa.array([[pack(kept), pack(held)] for kept, held in zip(*totals)], pa.list_(pa.binary()))
+        return asked.set_column(asked.schema.get_field_index("parts"), "parts", answers)
+
+    def collect(answered: pa.Table) -> pa.Table:
+        own, *answers = answered.sort_by("block").to_pylist()
+        words, codes, lengths, kept, held = (unpack(p, np.uint64 if i == 0 else np.int64) for i, p in enumerate(own["parts"]))
+        context, word, _ = distinct_pairs(codes, len(words))
+        order = np.argsort(keys(words, context, word))
+        totals = np.zeros((2, len(order)), np.int64)
+        for i in (0, 1):
+            totals[i, order] = np.concatenate([unpack(a["parts"][i]) for a in answers])
+        n = len(words)
+        seen = np.flatnonzero(held[n:])
+        cases = [totals[0, context[seen]], totals[0, n + seen], totals[0, word[seen]], held[n + seen]]
+        # Over all batches, the shares of a word add up to one.
+        share = ((kept + held)[:n] / np.maximum(totals.sum(axis=0)[:n], 1)).sum()
+        row = {
+            "documents": own["documents"],
+            "parts": [pack(x) for x in (codes, lengths, *totals)],
+            "cases": [pack(x) for x in cases],
+            "kept": int(kept[:n].sum()),
+            "held": int(held[:n].sum()),
+            "words": float(share),
+        }
+        kinds = [answered.schema.field("documents").type, pa.list_(pa.binary()), pa.list_(pa.binary()), pa.int64(), pa.int64(), pa.float64()]
+        return pa.table({name: pa.array([value], kind) for (name, value), kind in zip(row.items(), kinds)})
+
+    role = F.when(training & held_out, 2).when(training, 1).otherwise(0).cast("long")
+    rows = docs.select(row_key().alias("document"), F.col("text").cast("binary"), role.alias("role"))
+    asked = map_arrow(rows, ask, f"block long, batch long, {_DOCUMENTS}, parts array<binary>")
+    answered = asked.groupBy("block").applyInArrow(answer, asked.schema)
+    schema = f"{_DOCUMENTS}, parts array<binary>, cases array<binary>, kept long, held long, words double"
+    return saved(answered.groupBy("batch").applyInArrow(collect, schema), "counted-batches")
+
+
+def by_word(counts: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """Probability of words by their own counts with half a count added; all unknown words are one more."""
+    return (counts + 0.5) / (total + 0.5 * (distinct + 1))
+
+
+def estimates(context: np.ndarray, pair: np.ndarray, word: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """The three estimates to mix for pairs of these counts: by pair, by next word alone, uniform.
 
     A context never seen has no pairs, and estimates by the next word alone.
     """
-    context, word, uniform = counts.sum(axis=1, keepdims=True), counts.sum(axis=0), 1 / len(counts)
-    by_word = np.broadcast_to(word / word.sum() if word.any() else uniform, counts.shape)
-    by_pair = np.where(context > 0, counts / np.maximum(context, 1), by_word)
-    return np.stack([by_pair, by_word, np.full_like(counts, uniform)])
+    alone = by_word(word, total, distinct)
+    return np.stack([np.where(context > 0, pair / np.maximum(context, 1), alone), alone, np.full(len(alone), 1 / (distinct + 1))])
 
 
-def buckets(counts: np.ndarray) -> np.ndarray:
+def buckets(context: np.ndarray) -> np.ndarray:
     """Bucket of each context: the binary order of magnitude of its count."""
-    return np.floor(np.log2(counts.sum(axis=1) + 1)).astype(int)
-
-
-def learn_weights(kept: np.ndarray, held_out: np.ndarray) -> dict[int, np.ndarray]:
-    """Mixture weights of each bucket that make the held-out pairs most likely."""
-    parts, of_context = estimates(kept), buckets(kept)
-    learned = {}
-    for bucket in np.unique(of_context):
-        rows = of_context == bucket
-        n = held_out[rows].ravel()
-        own = parts[:, rows].reshape(3, -1)[:, n > 0]
-        n = n[n > 0]
-        weights, reached = np.full(3, 1 / 3), -np.inf
-        while len(n):
-            mixed = weights @ own
-            likelihood = n @ np.log(mixed)
-            if likelihood - reached <= 1e-7 * n.sum():
-                break
-            reached = likelihood
-            weights = weights * (own / mixed @ n) / n.sum()
-        learned[int(bucket)] = np.maximum(weights, 1e-6) / np.maximum(weights, 1e-6).sum()
-    return learned
-
-
-def fit_pairs(counts: np.ndarray, classes: dict[bytes, int]) -> PairModel:
-    """Weights learned on the held-out counts, applied to estimates from all counts."""
-    weights = learn_weights(counts[0], counts[1])
-    known = sorted(weights)
-    every = counts.sum(axis=0)
-    # A context may be in a higher bucket now that the held-out texts count too.
-    nearest = [min(known, key=lambda k, b=b: abs(k - b)) for b in buckets(every)]
-    mixed = np.einsum("cp,pcw->cw", np.stack([weights[b] for b in nearest]), estimates(every))
-    return PairModel(classes, np.log10(mixed))
+    return np.log2(context + 1).astype(np.int64)
+
+
+def expected(cases: list[np.ndarray], weights: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """For each bucket, how many held-out pairs each estimate accounts for, and their log likelihood."""
+    context, pair, word, n = cases
+    own = estimates(context, pair, word, total, distinct) * weights[:, bucket := buckets(context)]
+    mixed = own.sum(axis=0)
+    return np.stack([np.bincount(bucket, x, BUCKETS) for x in (*(own / mixed * n), n * np.log(mixed))])
+
+
+def learn_weights(weights: np.ndarray, sums: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Mixture weights of each bucket that make the held-out pairs most likely; ``sums`` gives ``expected`` over all.
+
+    A bucket without held-out pairs takes the weights of the nearest one with some.
+    """
+    reached = -np.inf
+    while True:
+        *parts, likelihood = sums(weights)
+        n = np.sum(parts, axis=0)
+        known = np.flatnonzero(n)
+        if likelihood.sum() - reached <= 1e-7 * n.sum():
+            return weights
+        reached = likelihood.sum()
+        learned = np.maximum(np.stack(parts)[:, known] / n[known], 1e-6)
+        nearest = np.abs(np.arange(BUCKETS)[:, None] - known).argmin(axis=1)
+        weights = (learned / learned.sum(axis=0))[:, nearest]
 
 
 def score_texts(docs: DataFrame, training: Column, held_out: Column) -> DataFrame:
@@ -155,64 +222,44 @@ def score_texts(docs: DataFrame, training: Column, held_out: Column) -> DataFram
     whole model. Null and empty texts are scored as one end. Repeated rows
     stay repeated. Without training texts every token is unknown.
     """
-    learned = docs.where(training)
-    counts = saved(word_counts(learned), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(LOCAL_WORDS).toArrow()
-    local = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
-    classes = {END: 0} | {w: i for i, w in enumerate([w for w in local if w != END][: PAIR_WORDS - 1], 1)}
-    model = fit_pairs(pair_counts(learned, held_out, classes), classes)
-
-    # Tokens outside the pair table share its last class by their own counts.
-    other_total = total - sum(local.get(w, 0) for w in classes)
-    other_distinct = distinct - sum(w in local for w in classes)
-    base_scale = np.log10(total + 0.5 * (distinct + 1))
-    other_scale = np.log10(other_total + 0.5 * (other_distinct + 1))
-    # Each local word: class, log10 of its count, and what the model adds for it within its class.
-    table = {w: (classes.get(w, PAIR_WORDS), np.log10(n + 0.5)) for w, n in local.items()}
-    shared = docs.sparkSession.sparkContext.broadcast((table, model.logs))
+    counted = counted_batches(docs, training, held_out)
+    kept, held, shares = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("kept", "held", "words")]).first()
+    total, distinct = kept + held, round(shares)
+
+    def sums(weights: np.ndarray) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = np.zeros((4, BUCKETS))
+            for batch in batches:
+                for cases in batch.column(0):
+                    found += expected([unpack(c.as_py()) for c in cases], weights, kept, distinct)
+            yield pa.RecordBatch.from_arrays([pa.array([found.ravel().tolist()])], ["sums"])
+
+        parts = map_arrow(counted.select("cases"), add, "sums array<double>").collect()
+        return np.sum([np.zeros(4 * BUCKETS), *[p.sums for p in parts]], axis=0).reshape(4, BUCKETS)
+
+    first = [[unpack(c) for c in r.cases] for r in counted.where("held > 0").select("cases").limit(FIRST_BATCHES).collect()]
+    weights = np.full((3, BUCKETS), 1 / 3)
+    if first:
+        weights = learn_weights(weights, lambda w: np.sum([expected(c, w, kept, distinct) for c in first], axis=0))
+        weights = learn_weights(weights, sums)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs = shared.value
-        unknown = (PAIR_WORDS, np.nan)
         for batch in batches:
-            out = []
-            for text in batch.column(1).to_pylist():
-                words = tokens(text)
-                found = [known.get(w, unknown) for w in words]
-                code = np.array([f[0] for f in found])
-                weight = np.array([f[1] for f in found])
-                rare = np.isnan(weight)
-                pairs = float(logs[np.concatenate([[0], code[:-1]]), code].sum())
-                base = float(weight[~rare].sum())
-                within = float(weight[(code == PAIR_WORDS) & ~rare].sum()) - other_scale * int((code == PAIR_WORDS).sum())
-                hashes = [xxhash.xxh64_intdigest(words[i], SEED) for i in np.flatnonzero(rare)]
-                out.append((len(words), int((~rare).sum()), base, pairs + within, np.array(hashes, np.uint64).view(np.int64)))
-            columns = list(zip(*out)) or [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(c, k) for c, k in zip(columns, kinds)]], ["document", "n_tokens", "n_known", "base", "score", "rare"]
-            )
-
-    schema = "document struct<doc_id: long, text_hash: long>, n_tokens long, n_known long, base double, score double, rare array<long>"
-    rows = docs.select(row_key().alias("document"), F.col("text").cast("binary"))
-    scored = saved(map_arrow(rows, score, schema), "scored-texts")
-
-    # XXH64 of the bytes, as for the words above.
-    rest = counts.select(F.xxhash64("word").alias("word"), F.log10(F.col("n") + 0.5).alias("weight"))
-    rare = scored.where(F.size("rare") > 0).dropDuplicates(["document"]).select("document", F.explode("rare").alias("word")).join(rest, "word", "left")
-    added = rare.groupBy("document").agg(
-        F.count("weight").alias("more_known"), F.sum(F.coalesce("weight", F.lit(float(np.log10(0.5))))).alias("more")
-    )
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(added, "document", "left").select(
-        "document",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + more - F.col("n_tokens") * F.lit(float(base_scale))).alias("base_score"),
-        (F.col("score") + more).alias("score"),
-    )
+            for documents, parts in zip(batch.column(0), batch.column(1)):
+                codes, lengths, *totals = (unpack(p.as_py()) for p in parts)
+                counts, n_words = totals[0] + totals[1], int(codes.max()) + 1
+                context, word, place = distinct_pairs(codes, n_words)
+                own = estimates(counts[context], counts[n_words:], counts[word], total, distinct)
+                mixed = np.log10((own * weights[:, buckets(counts[context])]).sum(axis=0))
+                base = np.log10(by_word(counts[:n_words], total, distinct))
+                starts = np.cumsum(lengths) - lengths
+                known = np.add.reduceat((counts[:n_words] > 0).astype(np.int64)[codes], starts)
+                columns = [documents.values, lengths, known, np.add.reduceat(base[codes], starts), np.add.reduceat(mixed[place], starts)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["document", "n_tokens", "n_known", "base_score", "score"])
+
+    schema = "document struct<doc_id: long, text_hash: long>, n_tokens long, n_known long, base_score double, score double"
+    scored = map_arrow(counted.select("documents", "parts"), score, schema)
+    return scored.select("document", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
