@@ -36,11 +36,19 @@ def test_repeats_equal_brute_force(documents, prose, window):
 def test_repeats_with_shared_and_null_ids(documents, prose):
     text = prose(30, 3, 1000)
     rows = [(None, text), (None, text), (1, text), (1, text)]
-    found = {r.doc_id: (r.n_words, r.text) for r in repeats.remove_repeats(documents(rows), 20).collect()}
-    assert found == {None: (30, text), 1: (30, "")}
+    found = [(r.doc_id, r.n_words, r.text) for r in repeats.remove_repeats(documents(rows), 20).collect()]
+    assert sorted(found, key=str) == sorted([(None, 30, text), (None, 30, ""), (1, 30, ""), (1, 30, "")], key=str)
     assert repeats.remove_repeats(documents([]), 20).count() == 0
 
 
+def test_different_texts_under_one_id_all_stay(documents, prose):
+    passage = prose(25, 9, 1000)
+    rows = [(i, prose(30, 20 + n, 1000)) for n, i in enumerate([None, None, None, 5, 5, 6])] + [(7, passage), (7, f"{passage} end"), (8, passage)]
+    found = [(r.doc_id, r.text) for r in repeats.remove_repeats(documents(rows), 20).collect()]
+    assert len(found) == len(rows) and set(rows[:6]) <= set(found)
+    assert (8, "") in found and sum(passage in text for _, text in found) == 1
+
+
 @pytest.fixture(scope="module")
 def tokenizers_dir():
     folder = os.environ.get("TOKENIZER_DIR")

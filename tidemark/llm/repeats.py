@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import map_arrow, read_table, send_package
+from tidemark.llm.tables import map_arrow, read_table, saved, send_package
 
 #: Characters whose windows make up one reference block, about.
 BLOCK_CHARACTERS = 16_000_000
@@ -174,20 +174,25 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
 
     A word goes if it lies in a run of ``window`` words that also starts
     earlier: in a document of smaller id, or further up in the same one. Runs
-    are judged on the input, not on what is left. ``factors`` lists the
+    are judged on the input, not on what is left. Every row is a document:
+    rows that share an id, null included, are ordered by a hash of their text,
+    and null comes before all other ids. ``factors`` lists the
     removed stretches as (start, words), which may overlap; the kept words
     are joined by single spaces. Words are runs of characters other than
-    ASCII white space. Null and empty texts have none. Rows that share an id,
-    null included, count as one document, with the smallest of their texts;
-    null comes before all other ids.
+    ASCII white space. Null and empty texts have none.
     """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"), "text")
-    rows, ids, characters = docs.agg(F.count("doc_id"), F.count_distinct("doc_id"), F.sum(F.length("text"))).first()
-    if ids < rows:
-        docs = docs.groupBy("doc_id").agg(F.min("text").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows, ids, characters = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id"), F.sum(F.length("text"))).first()
+    if ids == rows:
+        docs = docs.withColumn("place", F.col("doc_id"))
+    else:
+        # Ids don't tell all rows apart, so their places in this order do. The last key spreads copies of a row.
+        order = [F.asc_nulls_first("doc_id"), F.xxhash64("text"), F.col("row")]
+        ordered = docs.withColumn("row", F.monotonically_increasing_id()).orderBy(*order).drop("row")
+        docs = saved(ordered.withColumn("place", F.monotonically_increasing_id()), "ordered-documents")
     blocks = 1 + (characters or 0) // BLOCK_CHARACTERS
     send_package(docs.sparkSession)
-    answers = _lookups(docs, window, blocks)
+    answers = _lookups(docs.select(F.col("place").alias("doc_id"), "text"), window, blocks).withColumnRenamed("doc_id", "place")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,9 +215,8 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
                 [batch.column(0), *[pa.array(c, k) for c, k in zip(columns, kinds)]], ["doc_id", "n_words", "factors", "text"]
             )
 
-    joined = docs.join(answers, "doc_id", "left").select("doc_id", F.col("text").cast("binary"), "answers")
-    parsed = map_arrow(joined, parse, "doc_id long, n_words long, factors array<struct<start: long, words: long>>, text string")
-    return parsed.withColumn("doc_id", F.nullif("doc_id", F.lit(-(1 << 63))))
+    joined = docs.join(answers, "place", "left").select("doc_id", F.col("text").cast("binary"), "answers")
+    return map_arrow(joined, parse, "doc_id long, n_words long, factors array<struct<start: long, words: long>>, text string")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
