@@ -144,6 +144,20 @@ def test_pseudonyms_keep_format_link_values_and_can_be_undone():
     assert pseudonyms.pseudonymise(VALUES, b"other")[0] != text
 
 
+# Made up: a card number from the public test ranges beside other digits.
+@pytest.mark.parametrize("text", ["{} 123", "{} 12/26", "2 {}", "7 {} 12 2026", "{}-12a", "{} 2024-05-01"])
+def test_card_numbers_beside_other_digits_are_replaced(text):
+    card = "4111 1111 1111 1111"
+    found, kinds = pseudonyms.pseudonymise(text.format(card), b"test key")
+    assert kinds[0] == "card" and card not in found
+    assert text.startswith("{} 2024") or found == text.format(pseudonyms.pseudonym("card", card, b"test key"))
+
+
+def test_dates_with_a_time_are_replaced():
+    found, kinds = pseudonyms.pseudonymise("at 1999-02-28T10:00", b"test key")
+    assert kinds == ["date"] and "1999-02-28" not in found and found.endswith("T10:00")
+
+
 def test_values_that_fail_validation_stay(documents):
     rows = [(1, "no card 1234567890123456, 300.1.2.3, 2020-02-30, 000-12-3456, v1.2.3"), (2, None), (3, ""), (4, "x" * 100_000)]
     found = {r.doc_id: (r.text, r.replaced) for r in pseudonyms.pseudonymise_documents(documents(rows), b"k").collect()}

@@ -28,16 +28,17 @@ ROUNDS = 8
 _FIRST_DAY, _LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
 _EMAIL = re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]+)(?=@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})")
-_NUMBER = re.compile(
-    r"""(?<![\w.])(?:
-      (?P<date>\d{4}-\d{2}-\d{2}|\d{1,2}(?P<mark>[./])\d{1,2}(?P=mark)\d{4})
-    | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})
-    | (?P<insurance>\d{3}-\d{2}-\d{4})
-    | (?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}|\d{3}[.-]\d{3}[.-]\d{4})
-    | (?P<card>\d(?:[ -]?\d){12,18})
-    )(?![\w]|[.-]\d)""",
-    re.VERBOSE,
-)
+_END = r"(?!\w|[.-]\d)"
+_OTHERS = rf"""
+      (?P<date>\d{{4}}-\d{{2}}-\d{{2}}(?:(?=[Tt]\d{{2}})|{_END})|\d{{1,2}}(?P<mark>[./])\d{{1,2}}(?P=mark)\d{{4}}{_END})
+    | (?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}}){_END}
+    | (?P<insurance>\d{{3}}-\d{{2}}-\d{{4}}){_END}
+    | (?P<phone>(?:\+\d{{1,3}}[ .-]?)?\(\d{{2,4}}\)[ .-]?\d{{3,4}}[ .-]?\d{{3,4}}|\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{3,4}}|\d{{3}}[.-]\d{{3}}[.-]\d{{4}}){_END}
+"""
+#: Groups of digits, 13 digits or more in all, that may hold card numbers.
+_DIGITS = r"(?P<digits>(?=\d(?:[ -]?\d){12})\d++(?!\w|\.\d)(?:[ -]\d++(?!\w|\.\d))*+)"
+_NUMBER = re.compile(rf"(?<![\w.])(?:{_OTHERS} | {_DIGITS})", re.VERBOSE)
+_NO_CARD = re.compile(rf"(?<![\w.])(?:{_OTHERS})", re.VERBOSE)
 
 
 def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False) -> int:
@@ -103,6 +104,33 @@ def _card(found: str, key: bytes, undo: bool) -> str | None:
     return _refill(found, payload + check_digit(payload))
 
 
+def card_spans(run: str) -> list[tuple[int, int]]:
+    """(start, end) of the card numbers in groups of digits, which may stand next to a security code or a date.
+
+    The longest valid ones count. A card number that is only part of the run
+    has at least four digits in each group but its last, as cards are printed;
+    otherwise one would be found by chance in most columns of small numbers.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", run)]
+    found = []
+    for i, (start, _) in enumerate(groups):
+        n, printed = 0, True
+        for j in range(i, len(groups)):
+            n += groups[j][1] - groups[j][0]
+            if n > 19:
+                break
+            if n >= 13 and (printed or j - i + 1 == len(groups)):
+                digits = re.sub(r"\D", "", run[start : groups[j][1]])
+                if check_digit(digits[:-1]) == digits[-1]:
+                    found.append((-n, start, groups[j][1]))
+            printed = printed and groups[j][1] - groups[j][0] >= 4
+    chosen: list[tuple[int, int]] = []
+    for _, start, end in sorted(found):
+        if all(end <= a or b <= start for a, b in chosen):
+            chosen.append((start, end))
+    return sorted(chosen)
+
+
 def _phone(found: str, key: bytes, undo: bool) -> str | None:
     country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", found).group()
     return country + _permute_characters(found[len(country) :], key, "phone", undo)
@@ -162,7 +190,11 @@ def pseudonym(kind: str, found: str, key: bytes, undo: bool = False) -> str | No
 
 
 def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, list[str]]:
-    """The text with every validated value replaced, and the kinds of the values."""
+    """The text with every validated value replaced, and the kinds of the values.
+
+    A pseudonym of a card number may by chance be valid together with the
+    digits beside it; then ``undo`` takes both for one number.
+    """
     kinds: list[str] = []
 
     def replace(match: re.Match) -> str:
@@ -173,7 +205,19 @@ def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, list[s
         kinds.append(kind)
         return new
 
-    text = _NUMBER.sub(replace, text)
+    def replace_number(match: re.Match) -> str:
+        run = match["digits"]
+        if run is None:
+            return replace(match)
+        out, done = [], 0
+        for start, end in card_spans(run):
+            out.append(_NO_CARD.sub(replace, run[done:start]))
+            out.append(pseudonym("card", run[start:end], key, undo))
+            kinds.append("card")
+            done = end
+        return "".join(out) + _NO_CARD.sub(replace, run[done:])
+
+    text = _NUMBER.sub(replace_number, text)
     return (_EMAIL.sub(replace, text) if "@" in text else text), kinds
 
 
