@@ -32,6 +32,15 @@ def test_a_price_change_is_reported_once_and_an_error_as_an_error(spark):
     assert len(found) == 2
 
 
+def test_prices_of_slow_sellers_are_compared_across_gaps(spark):
+    start = dt.datetime(2020, 1, 1, 12)
+    prices = {1: [10, 10, 100, 10, 10], 2: [10, 10, 12, 12, 12], 3: [100, 10, 10], 4: [10, 100, 10, 10], 5: [7]}
+    rows = [(f"{p}-{i}", p, start + dt.timedelta(days=30 * i), float(x)) for p, own in prices.items() for i, x in enumerate(own)]
+    sales = spark.createDataFrame(rows, "mongo_id string, product_id long, event_time timestamp, price double")
+    found = analytics.unusual_prices(sales.withColumn("price", F.col("price").cast("decimal(10,2)"))).collect()
+    assert sorted((r.mongo_id, r.kind) for r in found) == [("1-2", "above"), ("2-2", "price_change"), ("3-0", "above"), ("3-1", "price_change"), ("4-1", "above")]
+
+
 def test_daily_estimates_stay_within_their_error(spark, small_tables):
     exact = {r.sale_date: r for r in report_jobs.daily_sales_summary(spark, small_tables).collect()}
     found = approximate.approx_daily_cardinality(spark, small_tables).collect()

@@ -127,7 +127,9 @@ def unusual_prices(sales: DataFrame) -> DataFrame:
     """Lines that fit neither the product's price before nor after them, and the first line of each new price.
 
     The price before and after is the median of the daily median prices in
-    the ``PRICE_DAYS`` days on that side. ``kind`` is ``above`` or ``below``
+    the ``PRICE_DAYS`` days on that side, or that of the nearest sale day if
+    there was none in them. An error on that one day must not make its
+    neighbours look wrong, so the day beyond it counts too. ``kind`` is ``above`` or ``below``
     for an unusual line, such as an entry error, and ``price_change`` for the
     first sale at a price that then stays. Products are summed up by day
     before anything is compared, and lines meet their product's day, so a best
@@ -141,22 +143,26 @@ def unusual_prices(sales: DataFrame) -> DataFrame:
     daily = lines.groupBy("product_id", "day").agg(F.percentile_approx("p", 0.5).alias("median"), first)
     by_day = Window.partitionBy("product_id").orderBy("day")
 
-    def usual(start: int, end: int) -> Column:
+    def usual(start: int, end: int, *sale_days: int) -> Column:
         prices = F.sort_array(F.collect_list("median").over(by_day.rangeBetween(start, end)))
-        return F.get(prices, F.floor(F.size(prices) / 2).cast("int"))
+        nearest = [F.lead("median", n).over(by_day) for n in sale_days]
+        return F.coalesce(F.get(prices, F.floor(F.size(prices) / 2).cast("int")), *nearest)
 
     daily = daily.select(
         "*",
-        usual(-PRICE_DAYS, -1).alias("before"),
-        usual(1, PRICE_DAYS).alias("after"),
+        usual(-PRICE_DAYS, -1, -1).alias("before"),
+        usual(-PRICE_DAYS, -1, -2, -1).alias("long_before"),
+        usual(1, PRICE_DAYS, 1).alias("after"),
+        usual(1, PRICE_DAYS, 2, 1).alias("long_after"),
         F.lag("median").over(by_day).alias("previous"),
     )
     changed = _differs(F.col("after"), F.col("before")) & ~_differs(F.col("median"), F.col("after")) & ~_differs(F.col("previous"), F.col("before"))
-    changes = daily.where(changed).select(
+    # After an error on a single sale day the old price is no change.
+    changes = daily.where(changed & _differs(F.col("after"), F.col("long_before"))).select(
         "first.mongo_id", "product_id", "first.event_time", "first.price", F.col("before").alias("usual"), F.lit("price_change").alias("kind")
     )
-    nearest = F.coalesce("before", "after", "median")
-    known = daily.select("product_id", "day", nearest.alias("usual"), F.coalesce("after", "before", "median").alias("other"))
+    nearest = F.coalesce("before", "long_after", "median")
+    known = daily.select("product_id", "day", nearest.alias("usual"), F.coalesce("after", "long_before", "median").alias("other"))
     unusual = lines.join(known, ["product_id", "day"]).where(_differs(F.col("p"), F.col("usual")) & _differs(F.col("p"), F.col("other")))
     kind = F.when(F.col("p") > F.col("usual"), "above").otherwise("below").alias("kind")
     found = unusual.select("mongo_id", "product_id", "event_time", "price", "usual", kind).unionByName(changes)
