@@ -12,10 +12,12 @@ however long it is without a space.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +28,14 @@ from tidemark.llm.tables import map_arrow, read_table, row_key, tokenizer_path
 
 SPACE = "▁"
 #: Words and runs, and tested neighbours, that a task remembers, about; then it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class PieceEncoder:
     """Encodes normalised texts with the pieces of a model that merges pairs and falls back to bytes."""
 
     def __init__(self, model: bytes):
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.library = _library(model)
         names = [self.library.id_to_piece(i) for i in range(self.library.vocab_size())]
         self.bytes = {int(name[3:5], 16): i for i, name in enumerate(names) if self.library.is_byte(i)}
         if len(self.bytes) < 256:
@@ -71,24 +73,23 @@ class PieceEncoder:
 
         A prefix that no piece can end ends in a character without one.
         """
-        last = list(run)
-        found = [False] * len(run)
+        last: list[str | None] = [None] * len(run)
         for end, (piece, length, compatible) in self.automaton.iter(run):
-            if found[end]:
+            if last[end] is not None:
                 continue
             if end >= length:
-                before = last[end - length]
+                before = last[end - length] or run[end - length]
                 fits = compatible.get(before)
                 if fits is None:
                     fits = compatible[before] = self.merge(before + piece) == [before, piece]
                     self.tested += 1
                 if not fits:
                     continue
-            last[end], found[end] = piece, True
+            last[end] = piece
         ids: list[int] = []
         end = len(run)
         while end:
-            piece = last[end - 1]
+            piece = last[end - 1] or run[end - 1]
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
@@ -129,6 +130,11 @@ class PieceEncoder:
         return ids
 
 
+@lru_cache(maxsize=2)
+def _library(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 @lru_cache(maxsize=2)
 def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
@@ -148,8 +154,12 @@ def encode_texts(docs: DataFrame, model_path: str, end: bool = False) -> DataFra
         encoder = _encoder(model.value)
         last = [encoder.library.eos_id()] if end else []
         for batch in batches:
-            ids = pa.array([encoder.encode(text) + last for text in batch.column(1).to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["document", "ids"])
+            ids, ends = array("i"), [0]
+            for text in batch.column(1):
+                ids.extend(encoder.encode(text.as_py()) + last)
+                ends.append(len(ids))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["document", "ids"])
 
     rows = docs.select(row_key().alias("document"), F.coalesce("text", F.lit("")).alias("text"))
     return map_arrow(rows, encode, "document struct<doc_id: long, text_hash: long>, ids array<int>")
@@ -164,10 +174,11 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
         model = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _encoder(model.value).library
+        library = _library(model.value)
         for batch in batches:
-            ids = batch.column(batch.schema.get_field_index("ids")).to_pylist()
-            texts = pa.array([library.decode(own or []) for own in ids], pa.string())
+            lists = batch.column(batch.schema.get_field_index("ids"))
+            # One row at a time, as numbers take ten times the room in lists.
+            texts = pa.array([library.decode(own.values.to_numpy().tolist() if own.is_valid else []) for own in lists], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     kept = encoded.drop("decoded")
