@@ -66,6 +66,12 @@ def distinct_pairs(codes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndar
     return *np.divmod(pairs, n_words), place
 
 
+def own_counts(codes: np.ndarray, place: np.ndarray, role: np.ndarray, n_words: int, n_pairs: int) -> list[np.ndarray]:
+    """How often a batch has all its words, then all its pairs, in tokens of role 1 and of role 2."""
+    counts = [(np.bincount(codes[role == r], minlength=n_words), np.bincount(place[role == r], minlength=n_pairs)) for r in (1, 2)]
+    return [np.concatenate(both) for both in counts]
+
+
 def keys(words: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """64-bit hashes of all words, then of all pairs; two of them are equal with a probability of 2 ** -64."""
     mixed = np.concatenate([words, (words[context] ^ (words[context] >> np.uint64(29))) * _BASE + words[word]])
@@ -78,7 +84,7 @@ def counted_batches(docs: DataFrame, training: Column, held_out: Column) -> Data
     """One row a batch: its texts as word codes, and how often the corpus has each of its words and pairs.
 
     ``parts`` are the codes, the tokens of each text, and for all words, then
-    all pairs, the counts in texts learned from and in those held out.
+    all pairs, the counts in texts learned from, held out ones included.
     ``cases`` are the held-out pairs of the batch: the counts of context, pair
     and word in the texts learned from, and how often the batch has the pair.
     ``kept`` and ``held`` are the batch's own tokens of either kind, and
@@ -104,20 +110,19 @@ def counted_batches(docs: DataFrame, training: Column, held_out: Column) -> Data
                 lengths = np.array([len(e) for e in each])
                 words, codes = np.unique(np.concatenate(each), return_inverse=True)
                 context, word, place = distinct_pairs(codes, len(words))
-                role = np.repeat(batch.column(2).to_numpy(), lengths)
-                kept, held = (
-                    np.concatenate([np.bincount(codes[role == r], minlength=len(words)), np.bincount(place[role == r], minlength=len(word))])
-                    for r in (1, 2)
-                )
+                kept, held = own_counts(codes, place, np.repeat(batch.column(2).to_numpy(), lengths), len(words), len(word))
                 hashes = keys(words, context, word)
                 order = np.argsort(hashes)
                 block = ((hashes[order] >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
                 ends = np.searchsorted(block, np.arange(blocks + 1))
                 # The batch itself passes by a block of its own.
-                rows = [(-1 - number, batch.column(0).to_pylist(), [pack(x) for x in (words, codes, lengths, kept, held)])]
+                roles = batch.column(2).to_numpy()
+                rows = [(-1 - number, batch.column(0).to_pylist(), [pack(x) for x in (words, codes, lengths, roles)])]
                 for b in np.flatnonzero(np.diff(ends)).tolist():
                     chosen = order[ends[b] : ends[b + 1]]
-                    rows.append((b, None, [pack(x[chosen]) for x in (hashes, kept, held)]))
+                    # Sorted hashes lie close together, so their steps are shorter numbers.
+                    steps = np.diff(hashes[chosen], prepend=np.uint64(0))
+                    rows.append((b, None, [pack(x) for x in (steps, kept[chosen], held[chosen])]))
                 kinds = [pa.int64(), pa.list_(batch.schema.field(0).type), pa.list_(pa.binary())]
                 block_column, documents, parts = (pa.array(c, k) for c, k in zip(zip(*rows), kinds))
                 yield pa.RecordBatch.from_arrays(
@@ -129,29 +134,34 @@ def counted_batches(docs: DataFrame, training: Column, held_out: Column) -> Data
         if asked.column("block")[0].as_py() < 0:
             return asked
         parts = asked.column("parts").to_pylist()
-        hashes = [unpack(p[0], np.uint64) for p in parts]
+        hashes = [np.cumsum(unpack(p[0], np.uint64), dtype=np.uint64) for p in parts]
         ends = np.cumsum([len(h) for h in hashes])[:-1]
         same = np.unique(np.concatenate(hashes), return_inverse=True)[1]
-        totals = [np.split(np.bincount(same, np.concatenate([unpack(p[i]) for p in parts]))[same], ends) for i in (1, 2)]
-        answers = pa.array([[pack(kept), pack(held)] for kept, held in zip(*totals)], pa.list_(pa.binary()))
+        own = [np.concatenate([unpack(p[i]) for p in parts]) for i in (1, 2)]
+        kept, held = (np.bincount(same, counts).astype(np.int64)[same] for counts in own)
+        # What was learned from apart is asked only of words and pairs that the batch itself holds out.
+        split = zip(np.split(kept + held, ends), np.split(kept, ends), np.split(own[1] > 0, ends))
+        answers = pa.array([[pack(both), pack(apart[asks])] for both, apart, asks in split], pa.list_(pa.binary()))
         return asked.set_column(asked.schema.get_field_index("parts"), "parts", answers)
 
     def collect(answered: pa.Table) -> pa.Table:
         own, *answers = answered.sort_by("block").to_pylist()
-        words, codes, lengths, kept, held = (unpack(p, np.uint64 if i == 0 else np.int64) for i, p in enumerate(own["parts"]))
-        context, word, _ = distinct_pairs(codes, len(words))
+        words, codes, lengths, roles = (unpack(p, np.uint64 if i == 0 else np.int64) for i, p in enumerate(own["parts"]))
+        context, word, place = distinct_pairs(codes, len(words))
+        kept, held = own_counts(codes, place, np.repeat(roles, lengths), len(words), len(word))
         order = np.argsort(keys(words, context, word))
-        totals = np.zeros((2, len(order)), np.int64)
-        for i in (0, 1):
-            totals[i, order] = np.concatenate([unpack(a["parts"][i]) for a in answers])
+        totals, apart = np.zeros((2, len(order)), np.int64)
+        totals[order] = np.concatenate([unpack(a["parts"][0]) for a in answers])
+        apart[order[held[order] > 0]] = np.concatenate([unpack(a["parts"][1]) for a in answers])
         n = len(words)
+        # Both words of a held-out pair are held out as well, as every held-out text has an end.
         seen = np.flatnonzero(held[n:])
-        cases = [totals[0, context[seen]], totals[0, n + seen], totals[0, word[seen]], held[n + seen]]
+        cases = [apart[context[seen]], apart[n + seen], apart[word[seen]], held[n + seen]]
         # Over all batches, the shares of a word add up to one.
-        share = ((kept + held)[:n] / np.maximum(totals.sum(axis=0)[:n], 1)).sum()
+        share = ((kept + held)[:n] / np.maximum(totals[:n], 1)).sum()
         row = {
             "documents": own["documents"],
-            "parts": [pack(x) for x in (codes, lengths, *totals)],
+            "parts": [pack(x) for x in (codes, lengths, totals)],
             "cases": [pack(x) for x in cases],
             "kept": int(kept[:n].sum()),
             "held": int(held[:n].sum()),
@@ -246,8 +256,8 @@ def score_texts(docs: DataFrame, training: Column, held_out: Column) -> DataFram
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for documents, parts in zip(batch.column(0), batch.column(1)):
-                codes, lengths, *totals = (unpack(p.as_py()) for p in parts)
-                counts, n_words = totals[0] + totals[1], int(codes.max()) + 1
+                codes, lengths, counts = (unpack(p.as_py()) for p in parts)
+                n_words = int(codes.max()) + 1
                 context, word, place = distinct_pairs(codes, n_words)
                 own = estimates(counts[context], counts[n_words:], counts[word], total, distinct)
                 mixed = np.log10((own * weights[:, buckets(counts[context])]).sum(axis=0))

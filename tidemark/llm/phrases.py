@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import map_arrow, read_table, saved
 
 #: Characters of text in a batch, and characters whose suffixes meet in one task, about.
-BATCH_CHARACTERS = BLOCK_CHARACTERS = 32_000_000
+BATCH_CHARACTERS, BLOCK_CHARACTERS = 8_000_000, 16_000_000
 #: A beginning is routed by one more word if it holds this share of a task's suffixes.
 CROWDED = 0.25
 #: Beginnings routed by one more word, at most about twice this many of each length.
@@ -107,11 +107,13 @@ def beginnings(found: Suffixes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return first, np.add.reduceat(found.counts, first)
 
 
-def begin_hashes(found: Suffixes) -> list[np.ndarray]:
-    """For each length, a 64-bit hash of that many first words of each row."""
-    own = np.array([0, *map(xxhash.xxh64_intdigest, found.names.to_pylist())], np.uint64)
-    hashes, so_far = [], np.zeros(len(found.counts), np.uint64)
-    for column in found.words:
+def begin_hashes(words: np.ndarray, names: pa.Array) -> list[np.ndarray]:
+    """For each length, a 64-bit hash of that many first words of each row of codes."""
+    used = np.unique(words[words != END])
+    own = np.zeros(len(names) + 1, np.uint64)
+    own[used] = np.fromiter(map(xxhash.xxh64_intdigest, names.take(pa.array(used - 1)).to_pylist()), np.uint64, len(used))
+    hashes, so_far = [], np.zeros(words.shape[1], np.uint64)
+    for column in words:
         so_far = (so_far ^ (so_far >> np.uint64(31))) * _BASE + own[column]
         hashes.append(so_far ^ (so_far >> np.uint64(29)))
     return hashes
@@ -170,11 +172,11 @@ def _single_counts(rows: DataFrame, longest: int, blocks: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in _batches(batches, longest):
             crowded = []
-            hashes, total = begin_hashes(own), own.name_counts.sum()
             for length in range(2, longest):
                 first, n = beginnings(own, length)
-                often = n * 2 * most >= total
-                crowded.append((length, hashes[length - 1][first[often]].view(np.int64), n[often]))
+                often = n * 2 * most >= own.name_counts.sum()
+                hashes = begin_hashes(own.words[:length, first[often]], own.names)
+                crowded.append((length, hashes[-1].view(np.int64), n[often]))
             lengths = np.concatenate([np.ones(len(own.names)), *[np.full(len(n), length) for length, _, n in crowded]])
             columns = [
                 pa.concat_arrays([own.names.cast(pa.large_string()), pa.nulls(len(lengths) - len(own.names), pa.large_string())]).cast(pa.string()),
@@ -207,7 +209,7 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in _batches(batches, longest):
-            hashes = begin_hashes(own)
+            hashes = begin_hashes(own.words, own.names)
             waiting, parts = np.arange(len(own.counts)), []
             for length in range(2, longest + 1):
                 key = hashes[length - 1]

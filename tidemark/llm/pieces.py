@@ -29,6 +29,8 @@ from tidemark.llm.tables import map_arrow, read_table, row_key, tokenizer_path
 SPACE = "▁"
 #: Words and runs, and tested neighbours, that a task remembers, about; then it starts afresh.
 REMEMBERED = 500_000
+#: Texts whose ids are sent together.
+ROWS = 1000
 
 
 class PieceEncoder:
@@ -153,7 +155,7 @@ def encode_texts(docs: DataFrame, model_path: str, end: bool = False) -> DataFra
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model.value)
         last = [encoder.library.eos_id()] if end else []
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             ids, ends = array("i"), [0]
             for text in batch.column(1):
                 ids.extend(encoder.encode(text.as_py()) + last)
