@@ -3,7 +3,8 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -50,6 +51,50 @@ def test_scores_equal_the_definition(documents, prose):
     assert interpolation.score_texts(documents([]), fold != 1, fold == 0).count() == 0
 
 
+def plain_scores(rows):
+    """The same model with dictionaries: pair, word and uniform estimates mixed by the magnitude of the context's count."""
+    fold = {i: zlib.crc32(str(i).encode()) % 5 for i, _ in rows}
+    texts = {i: [*(t or "").lower().split(), "\n"] for i, t in rows}
+    pairs = {i: list(zip(["\n", *words[:-1]], words)) for i, words in texts.items()}
+
+    def model(folds):
+        words = Counter(w for i, own in texts.items() if fold[i] in folds for w in own)
+        return words, Counter(p for i, own in pairs.items() if fold[i] in folds for p in own)
+
+    distinct = len(model({0, 2, 3, 4})[0])
+
+    def estimates(counts, a, b):
+        words, both = counts
+        alone = (words[b] + 0.5) / (words.total() + 0.5 * (distinct + 1))
+        return [both[a, b] / words[a] if words[a] else alone, alone, 1 / (distinct + 1)], int(math.log2(words[a] + 1))
+
+    kept, cases = model({2, 3, 4}), Counter(p for i, own in pairs.items() if fold[i] == 0 for p in own)
+    weights = defaultdict(lambda: [1 / 3] * 3)
+    for _ in range(3000):
+        sums = defaultdict(lambda: [0.0] * 3)
+        for (a, b), n in cases.items():
+            own, bucket = estimates(kept, a, b)
+            shares = [w * e for w, e in zip(weights[bucket], own)]
+            sums[bucket] = [s + n * x / sum(shares) for s, x in zip(sums[bucket], shares)]
+        weights = {bucket: [x / sum(s) for x in s] for bucket, s in sums.items()}
+    everything, found = model({0, 2, 3, 4}), {}
+    for i, own in pairs.items():
+        found[i] = 0.0
+        for a, b in own:
+            parts, bucket = estimates(everything, a, b)
+            nearest = min(weights, key=lambda known: (abs(known - bucket), known))
+            found[i] += math.log10(sum(w * e for w, e in zip(weights[nearest], parts)))
+    return found
+
+
+def test_scores_equal_a_plain_version(documents, prose):
+    rows = [(i, prose(30, i, 8 + i % 20)) for i in range(60)] + [(90, None), (91, "never seen")]
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    expected = plain_scores(rows)
+    for row in interpolation.score_texts(documents(rows), fold != 1, fold == 0).collect():
+        assert row.score == pytest.approx(expected[row.document.doc_id], rel=2e-3)
+
+
 def test_repeated_rows_are_all_scored(documents, monkeypatch):
     monkeypatch.setattr(interpolation, "BATCH_BYTES", 8)
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "a b")]

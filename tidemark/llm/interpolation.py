@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import map_arrow, read_table, row_key, saved
+from tidemark.llm.tables import map_arrow, pack, read_table, row_key, saved, unpack
 
 #: Bytes of text in one batch, and characters whose words and pairs make up one block, about.
 BATCH_BYTES = BLOCK_CHARACTERS = 16_000_000
@@ -43,19 +43,6 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compressed 64-bit numbers, all first bytes before all second ones, as high bytes are much alike."""
-    planes = np.ascontiguousarray(values.astype(values.dtype if values.dtype == np.uint64 else np.int64).view(np.uint8).reshape(-1, 8).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
-    """The numbers given to ``pack``."""
-    size = int.from_bytes(packed[:8], "little")
-    planes = np.frombuffer(pa.decompress(packed[8:], decompressed_size=8 * size, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, size).T).view(kind).ravel()
-
-
 def distinct_pairs(codes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Context and next word of each distinct pair, and the pair that ends at each token.
 
@@ -109,6 +96,9 @@ def counted_batches(docs: DataFrame, training: Column, held_out: Column) -> Data
                     each.append(np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own)))
                 lengths = np.array([len(e) for e in each])
                 words, codes = np.unique(np.concatenate(each), return_inverse=True)
+                # The most frequent words get the smallest codes, which take the least room.
+                by_count = np.argsort(-np.bincount(codes), kind="stable")
+                words, codes = words[by_count], np.argsort(by_count)[codes]
                 context, word, place = distinct_pairs(codes, len(words))
                 kept, held = own_counts(codes, place, np.repeat(batch.column(2).to_numpy(), lengths), len(words), len(word))
                 hashes = keys(words, context, word)

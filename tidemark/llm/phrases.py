@@ -24,10 +24,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import map_arrow, read_table, saved
+from tidemark.llm.tables import map_arrow, pack, read_table, saved, unpack
 
 #: Characters of text in a batch, and characters whose suffixes meet in one task, about.
-BATCH_CHARACTERS, BLOCK_CHARACTERS = 8_000_000, 16_000_000
+BATCH_CHARACTERS, BLOCK_CHARACTERS = 4_000_000, 8_000_000
 #: A beginning is routed by one more word if it holds this share of a task's suffixes.
 CROWDED = 0.25
 #: Beginnings routed by one more word, at most about twice this many of each length.
@@ -143,21 +143,28 @@ def frequent_phrases(words: np.ndarray, counts: np.ndarray, shortest: int, least
     return found
 
 
-def _packed(**columns) -> bytes:
-    table, sink = pa.table(columns), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_table(table)
-    return sink.getvalue().to_pybytes()
+def pack_names(names: pa.Array) -> tuple[np.ndarray, bytes]:
+    """Length of each name, and all names as compressed bytes."""
+    joined = b"".join(names.to_pylist())
+    return pc.binary_length(names).to_numpy(), pa.compress(joined, codec="zstd", asbytes=True)
+
+
+def unpack_names(lengths: np.ndarray, packed: bytes) -> pa.Array:
+    """The names given to ``pack_names``."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    joined = pa.decompress(packed, decompressed_size=int(offsets[-1]), codec="zstd", asbytes=True)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
 
 
 def _batches(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Suffixes]:
     """The suffixes of (lang, text) rows, in batches of about ``BATCH_CHARACTERS``."""
     for whole in batches:
-        languages, texts = np.array(whole.column(0).to_pylist(), object), whole.column(1).to_pylist()
-        cuts = np.flatnonzero(np.diff(np.cumsum([len(t or "") for t in texts]) // BATCH_CHARACTERS)) + 1
-        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
+        lengths = pc.fill_null(pc.binary_length(whole.column(1)), 0).to_numpy()
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // BATCH_CHARACTERS)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(lengths)]):
             if start < end:
-                yield suffixes(texts[start:end], languages[start:end], longest)
+                languages, texts = (column.to_pylist() for column in whole.slice(start, end - start))
+                yield suffixes(texts, np.array(languages, object), longest)
 
 
 def _single_counts(rows: DataFrame, longest: int, blocks: int) -> DataFrame:
@@ -235,27 +242,25 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
                 chosen = order[ends[b] : ends[b + 1]]
                 used, codes = np.unique(table[:, chosen], return_inverse=True)
                 codes = codes.reshape(longest, -1).astype(np.int32) + int(used[0] != END)
-                names = own.names.take(pa.array(used[used != END] - 1))
-                sent = _packed(shortest=shortest[chosen], counts=counts[chosen], **{f"word{i}": c for i, c in enumerate(codes)})
-                columns = [pa.array([b]), pa.array([_packed(names=names)]), pa.array([sent])]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "names", "suffixes"])
+                lengths, names = pack_names(own.names.take(pa.array(used[used != END] - 1)))
+                sent = pack(np.concatenate([lengths, shortest[chosen], counts[chosen], codes.ravel()]))
+                columns = [pa.array([b]), pa.array([len(lengths)]), pa.array([names]), pa.array([sent])]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "n_names", "names", "suffixes"])
 
     def sort(asked: pa.Table) -> pa.Table:
-        names, tables, known = [], [], 0
-        for own_names, own in zip(asked["names"], asked["suffixes"]):
-            names.append(pa.ipc.open_stream(own_names.as_buffer()).read_all()["names"].combine_chunks())
-            table = pa.ipc.open_stream(own.as_buffer()).read_all()
-            tables.append((known, table))
-            known += len(names[-1])
+        names, parts, known = [], [], 0
+        for n_names, own_names, own in zip(*(asked[c].to_pylist() for c in ("n_names", "names", "suffixes"))):
+            lengths, rest = np.split(unpack(own), [n_names])
+            names.append(unpack_names(lengths, own_names))
+            part = rest.reshape(2 + longest, -1)
+            part[2:] += np.where(part[2:] == END, 0, known)
+            parts.append(part.astype(np.int32) if part.max() < 2**31 else part)
+            known += n_names
         encoded = pa.concat_arrays(names).dictionary_encode()
+        shortest, counts, *words = np.concatenate(parts, axis=1)
         # Equal words of different batches get one code.
         codes = np.concatenate([[END], encoded.indices.to_numpy() + 1]).astype(np.int32)
-        columns = []
-        for i in range(longest):
-            own = [(t[f"word{i}"].to_numpy(), start) for start, t in tables]
-            columns.append(codes[np.concatenate([np.where(w == END, 0, w + start) for w, start in own])])
-        words = np.stack(columns)
-        shortest, counts = (np.concatenate([t[name].to_numpy() for _, t in tables]) for name in ("shortest", "counts"))
+        words, counts = codes[np.stack(words)], counts.astype(np.int64)
         phrases = []
         for length in range(2, longest + 1):
             rows = np.flatnonzero(shortest == length)
@@ -265,7 +270,7 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
         kinds = [pa.string(), pa.string(), pa.int32(), pa.int64()]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*phrases) if phrases else [[]] * 4, kinds)], ["lang", "phrase", "length", "a"])
 
-    routed = map_arrow(rows, route, "block long, names binary, suffixes binary")
+    routed = map_arrow(rows, route, "block long, n_names long, names binary, suffixes binary")
     longer = routed.groupBy("block").applyInArrow(sort, "lang string, phrase string, length int, a long")
     return saved(words.where(F.col("a") >= least).unionByName(longer), "phrase-counts"), totals
 
