@@ -164,3 +164,28 @@ def customer_retention(staged: DataFrame) -> DataFrame:
         "customers",
         "revenue",
     )
+
+
+def sales_cube(staged: DataFrame) -> DataFrame:
+    """Sales, revenue and a sketch of the customers at every level of month, category and brand.
+
+    ``by_month``, ``by_category`` and ``by_brand`` tell whether a level keeps
+    the column, so a null category or brand is no subtotal. The sketches of
+    any cells can be combined with ``hll_union_agg``; a customer in several
+    counts once. Their estimates are off by about 1.5% as a rule.
+
+    Sales are first added up by cell, so the eight levels multiply cells, not sales.
+    """
+    month = F.trunc(F.to_date("event_time"), "month").alias("month")
+    cells = staged.groupBy(month, "category_code", "brand").agg(
+        F.count(F.lit(1)).alias("sales_count"), F.sum("price").alias("revenue"), F.hll_sketch_agg("user_id", 12).alias("customers")
+    )
+    levels = cells.cube("month", "category_code", "brand").agg(
+        (F.grouping("month") == 0).alias("by_month"),
+        (F.grouping("category_code") == 0).alias("by_category"),
+        (F.grouping("brand") == 0).alias("by_brand"),
+        F.sum("sales_count").alias("sales_count"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.hll_union_agg("customers").alias("customers"),
+    )
+    return levels.select("by_month", "by_category", "by_brand", "month", "category_code", "brand", "sales_count", "revenue", "customers")

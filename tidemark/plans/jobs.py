@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.keys import insert_day, product_key
-from tidemark.operators import ingest, merge, staging
+from tidemark.operators import ingest, merge, reports, staging
 from tidemark.operators.ids import assign_dense_ids
+from tidemark.plans import corrections
 from tidemark.plans.inputs import SalesInputs, is_new
 from tidemark.plans.raw_sales_sql import insert_seconds_sql, product_key_sql, with_raw
 from tidemark.plans.load import (
@@ -34,7 +35,7 @@ from tidemark.plans.load import (
 from tidemark.session import new_work_dir
 from tidemark.sources.documents import PARSED_COLUMNS, after_mark, parse_documents
 from tidemark.sources.jdbc import read_jdbc, write_jdbc
-from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.warehouse import Warehouse, make_dirs
 
 
 def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -305,6 +306,51 @@ def write_fact_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None
     )
 
 
+# -- corrections of a loaded warehouse --------------------------------------
+
+
+def _loaded_warehouse(inputs: SalesInputs, purpose: str) -> Warehouse:
+    wh = _warehouse(inputs.spark, purpose)
+    run_load(inputs.spark, inputs.order_docs, wh, from_scratch=True)
+    return wh
+
+
+def erase_customer(spark: SparkSession, tables_dir: str, user_id: int = 1515000000000004242) -> DataFrame:
+    """Erase one customer from a loaded warehouse; returns the corrected fact table."""
+    wh = _loaded_warehouse(SalesInputs(spark, tables_dir), "erase")
+    corrections.erase_customer(wh, user_id)
+    return wh.table(schemas.FACT)
+
+
+def repair_missing_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales recovered from quarantine with the usual category text of their category id."""
+    inputs = SalesInputs(spark, tables_dir)
+    return corrections.repair_missing_categories(spark, inputs.order_docs, _loaded_warehouse(inputs, "repair"))
+
+
+def product_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every description of each product with its period, written after an earlier load and after a daily run."""
+    inputs = SalesInputs(spark, tables_dir)
+    wh = _warehouse(spark, "versions")
+    mark = inputs.mark()
+    if mark is not None:
+        step = ingest_step(spark, inputs.order_docs.where(F.col("_id") <= F.lit(mark)), wh, from_scratch=True)
+        write_mark(wh, step.report.last_valid_id)
+    make_dirs(spark, wh.path(schemas.PRODUCT_VERSIONS))
+    corrections.refresh_product_versions(wh)
+    step = ingest_step(spark, inputs.order_docs, wh)
+    if not step.report.skipped:
+        corrections.refresh_product_versions(wh, step.new_rows)
+    return wh.table(schemas.PRODUCT_VERSIONS)
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subtotal of sales by month, category and brand, with the estimated number of customers."""
+    wh = _warehouse(spark, "cube")
+    wh.overwrite(schemas.SALES_CUBE, reports.sales_cube(SalesInputs(spark, tables_dir).staged()))
+    return wh.table(schemas.SALES_CUBE).withColumn("customers", F.hll_sketch_estimate("customers"))
+
+
 # -- the older surrogate-key product table ----------------------------------
 
 

@@ -244,12 +244,7 @@ def apply_new_rows(
     notify(schemas.STAGING)
     staged_all = warehouse.read(schemas.STAGING)
 
-    # Calendar: every hour of every day the staged sales span, existing rows win.
-    # Staging is partitioned by day, so its span takes no column of its files.
-    calendar = warehouse.table(schemas.DIM_DATE)
-    bounds = staged_all.agg(F.min("sale_day").alias("first_date"), F.max("sale_day").alias("last_date"))
-    missing_hours = merge.insert_missing(calendar, hourly_calendar(bounds), ["date_key"])
-    warehouse.append(schemas.DIM_DATE, missing_hours)
+    extend_calendar(warehouse)
     notify(schemas.DIM_DATE)
 
     # Products: the newest sale of each product decides its attributes. The
@@ -270,6 +265,15 @@ def apply_new_rows(
     notify(schemas.FACT)
 
 
+def extend_calendar(warehouse: Warehouse) -> None:
+    """Add the missing hours of every day that the staged sales span; existing rows win.
+
+    Staging is partitioned by day, so its span takes no column of its files.
+    """
+    bounds = warehouse.read(schemas.STAGING).agg(F.min("sale_day").alias("first_date"), F.max("sale_day").alias("last_date"))
+    warehouse.append(schemas.DIM_DATE, merge.insert_missing(warehouse.table(schemas.DIM_DATE), hourly_calendar(bounds), ["date_key"]))
+
+
 def touched_cells(new_sales: DataFrame) -> DataFrame:
     """Distinct (date_key, product_hash) cells of new sales after the floor."""
     return new_sales.select(hour_key("event_time").alias("date_key"), "product_hash").distinct()
@@ -285,11 +289,12 @@ def recompute_cells(staged_all: DataFrame, cells: DataFrame) -> DataFrame:
     return staging.hourly_product_sales(rows)
 
 
-def merge_cells_into(warehouse: Warehouse, fresh_cells: DataFrame) -> None:
+def merge_cells_into(warehouse: Warehouse, fresh_cells: DataFrame, touched: DataFrame | None = None) -> None:
     """Merge recomputed cells into the stored facts, rewriting only their days.
 
     Matched cells keep their ids and take both measures; new cells get
-    dense ids above the largest stored id.
+    dense ids above the largest stored id. ``touched`` names the cells that
+    were recomputed, if some of them may have no sales left: those are deleted.
     """
     facts_all = warehouse.read(schemas.FACT)
     top = int(facts_all.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
@@ -299,11 +304,15 @@ def merge_cells_into(warehouse: Warehouse, fresh_cells: DataFrame) -> None:
         warehouse.overwrite(schemas.FACT, numbered.select(*cols))
         return
     fresh_cells = fresh_cells.select(*FACT_KEYS, "sales_count", "price").checkpoint(eager=True)
-    day_keys = fresh_cells.select((F.col("date_key") / 100).cast("int").alias("day_key")).distinct()
+    replaced = fresh_cells.select(*FACT_KEYS) if touched is None else touched.select(*FACT_KEYS)
+    day_keys = warehouse.partitions_of(schemas.FACT, replaced)
     facts_days = facts_all.where(partition_filter(day_keys, "day_key")).select(*schemas.FACT_COLUMNS)
-    untouched = facts_days.join(fresh_cells.select(*FACT_KEYS), FACT_KEYS, "left_anti")
+    untouched = facts_days.join(replaced, FACT_KEYS, "left_anti")
     matched = facts_days.select("id", *FACT_KEYS).join(fresh_cells, FACT_KEYS, "inner")
     new_cells = fresh_cells.join(facts_days.select(*FACT_KEYS), FACT_KEYS, "left_anti")
     numbered = assign_dense_ids(new_cells, FACT_KEYS, first_id=top + 1)
     merged = untouched.select(*cols).unionByName(matched.select(*cols)).unionByName(numbered.select(*cols))
-    warehouse.replace_partitions(schemas.FACT, merged)
+    if touched is None:
+        warehouse.replace_partitions(schemas.FACT, merged)
+    else:
+        warehouse.replace_touched(schemas.FACT, merged, day_keys)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import reports
+from tidemark.operators import history, reports
 from tidemark.operators.reconciliation import reconcile_documents
 from tidemark.plans.inputs import SalesInputs
 from tidemark.plans.raw_sales_sql import with_raw
@@ -16,6 +16,11 @@ def sales_star_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.star_report(fact, calendar, products, ["full_date", "category_code", "brand"])
 
 
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's revenue grew day by day, late sales included."""
+    return history.revenue_restatements(SalesInputs(spark, tables_dir).raw_rows())
+
+
 def monthly_brand_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and sales count per brand per calendar month."""
     fact, calendar, products = SalesInputs(spark, tables_dir).star_tables()

@@ -44,6 +44,12 @@ PRODUCT_KEYS_TABLE = "product_keys"
 # never has to scan all raw sales.
 PRODUCT_LATEST = "product_latest"
 
+# Every description a product was sold under, with the period it held.
+PRODUCT_VERSIONS = "product_versions"
+
+# Subtotals of sales by month, category and brand, with sketches of their customers.
+SALES_CUBE = "sales_cube"
+
 DESTINATION_TABLES = (RAW, STAGING, DIM_PRODUCTS, DIM_DATE, FACT, META, QUARANTINE, PRODUCT_LATEST)
 
 ORDER_DOCS = T.StructType(
@@ -153,6 +159,33 @@ PRODUCT_LATEST_ROWS = T.StructType(
     ]
 )
 
+PRODUCT_VERSION_ROWS = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("category_code", T.StringType()),
+        T.StructField("brand", T.StringType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+        T.StructField("sales_count", T.LongType()),
+        T.StructField("revenue", T.DecimalType(20, 2)),
+    ]
+)
+
+SALES_CUBE_ROWS = T.StructType(
+    [
+        T.StructField("by_month", T.BooleanType()),
+        T.StructField("by_category", T.BooleanType()),
+        T.StructField("by_brand", T.BooleanType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("category_code", T.StringType()),
+        T.StructField("brand", T.StringType()),
+        T.StructField("sales_count", T.LongType()),
+        T.StructField("revenue", T.DecimalType(20, 2)),
+        T.StructField("customers", T.BinaryType()),
+    ]
+)
+
 PRODUCT_KEYS = T.StructType(
     [
         T.StructField("id", T.LongType()),

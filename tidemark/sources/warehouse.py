@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,8 @@ LAYOUT = {
     schemas.QUARANTINE: (schemas.QUARANTINE_ROWS, ("load_day",)),
     schemas.PRODUCT_KEYS_TABLE: (schemas.PRODUCT_KEYS, ()),
     schemas.PRODUCT_LATEST: (schemas.PRODUCT_LATEST_ROWS, ()),
+    schemas.SALES_CUBE: (schemas.SALES_CUBE_ROWS, ()),
+    schemas.PRODUCT_VERSIONS: (schemas.PRODUCT_VERSION_ROWS, ()),
 }
 
 # Types of the partition columns, needed to read a table that has no files yet.
@@ -244,6 +246,39 @@ class Warehouse:
         combined = kept.select(*schema.fieldNames(), *parts).unionByName(fresh)
         self.replace_partitions(name, combined.select(*schema.fieldNames()))
 
+    def partitions_of(self, name: str, rows: DataFrame) -> DataFrame:
+        """The distinct partitions that rows of this table fall in."""
+        return _partition_values(name, rows).select(*LAYOUT[name][1]).distinct()
+
+    def replace_touched(self, name: str, df: DataFrame, touched: DataFrame) -> None:
+        """Replace the partitions that ``touched`` names with the rows of ``df``, even where it has none.
+
+        ``df`` must hold every row these partitions should keep. Spark only
+        replaces partitions that get rows, so those left without any are
+        written one by one, each as an empty file.
+        """
+        schema, parts = LAYOUT[name]
+        checkpoint_root(self.spark)
+        rows = df.select(*schema.fieldNames()).checkpoint(eager=True)
+        emptied = touched.select(*parts).distinct().join(self.partitions_of(name, rows), list(parts), "left_anti").collect()
+        self.replace_partitions(name, rows)
+        for partition in emptied:
+            folder = "/".join(f"{part}={partition[part]}" for part in parts)
+            empty_frame(self.spark, schema).write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
+
+    def delete_where(self, name: str, condition: Column) -> None:
+        """Delete the rows of a partitioned table for which ``condition`` holds; it must not be null.
+
+        Only the partitions that hold such rows are rewritten.
+        """
+        schema, parts = LAYOUT[name]
+        checkpoint_root(self.spark)
+        touched = self.read(name).where(condition).select(*parts).distinct().checkpoint(eager=True)
+        if touched.isEmpty():
+            return
+        rows = self.read(name).where(partition_filter(touched, *parts)).join(F.broadcast(touched), list(parts), "left_semi")
+        self.replace_touched(name, rows.where(~condition), touched)
+
     def _detach_if_reading(self, name: str, df: DataFrame) -> DataFrame:
         """Materialize ``df`` first when its plan reads the table it replaces.
 
