@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import xxhash
 
@@ -69,18 +70,20 @@ def test_different_texts_without_an_id_or_with_the_same_one_all_stay(documents,
 
 
 def containment_by_brute_force(item, text):
-    def shingles(t):
-        words = "".join(c if c.isalnum() else " " for c in t.lower()).split()
-        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    def shingles(t, length):
+        words = re.findall(r"[\u4e00-\u9fff]|[^\W_\u4e00-\u9fff]+", t.lower())
+        return {tuple(words[i : i + length]) for i in range(max(1, len(words) - length + 1))} if words else set()
 
-    return len(shingles(item) & shingles(text)) / len(shingles(item))
+    length = min(5, len(next(iter(shingles(item, 5)))))
+    return len(shingles(item, length) & shingles(text, length)) / len(shingles(item, length))
 
 
 def test_contained_items_equal_brute_force(spark, documents, prose):
     items = [(i, prose(15 + 5 * i, 100 + i, 400)) for i in range(8)] + [(20, prose(2000, 55, 5000)), (None, "short item")]
+    items += [(21, "What is photosynthesis"), (22, "Why?"), (23, "光合作用是植物制造食物的过程")]
     bench = spark.createDataFrame([*items, (8, None), items[0], (9, " .. ")], "item_id long, text string")
     rows = []
-    for i, (_, item) in enumerate(items[:-1]):
+    for i, (_, item) in enumerate(items[:9]):
         words = item.split()
         rows += [
             (10 * i, f"{prose(500, i)}. {item.upper()}! {prose(700, i + 50)}"),
@@ -88,6 +91,7 @@ def test_contained_items_equal_brute_force(spark, documents, prose):
             (10 * i + 2, " ".join(words[: len(words) // 2])),
         ]
     rows += [(900, None), (901, ""), (902, "Short item."), (903, "a short item in it")]
+    rows += [(904, "quiz: What is photosynthesis? Answer: plants"), (905, "shorts item what is"), (906, "so, why not"), (907, "我们知道光合作用是植物制造食物的过程，对吗")]
     found = decontamination.contained_items(documents(rows), bench).collect()
     expected = {(d, i) for d, t in rows for i, item in items if t and containment_by_brute_force(item, t) >= 0.8}
     assert {(r.document.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)

@@ -170,6 +170,8 @@ def test_nearest_vectors_against_brute_force(spark):
     # All copies of a vector are equally near: the smallest ids win.
     assert [r.vec_id for r in by_query[40]] == list(range(1000, 1020))
     assert nearest.nearest_vectors(table.limit(0), table, 20).count() == 0
+    few = table.where("vec_id < 21")
+    assert nearest.nearest_vectors(few, few.where("vec_id % 20 = 0"), 20).count() == 40
 
 
 # Made-up values: card numbers from the public test ranges, reserved addresses and fictional phone numbers.

@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_table, row_key, saved
+from tidemark.llm.tables import keyed, read_table, row_key, saved
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+#: Characters of scripts written without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Minimum hashes kept of an item, about; items of fewer shingles keep all.
 SKETCH = 128
 #: A sketch may miss the threshold by this many standard errors and still be verified.
@@ -26,30 +28,37 @@ SLACK_ERRORS = 5.0
 BROADCAST_HASHES = 1_000_000
 
 
-def _shingles(text: Column, of_words) -> Column:
-    """``of_words`` of each run of five words; null where no run starts.
+def words(text: Column) -> Column:
+    """Runs of letters and digits in lower case, so punctuation and line breaks don't hide an item.
 
-    Words are runs of letters and digits in lower case, so punctuation and
-    line breaks don't hide an item. A shorter text has one run, all its words.
+    Scripts that set no spaces between words give one word for each character.
     """
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), UNSPACED, " $0 "), r"[^\p{L}\p{N}]+"), "")
 
-    def runs(w: Column) -> Column:
-        starts = F.size(w) - SHINGLE_WORDS
-        return F.transform(w, lambda _, i: F.when((i == 0) | (i <= starts), of_words(w, i)))
 
-    # The outer transform evaluates the words once for all runs.
-    return F.transform(F.array(words), runs)[0]
+def shingle_hashes(text: Column, short: list[int] | None = None) -> Column:
+    """64-bit hashes of all runs of five words, repeats included, and of runs of each length in ``short``.
+
+    Null where no run starts. A text of fewer than five words has one run, all its words.
+    """
 
+    def hashes(w: Column) -> Column:
+        def runs(length: int) -> Column:
+            starts = F.size(w) - length
+            first = F.lit(length == SHINGLE_WORDS)
+            return F.transform(w, lambda _, i: F.when((first & (i == 0)) | (i <= starts), F.xxhash64(*[F.get(w, i + k) for k in range(length)])))
 
-def shingle_hashes(text: Column) -> Column:
-    """64-bit hashes of the shingles, repeats included."""
-    return _shingles(text, lambda w, i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)]))
+        return F.concat(*[runs(length) for length in (SHINGLE_WORDS, *(short or []))])
 
+    # The outer transform evaluates the words once for all runs.
+    return F.transform(F.array(words(text)), hashes)[0]
 
-def shingle_set(text: Column) -> Column:
-    """The distinct shingles as texts."""
-    return F.array_distinct(F.array_compact(_shingles(text, lambda w, i: F.array_join(F.slice(w, i + 1, SHINGLE_WORDS), " "))))
+
+def shingle_set(own: Column) -> Column:
+    """The distinct runs of five of these words, as texts."""
+    starts = F.size(own) - SHINGLE_WORDS
+    runs = F.transform(own, lambda _, i: F.when((i == 0) | (i <= starts), F.array_join(F.slice(own, i + 1, SHINGLE_WORDS), " ")))
+    return F.array_distinct(F.array_compact(runs))
 
 
 def _fraction(shingle: Column) -> Column:
@@ -75,32 +84,41 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     An item is contained if at least four fifths of its distinct five-word
     shingles occur anywhere in the whole text. Null texts and texts without
     words contain nothing and are contained nowhere. An item of fewer than
-    five words is found only in a document of exactly these words. Repeated
-    rows of either table give one row.
+    five words is contained if its words follow one another in the text.
+    Repeated rows of either table give one row.
     """
     named = benchmark.select(F.struct("item_id", "text").alias("item"), "text").where(F.col("text").isNotNull()).distinct()
     sketches = saved(item_sketches(named), "item-sketches")
     if sketches.count() <= BROADCAST_HASHES:
         sketches = F.broadcast(sketches)
-    rows = docs.select(row_key().alias("document"), F.explode(shingle_hashes(F.col("text"))).alias("shingle"))
+    sizes = named.select(F.size(words(F.col("text"))).alias("n")).where(F.col("n").between(1, SHINGLE_WORDS - 1)).distinct()
+    short = sorted(r.n for r in sizes.collect())
+    rows = docs.select(row_key().alias("document"), F.explode(shingle_hashes(F.col("text"), short)).alias("shingle"))
     hits = rows.where(F.col("shingle").isNotNull()).join(sketches, "shingle")
     found = hits.groupBy("document", "item", "sketch_size", "slack").agg(F.count_distinct("shingle").alias("found"))
     likely = found.where(F.col("found") / F.col("sketch_size") >= F.lit(MIN_CONTAINMENT) - F.col("slack") - 1e-9)
     likely = saved(likely.groupBy("document").agg(F.collect_set("item").alias("items")), "contained-candidates")
 
     texts = docs.select(row_key().alias("document"), "text").join(likely, "document").dropDuplicates(["document"])
-    sets = texts.select("document", shingle_set(F.col("text")).alias("in_document"), "items")
-    pairs = sets.select("document", "in_document", F.explode("items").alias("item"))
-    pairs = pairs.withColumn("in_item", shingle_set(F.col("item.text")))
-    containment = F.size(F.array_intersect("in_item", "in_document")) / F.size("in_item")
+    split = texts.select("document", words(F.col("text")).alias("words"), "items")
+    sets = split.select("document", "words", shingle_set(F.col("words")).alias("in_document"), "items")
+    pairs = sets.select("document", "words", "in_document", F.explode("items").alias("item"))
+    pairs = pairs.withColumn("item_words", words(F.col("item.text"))).withColumn("in_item", shingle_set(F.col("item_words")))
+
+    def line(own: str) -> Column:
+        return F.concat(F.lit(" "), F.array_join(own, " "), F.lit(" "))
+
+    share = F.size(F.array_intersect("in_item", "in_document")) / F.size("in_item")
+    whole = F.contains(line("words"), line("item_words")).cast("double")
+    containment = F.when(F.size("item_words") < SHINGLE_WORDS, whole).otherwise(share)
     exact = pairs.select("document", "item.item_id", containment.alias("containment")).where(F.col("containment") >= MIN_CONTAINMENT)
     return exact.groupBy("document", "item_id").agg(F.max("containment").alias("containment"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text contains a benchmark item."""
-    leaks = saved(contained_items(docs, benchmark).select(F.col("document").alias("_document")).distinct(), "contaminated")
-    return docs.withColumn("_document", row_key()).join(leaks, "_document", "left_anti").select(*docs.columns)
+    leaks = saved(contained_items(docs, benchmark).select(F.col("document").alias("key")).distinct(), "contaminated")
+    return keyed(docs, row_key()).join(leaks, "key", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import map_arrow, read_table, row_key, saved, word_count
+from tidemark.llm.tables import keyed, map_arrow, read_table, row_key, saved, word_count
 from tidemark.operators.ids import assign_dense_ids
 
 #: Documents per task of the first balancing round.
@@ -179,9 +179,9 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, max_repeats
 def mixed_documents(docs: DataFrame, weights: list[float], share: float, max_repeats: int) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: left out, once, or repeated."""
     taken = mix_sources(docs, weights, share, max_repeats).where("copies > 0")
-    taken = saved(taken.select(F.struct("document", "source").alias("_taken"), F.col("copies").alias("_copies")), "taken-documents")
-    joined = docs.withColumn("_taken", F.struct(row_key().alias("document"), "source")).join(taken, "_taken")
-    return joined.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    taken = saved(taken.select(F.struct("document", "source").alias("key"), "copies"), "taken-documents")
+    joined = keyed(docs, F.struct(row_key().alias("document"), "source")).join(taken, "key")
+    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

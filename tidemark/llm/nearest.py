@@ -109,8 +109,11 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     lists = index.distances(lifted).argmin(axis=1)
     order = index.distances(lifted_queries).argsort(axis=1)
     probes = max(1, int(np.ceil(PROBED * len(index.centroids))))
+    # Where these lists hold fewer than k vectors besides the query's own, the next ones are probed as well.
+    before = np.cumsum(np.bincount(lists, minlength=len(index.centroids))[order], axis=1)
+    before = np.column_stack([np.zeros(len(queries), int), before[:, :-1]])
     probed = np.zeros((len(queries), len(index.centroids)), bool)
-    np.put_along_axis(probed, order[:, :probes], True, axis=1)
+    np.put_along_axis(probed, order, (np.arange(len(index.centroids)) < probes) | (before <= k), axis=1)
     limits = np.full(len(queries), np.inf)
     query_length2 = (queries**2).sum(axis=1)
     best = np.zeros(0, int), np.zeros(0, int), np.zeros(0)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.tables import read_table, row_key
+from tidemark.llm.tables import keyed, read_table, row_key
 from tidemark.operators.ids import assign_dense_ids
 
 #: Each dimension has two to this power steps.
@@ -142,8 +142,8 @@ def sharded_documents(docs: DataFrame, dimensions: list[str], shards: int) -> Da
     docs = docs.drop("shard", "slot")
     key = F.struct(F.col("doc_id"), F.xxhash64(*docs.columns))
     places = curve_shards(docs, dimensions, shards, key).select("document", "shard", "slot")
-    rows = docs.withColumn("_row", key).dropDuplicates(["_row"])
-    return rows.join(places, F.col("_row") == F.col("document")).select(*docs.columns, "shard", "slot")
+    rows = keyed(docs, key).dropDuplicates(["key"])
+    return rows.join(places, F.col("key") == F.col("document")).select("row.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

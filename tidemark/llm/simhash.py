@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import map_arrow, read_table, row_key, saved
+from tidemark.llm.tables import keyed, map_arrow, read_table, row_key, saved
 
 SEED = 42
 _LOW = 0xFFFFFFFF
@@ -154,9 +154,8 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int, max_distance: int) -
     Of repeated rows one stays. Columns are unchanged.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
-    chosen = saved(groups.groupBy("group").agg(F.min("document").alias("_document")).select("_document"), "kept-documents")
-    kept = docs.withColumn("_document", row_key()).join(chosen, "_document")
-    return kept.dropDuplicates(["_document"]).select(*docs.columns)
+    chosen = saved(groups.groupBy("group").agg(F.min("document").alias("key")).select("key"), "kept-documents")
+    return keyed(docs, row_key()).join(chosen, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

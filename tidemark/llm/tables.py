@@ -65,6 +65,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text")).alias("text_hash"))
 
 
+def keyed(docs: DataFrame, key: Column) -> DataFrame:
+    """(key, row): each row whole beside its key, so that no name of its columns clashes with others."""
+    return docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+
+
 def word_count(text: Column) -> Column:
     """Number of words, runs of characters other than ASCII white space; null has none."""
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
