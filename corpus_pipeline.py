@@ -8,19 +8,22 @@ slot of every row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, language, mixing, sharding, simhash
 from tidemark.llm.tables import read_table, saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents written in a language the labelled documents teach.
+    """Keep documents written in a language, and name it where ``lang`` is null.
 
-    Texts without letters are rejected. Texts that mix languages stay, and
-    ``lang`` keeps its value.
+    Texts without letters are rejected. Texts that mix languages stay, and so
+    do all texts with letters when no labelled document teaches a language.
     """
     found = language.identify_languages(docs, language.learn_languages(docs), docs.columns)
-    return found.where(f"lang_pred <> '{language.UNKNOWN}'").select(*docs.columns)
+    found = found.where(F.col("text").rlike(r"\p{L}"))
+    named = F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))
+    return found.withColumn("lang", named).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
