@@ -30,11 +30,11 @@ def read_order_docs(spark: SparkSession, path: str) -> DataFrame:
     """The exported collection stored as Parquet rows of (``_id``, ``doc``).
 
     A file of one row group is read by one task. For such exports the session
-    setting ``tidemark.parse.tasks`` deals the documents to that many tasks
+    setting ``spark.tidemark.parse.tasks`` deals the documents to that many tasks
     before they are parsed; unset, they are parsed where they are read.
     """
     docs = spark.read.schema(ORDER_DOCS).parquet(path)
-    tasks = spark.conf.get("tidemark.parse.tasks", None)
+    tasks = spark.conf.get("spark.tidemark.parse.tasks", None)
     return docs.repartition(int(tasks)) if tasks else docs
 
 
