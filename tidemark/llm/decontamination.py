@@ -18,8 +18,8 @@ from tidemark.llm.tables import keyed, read_table, row_key, saved
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-#: Characters of scripts written without spaces between words.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Thai and Lao, Burmese, Khmer, Japanese syllables and Chinese characters: scripts written without spaces between words.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}]"
 #: Minimum hashes kept of an item, about; items of fewer shingles keep all.
 SKETCH = 128
 #: A sketch may miss the threshold by this many standard errors and still be verified.
