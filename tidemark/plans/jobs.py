@@ -35,6 +35,7 @@ from tidemark.plans.load import (
 from tidemark.session import new_work_dir
 from tidemark.sources.documents import PARSED_COLUMNS, after_mark, parse_documents
 from tidemark.sources.jdbc import read_jdbc, write_jdbc
+from tidemark.sources.order_index import write_order_index
 from tidemark.sources.warehouse import Warehouse, make_dirs
 
 
@@ -306,6 +307,11 @@ def write_fact_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None
     )
 
 
+def order_lookup_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the raw sales a second time, arranged by order; returns the list of parts."""
+    return write_order_index(SalesInputs(spark, tables_dir).raw_sales, new_work_dir(spark, "order-index"))
+
+
 # -- corrections of a loaded warehouse --------------------------------------
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators import quality, staging
+from tidemark.operators import dependencies, quality, spellings, staging
 from tidemark.plans import jobs
 from tidemark.plans.inputs import SalesInputs, is_new
 from tidemark.plans.raw_sales_sql import with_raw
@@ -211,3 +211,16 @@ def product_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every brand and category each product was sold under, and which of them the dimension keeps."""
     inputs = SalesInputs(spark, tables_dir)
     return quality.attribute_history(inputs.staged(), inputs.latest_products())
+
+
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the staged sales that determine others but for one row in a hundred."""
+    columns = ["order_id", "product_id", "category_id", "category_code", "brand", "user_id", "price", "event_time"]
+    return dependencies.column_dependencies(SalesInputs(spark, tables_dir).staged().select(*columns))
+
+
+def name_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brands and categories of the staged sales in several spellings, with the spelling to keep."""
+    names = F.explode(F.create_map(F.lit("brand"), F.col("brand"), F.lit("category_code"), F.col("category_code"))).alias("column_name", "value")
+    values = SalesInputs(spark, tables_dir).staged().select(names).where("value IS NOT NULL")
+    return spellings.spelling_groups(values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("lines")))

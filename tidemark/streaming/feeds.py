@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tidemark import schemas
 from tidemark.functions.keys import insert_day
-from tidemark.operators import ingest, staging
+from tidemark.operators import ingest, sessions, staging
 from tidemark.plans import load
 from tidemark.session import new_work_dir, prepare
 from tidemark.sources.documents import documents_of_lines, parse_rows
@@ -61,6 +61,19 @@ CELLS = T.StructType(
     ]
 )
 
+SESSION_LOG = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("session_start", T.TimestampType()),
+        T.StructField("session_end", T.TimestampType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("spend", T.DecimalType(20, 2)),
+        T.StructField("start_day", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1000) -> DataFrame:
     """The document feed: export files in ``folder`` as a stream of (_id, doc)."""
@@ -190,6 +203,25 @@ def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- hourly sales kept current --------------------------------------------------
 
 
+def stage_batch(batch: DataFrame, batch_id: int, out_root: str) -> DataFrame:
+    """Land the batch, and store and return its sales that no other batch staged (nulls equal)."""
+    spark = batch.sparkSession
+    landed = land_batch(batch, batch_id, f"{out_root}/landed_docs").where(F.col("reason").isNull())
+    sales = staging.stage_distinct_sales(ingest.normalize_sales(parse_rows(landed.select("_id", "doc"))))
+    sales = sales.withColumn("sale_day", F.to_date("event_time"))
+    days = sales.select("sale_day").distinct()
+    earlier = (
+        _read(spark, f"{out_root}/staged", STAGED_BY_BATCH)
+        .where(partition_filter(days, "sale_day"))
+        .where(F.col("batch_id") != F.lit(batch_id))
+    )
+    on = [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in schemas.STAGED_COLUMNS]
+    fresh = sales.alias("n").join(earlier.alias("e"), on, "left_anti")
+    fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
+    _write_batch(fresh.select(*STAGED_BY_BATCH.fieldNames()), f"{out_root}/staged", ["sale_day", "batch_id"])
+    return fresh
+
+
 def hourly_sales_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
     """Product-by-hour sales counts kept current as documents stream in.
 
@@ -198,26 +230,12 @@ def hourly_sales_stream(spark: SparkSession, feed: DataFrame, out_root: str) ->
     every staged sale of those days, so late sales correct their old hours.
     """
     prepare(spark)
-    landing = f"{out_root}/landed_docs"
-    staged_path = f"{out_root}/staged"
     cells_path = f"{out_root}/hourly_sales"
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        landed = land_batch(df, batch_id, landing).where(F.col("reason").isNull())
-        sales = staging.stage_distinct_sales(ingest.normalize_sales(parse_rows(landed.select("_id", "doc"))))
-        sales = sales.withColumn("sale_day", F.to_date("event_time"))
-        days = sales.select("sale_day").distinct()
-        earlier = (
-            _read(spark, staged_path, STAGED_BY_BATCH)
-            .where(partition_filter(days, "sale_day"))
-            .where(F.col("batch_id") != F.lit(batch_id))
-        )
-        on = [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in schemas.STAGED_COLUMNS]
-        fresh = sales.alias("n").join(earlier.alias("e"), on, "left_anti")
-        fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
-        _write_batch(fresh.select(*STAGED_BY_BATCH.fieldNames()), staged_path, ["sale_day", "batch_id"])
+        fresh = stage_batch(df, batch_id, out_root)
         touched = load.touched_cells(fresh)
-        all_staged = _read(spark, staged_path, STAGED_BY_BATCH)
+        all_staged = _read(spark, f"{out_root}/staged", STAGED_BY_BATCH)
         recomputed = load.recompute_cells(all_staged, touched).withColumn("day_key", (F.col("date_key") / 100).cast("int"))
         day_keys = recomputed.select("day_key").distinct()
         existing = _read(spark, cells_path, CELLS).where(partition_filter(day_keys, "day_key"))
@@ -235,6 +253,61 @@ def stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_sales_stream(spark, collection_feed(spark, tables_dir), out)
 
 
+# -- customer sessions ---------------------------------------------------------------
+
+
+def sessions_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
+    """Shopping sessions of each customer, kept current as documents stream in, however late.
+
+    A batch adds the sessions it changes to a log, stored by first day and
+    batch; a session's newest entry counts, and one without lines says that
+    an earlier sale took the session over. A replayed batch replaces its own
+    entries and looks only at those of other batches. Only the sales of
+    changed sessions are read again.
+    """
+    prepare(spark)
+    log_path = f"{out_root}/sessions"
+    key = ["user_id", "session_start"]
+
+    def current(log: DataFrame) -> DataFrame:
+        values = F.struct("session_end", "orders", "lines", "spend")
+        return log.groupBy(*key).agg(F.max_by(values, "batch_id").alias("s")).select(*key, "s.*").where("lines > 0")
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        fresh = stage_batch(df, batch_id, out_root).where(F.col("user_id").isNotNull())
+        first, last = fresh.agg(F.min("event_time"), F.max("event_time")).first()
+        if first is None:
+            return
+        pause = F.make_interval(secs=F.lit(sessions.PAUSE_SECONDS))
+        # A session only grows, so its newest entry passes this filter if any does.
+        log = _read(spark, log_path, SESSION_LOG).where(F.col("batch_id") != batch_id)
+        near = log.where((F.col("start_day") <= F.to_date(F.lit(last) + pause)) & (F.col("session_end") > F.lit(first) - pause))
+        new_slots = fresh.select("user_id", sessions.time_slot("event_time").alias("slot")).distinct()
+        # Slots are as long as the pause: a sale can only join a session in its own slot or the next ones.
+        reach = F.explode(F.sequence(sessions.time_slot("session_start") - 1, sessions.time_slot("session_end") + 1))
+        changed = current(near).withColumn("slot", reach).join(new_slots, ["user_id", "slot"], "left_semi")
+        changed = changed.select(*key, "session_end").distinct().checkpoint(eager=True)
+        held = F.explode(F.sequence(sessions.time_slot("session_start"), sessions.time_slot("session_end")))
+        slots = changed.select("user_id", held.alias("slot")).union(new_slots).distinct().checkpoint(eager=True)
+        days = slots.select(F.to_date(F.timestamp_seconds(F.col("slot") * sessions.PAUSE_SECONDS)).alias("sale_day")).distinct()
+        staged = _read(spark, f"{out_root}/staged", STAGED_BY_BATCH).where(partition_filter(days, "sale_day"))
+        sales = staged.withColumn("slot", sessions.time_slot("event_time")).join(slots, ["user_id", "slot"], "left_semi")
+        found = sessions.customer_sessions(sales).checkpoint(eager=True)
+        ended = changed.join(found, key, "left_anti").withColumn("lines", F.lit(0).cast("long"))
+        entries = found.unionByName(ended, allowMissingColumns=True)
+        entries = entries.withColumn("start_day", F.to_date("session_start")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        _write_batch(entries.select(*SESSION_LOG.fieldNames()), log_path, ["start_day", "batch_id"])
+
+    _run(feed, handle, f"{out_root}/_checkpoint_sessions")
+    return current(_read(spark, log_path, SESSION_LOG))
+
+
+def stream_customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shopping sessions of the streamed collection."""
+    out = new_work_dir(spark, "stream-sessions")
+    return sessions_stream(spark, collection_feed(spark, tables_dir), out)
+
+
 # -- the whole load as a stream -----------------------------------------------------
 
 
