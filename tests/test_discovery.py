@@ -64,7 +64,7 @@ def plain_groups(values):
 def test_spelling_groups(spark):
     dice = random.Random(5)
     values = {("brand", v): 2 for v in ["", " ", "Ab", "ab ", "abc", "abcd", "abcde", "né", "ne", "naïvety", "naivety"]}
-    for length in (4, 5, 6, 9, 10, 11, 14, 15, 24, 25, 60):
+    for length in (4, 5, 6, 9, 10, 11, 14, 15, 24, 25, 34, 60, 61, 130):
         for _ in range(4):
             word = "".join(dice.choice("abcé ") for _ in range(length))
             for _ in range(5):

@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from tidemark.operators.graph import connected_components
 from tidemark.session import checkpoint_root
 
+# From this length on, pieces are looked for anywhere in the shorter name: the number
+# of places where they fit grows with the cube of the length, that of all places doesn't.
+LONG = 40
+
 # One edit is allowed for every five characters of the longer name. A name of n
 # characters is cut into n div 5 + 1 pieces, one more than the edits allowed, so
 # a similar name holds one of the pieces unchanged. Counting edits from the left
 # shows that for some piece i exactly i edits come before it. That leaves few
-# places where the shorter name can hold it.
-_PIECES = """
+# places where the shorter name can hold it. Pieces of long names have 4 or 5
+# characters; names similar in length share the number of binary digits of it.
+_PIECES = f"""
 transform(sequence(0, n div 5), i -> struct(
-    n AS size, i AS piece,
+    if(n < {LONG}, n, -length(bin(n))) AS size, if(n < {LONG}, i, 0) AS piece,
     substr(name, i * n div (n div 5 + 1) + 1, (i + 1) * n div (n div 5 + 1) - i * n div (n div 5 + 1)) AS part))
 """
-_PLACES = """
-flatten(transform(sequence(n, n * 5 div 4), size ->
+_PLACES = f"""
+if(n >= {LONG}, array(), flatten(transform(sequence(n, least(n * 5 div 4, {LONG} - 1)), size ->
     flatten(transform(sequence(0, size div 5), i ->
         transform(
             filter(
@@ -30,7 +35,12 @@ flatten(transform(sequence(n, n * 5 div 4), size ->
             shift -> struct(
                 size, i AS piece,
                 substr(name, i * size div (size div 5 + 1) + shift + 1,
-                       (i + 1) * size div (size div 5 + 1) - i * size div (size div 5 + 1)) AS part))))))
+                       (i + 1) * size div (size div 5 + 1) - i * size div (size div 5 + 1)) AS part)))))))
+"""
+_ANYWHERE = f"""
+if(n * 5 div 4 < {LONG}, array(), flatten(transform(array(length(bin(n)), length(bin(n * 5 div 4))), digits ->
+    flatten(transform(sequence(4, 5), width ->
+        transform(sequence(1, n - width + 1), start -> struct(-digits AS size, 0 AS piece, substr(name, start, width) AS part)))))))
 """
 
 
@@ -42,8 +52,12 @@ def similar_names(names: DataFrame) -> DataFrame:
     """
     sized = names.select("kind", "name", F.char_length("name").alias("n"))
     longer = sized.select("kind", F.col("name").alias("b"), F.explode(F.expr(_PIECES)).alias("key"))
-    shorter = sized.select("kind", F.col("name").alias("a"), F.explode(F.array_distinct(F.expr(_PLACES))).alias("key"))
-    pairs = shorter.join(longer, ["kind", "key"]).where("a <> b").select("kind", "a", "b").distinct()
+    key = "struct<size:bigint,piece:bigint,part:string>"
+    longer = longer.withColumn("key", F.col("key").cast(key))
+    places = F.concat(*[F.expr(places).cast(f"array<{key}>") for places in (_PLACES, _ANYWHERE)])
+    shorter = sized.select("kind", F.col("name").alias("a"), F.explode(F.array_distinct(places)).alias("key"))
+    fits = F.char_length("b").between(F.char_length("a"), F.char_length("a") * 5 / 4)
+    pairs = shorter.join(longer, ["kind", "key"]).where((F.col("a") != F.col("b")) & fits).select("kind", "a", "b").distinct()
     return pairs.where(5 * F.levenshtein("a", "b") <= F.char_length("b"))
 
 
