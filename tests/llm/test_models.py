@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime
 import math
 import random
 import re
@@ -216,3 +217,18 @@ def test_permutation_covers_its_range(size):
     image = [pseudonyms.permute(i, size, b"k", "t") for i in range(size)]
     assert sorted(image) == list(range(size))
     assert [pseudonyms.permute(i, size, b"k", "t", undo=True) for i in image] == list(range(size))
+
+
+def test_dates_never_share_a_pseudonym():
+    key, seen = b"test key", {}
+    for number in range(0, 36500, 9):
+        day = datetime.date(1950, 1, 1) + datetime.timedelta(number)
+        for text in {f"{day:%d.%m.%Y}", f"{day:%m.%d.%Y}"}:
+            new = pseudonyms.pseudonym("date", text, key)
+            assert seen.setdefault(new, text) == text and pseudonyms.pseudonym("date", new, key, undo=True) == text
+
+
+def test_numbers_no_issuer_gives_out_are_not_cards():
+    # A time in milliseconds and an invented article number; the check digits of both fit.
+    for text in ("at 1586000000007", "part 9910667997923889"):
+        assert pseudonyms.pseudonymise(text, b"test key") == (text, [])

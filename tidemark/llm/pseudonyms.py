@@ -40,6 +40,19 @@ _DIGITS = r"(?P<digits>(?=\d(?:[ -]?\d){12})\d++(?!\w|\.\d)(?:[ -]\d++(?!\w|\.\d
 _NUMBER = re.compile(rf"(?<![\w.])(?:{_OTHERS} | {_DIGITS})", re.VERBOSE)
 _NO_CARD = re.compile(rf"(?<![\w.])(?:{_OTHERS})", re.VERBOSE)
 
+#: First digits and lengths of the card numbers that issuers give out.
+_ISSUED = re.compile(
+    r"""4\d{12}(?:\d{3}){0,2}                                              # Visa
+      | (?:5[1-5]\d\d|222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720)\d{12} # Mastercard
+      | 3[47]\d{13}                                                        # American Express
+      | 3(?:0[0-5]|[689]\d)\d{11,16}                                       # Diners Club
+      | 35(?:2[89]|[3-8]\d)\d{12,15}                                       # JCB
+      | 6(?:011|4[4-9]\d|5\d\d|2\d\d)\d{12,15}                            # Discover, UnionPay
+      | (?:5018|5020|5038|5893|6304|6759|676[1-3])\d{9,15}                 # Maestro
+    """,
+    re.VERBOSE,
+)
+
 
 def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False) -> int:
     """A keyed permutation of the numbers below ``size``, another one for each ``kind``."""
@@ -96,12 +109,20 @@ def check_digit(payload: str) -> str:
     return str(-total % 10)
 
 
+def is_card(digits: str) -> bool:
+    """Whether an issuer may have given out this number, and its check digit is right."""
+    return check_digit(digits[:-1]) == digits[-1] and _ISSUED.fullmatch(digits) is not None
+
+
 def _card(found: str, key: bytes, undo: bool) -> str | None:
     digits = re.sub(r"\D", "", found)
-    if check_digit(digits[:-1]) != digits[-1]:
+    if not is_card(digits):
         return None
-    payload = digits[0] + _permute_characters(digits[1:-1], key, "card", undo)
-    return _refill(found, payload + check_digit(payload))
+    while True:
+        payload = digits[0] + _permute_characters(digits[1:-1], key, "card", undo)
+        digits = payload + check_digit(payload)
+        if is_card(digits):
+            return _refill(found, digits)
 
 
 def card_spans(run: str) -> list[tuple[int, int]]:
@@ -121,7 +142,7 @@ def card_spans(run: str) -> list[tuple[int, int]]:
                 break
             if n >= 13 and (printed or j - i + 1 == len(groups)):
                 digits = re.sub(r"\D", "", run[start : groups[j][1]])
-                if check_digit(digits[:-1]) == digits[-1]:
+                if is_card(digits):
                     found.append((-n, start, groups[j][1]))
             printed = printed and groups[j][1] - groups[j][0] >= 4
     chosen: list[tuple[int, int]] = []
@@ -165,8 +186,12 @@ def _date(found: str, key: bytes, undo: bool) -> str | None:
         except ValueError:
             continue
         if _FIRST_DAY <= date <= _LAST_DAY:
-            new = permute(date - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, "date", undo) + _FIRST_DAY
-            new = datetime.date.fromordinal(new)
+            while True:
+                date = permute(date - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, "date", undo) + _FIRST_DAY
+                new = datetime.date.fromordinal(date)
+                # A month written first is only seen as one before a day after the 12th.
+                if (year, month, day) != (2, 0, 1) or new.day > 12:
+                    break
             values = {year: f"{new.year}", month: f"{new.month:02}", day: f"{new.day:02}"}
             mark = re.search(r"[./-]", found).group()
             return mark.join(values[i] for i in range(3))
@@ -224,7 +249,7 @@ def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, list[s
 def pseudonymise_documents(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and ``replaced``, the kinds of the values found, in order.
 
-    Covers card numbers with a right check digit, phone numbers, IPv4
+    Covers card numbers as issuers give them out, phone numbers, IPv4
     addresses, social insurance numbers, dates from 1900 to 2099 and the
     local part of e-mail addresses. Anything else, a null text included,
     stays as it is. A column named ``replaced`` is overwritten.
