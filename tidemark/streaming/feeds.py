@@ -334,7 +334,6 @@ def load_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> Warehous
         _, valid, last_valid = load.ingest_counts(parsed)
         if valid == 0:
             return
-        batch_ids = parsed.select(F.col("_id").alias("mongo_id"))
         others = _read(spark, id_ranges, ID_RANGES).where(F.col("batch_id") != F.lit(batch_id))
         first_id = int(others.agg(F.coalesce(F.max("last_id"), F.lit(0))).first()[0]) + 1
         wh.replace_rows(schemas.QUARANTINE, ingest.quarantine(parsed), "_id")
@@ -343,8 +342,7 @@ def load_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> Warehous
         last_id = new_raw.agg(F.coalesce(F.max("id"), F.lit(first_id - 1))).first()[0]
         ranges = spark.createDataFrame([(first_id, int(last_id), batch_id)], ID_RANGES)
         _write_batch(ranges, id_ranges, ["batch_id"])
-        new_rows = wh.read(schemas.RAW).join(batch_ids, "mongo_id", "left_semi")
-        load.apply_new_rows(wh, new_rows, full=False)
+        load.apply_new_rows(wh, new_raw, full=False)
         current = wh.mark()
         if current is None or (last_valid is not None and last_valid > current):
             load.write_mark(wh, last_valid)
