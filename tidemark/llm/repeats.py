@@ -96,9 +96,9 @@ def _lookups(docs: DataFrame, window: int, blocks: int) -> DataFrame:
                 rows.append((block, ids[order[owners]].tobytes(), sizes.astype(np.uint32).tobytes(), payload.tobytes()))
 
             if known.any():
-                # Answers already known go to any block; it passes them on.
+                # Answers already known go to any block; it passes them on. The ids choose it, as a passage may be in most batches.
                 local = np.flatnonzero(known)
-                add(_LOCAL - int(hashes[local[0]] % np.uint64(blocks)), local, position[local].astype(np.uint32))
+                add(_LOCAL - xxhash.xxh64_intdigest(ids.tobytes()) % blocks, local, position[local].astype(np.uint32))
             sent = np.flatnonzero(~known)
             block = block_of(hashes[sent], blocks)
             by_block = np.argsort(block, kind="stable")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import map_arrow, read_table, row_key
+from tidemark.llm.tables import map_arrow, read_table, row_key, saved
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import path_exists
 
@@ -120,8 +120,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
         missing = missing.join(spark.read.schema(_SCHEMA).parquet(cache), "digest", "left_anti")
     map_arrow(missing, encode, _SCHEMA).write.mode("append").parquet(cache)
 
-    # Two runs at once may both have added a text.
-    known = spark.read.schema(_SCHEMA).parquet(cache).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    # Two runs at once may both have added a text. The counts are joined as a table of their own: a join that
+    # reuses the grouping's shuffle can't be split where one text has very many copies.
+    known = saved(spark.read.schema(_SCHEMA).parquet(cache).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "known-counts")
     rows = docs.select(row_key().alias("document"), F.octet_length(text).cast("long").alias("n_bytes"), digest)
     return rows.join(known, "digest").select("document", "n_bytes", "n_tokens")
 
