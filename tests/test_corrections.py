@@ -95,6 +95,30 @@ def test_sync_collection(spark, frame, scratch_dir):
     assert tables(warehouse) == after
 
 
+def test_undo_last_run(spark, frame, scratch_dir, monkeypatch):
+    documents, warehouse = made_up_documents(), Warehouse(spark, scratch_dir)
+    mark = sorted(documents)[80]
+    run_load(spark, frame({i: body for i, body in documents.items() if i <= mark}), warehouse)
+    before = tables(warehouse)
+    corrections.undo_last_run(warehouse)
+    assert tables(warehouse) == before  # the first load isn't a daily run
+
+    run_load(spark, frame(documents), warehouse)
+    after = tables(warehouse)
+    assert all(after[name] != before[name] for name in before)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Warehouse, "delete_above_mark", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            corrections.undo_last_run(warehouse)
+    corrections.undo_last_run(warehouse)
+    assert tables(warehouse) == before
+    corrections.undo_last_run(warehouse)
+    assert tables(warehouse) == before
+
+    run_load(spark, frame(documents), warehouse)
+    assert tables(warehouse) == after
+
+
 def test_repair_missing_categories(spark, frame, scratch_dir):
     documents, warehouse = made_up_documents(), Warehouse(spark, scratch_dir)
     run_load(spark, frame(documents), warehouse)

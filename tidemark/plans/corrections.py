@@ -112,6 +112,34 @@ def sync_collection(spark: SparkSession, export: DataFrame, warehouse: Warehouse
     warehouse.replace_touched(schemas.RAW, rows, folders)
 
 
+def undo_last_run(warehouse: Warehouse) -> None:
+    """Take back the last daily run, so that every table holds the rows it held before.
+
+    Only a run that continued from a load mark can be taken back, and only
+    the last one; without such a run nothing changes. The mark is set back
+    first, and the raw rows, which tell what else to correct, go last: an undo
+    that was stopped is finished by another undo or by the next daily run.
+    Corrections made since the run to products or the calendar are lost.
+    Rows above the earlier mark go whoever wrote them.
+    """
+    checkpoint_root(warehouse.spark)
+    if not warehouse.restore_run_start():
+        return
+    mark = warehouse.mark()
+    # Insert days are folders, so only those from the mark's on are read.
+    recent = F.col("load_day") >= insert_day(F.lit(mark))
+    undone = staging.after_floor(warehouse.read(schemas.RAW).where(recent & (F.col("mongo_id") > F.lit(mark))))
+    days = warehouse.partitions_of(schemas.STAGING, undone).checkpoint(eager=True)
+    if not days.isEmpty():
+        cells = touched_cells(undone).checkpoint(eager=True)
+        kept = warehouse.read(schemas.RAW).where(partition_filter(days, "sale_day") & (F.col("mongo_id") <= F.lit(mark)))
+        warehouse.replace_touched(schemas.STAGING, staging.stage_distinct_sales(kept), days)
+        merge_cells_into(warehouse, recompute_cells(warehouse.read(schemas.STAGING), cells), cells)
+    warehouse.delete_above_mark(schemas.QUARANTINE, "_id", mark)
+    warehouse.delete_above_mark(schemas.RAW, "mongo_id", mark)
+    warehouse.truncate(schemas.RUN_START)
+
+
 def usual_categories(parsed: DataFrame) -> DataFrame:
     """(category_id, usual): the category text most loadable documents of each id carry, the least of equals."""
     counts = ingest.accepted(parsed).where("category_id is not null").groupBy("category_id", "category_code").count()

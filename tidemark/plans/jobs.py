@@ -328,6 +328,16 @@ def erase_customer(spark: SparkSession, tables_dir: str, user_id: int = 15150000
     return wh.table(schemas.FACT)
 
 
+def undo_last_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take back a daily run over documents above the stored mark; returns the fact table."""
+    inputs = SalesInputs(spark, tables_dir)
+    wh = _warehouse(spark, "undo")
+    bootstrap_destination(spark, inputs, wh)
+    run_load(spark, inputs.order_docs, wh)
+    corrections.undo_last_run(wh)
+    return wh.table(schemas.FACT)
+
+
 def repair_missing_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales recovered from quarantine with the usual category text of their category id."""
     inputs = SalesInputs(spark, tables_dir)

@@ -50,7 +50,10 @@ PRODUCT_VERSIONS = "product_versions"
 # Subtotals of sales by month, category and brand, with sketches of their customers.
 SALES_CUBE = "sales_cube"
 
-DESTINATION_TABLES = (RAW, STAGING, DIM_PRODUCTS, DIM_DATE, FACT, META, QUARANTINE, PRODUCT_LATEST)
+# Which version of each small table the last daily run started from, to take the run back.
+RUN_START = "run_start"
+
+DESTINATION_TABLES = (RAW, STAGING, DIM_PRODUCTS, DIM_DATE, FACT, META, QUARANTINE, PRODUCT_LATEST, RUN_START)
 
 ORDER_DOCS = T.StructType(
     [
@@ -142,6 +145,13 @@ LOAD_STATE = T.StructType(
     ]
 )
 
+RUN_START_ROWS = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
+
 QUARANTINE_ROWS = T.StructType(
     [
         T.StructField("_id", T.StringType()),

@@ -41,6 +41,7 @@ LAYOUT = {
     schemas.QUARANTINE: (schemas.QUARANTINE_ROWS, ("load_day",)),
     schemas.PRODUCT_KEYS_TABLE: (schemas.PRODUCT_KEYS, ()),
     schemas.PRODUCT_LATEST: (schemas.PRODUCT_LATEST_ROWS, ()),
+    schemas.RUN_START: (schemas.RUN_START_ROWS, ()),
     schemas.SALES_CUBE: (schemas.SALES_CUBE_ROWS, ()),
     schemas.PRODUCT_VERSIONS: (schemas.PRODUCT_VERSION_ROWS, ()),
 }
@@ -279,6 +280,19 @@ class Warehouse:
         rows = self.read(name).where(partition_filter(touched, *parts)).join(F.broadcast(touched), list(parts), "left_semi")
         self.replace_touched(name, rows.where(~condition), touched)
 
+    def delete_above_mark(self, name: str, id_col: str, mark: str) -> None:
+        """Delete the rows of a table stored by insert day whose document id is above the mark.
+
+        Document ids start with the insert time, so of the mark's own day some
+        rows stay, and later days are emptied as whole folders.
+        """
+        schema, parts = LAYOUT[name]
+        above, day = F.col(id_col) > F.lit(mark), insert_day(F.lit(mark))
+        self.delete_where(name, above & (F.col("load_day") == day))
+        for row in self.read(name).where(above & (F.col("load_day") > day)).select("load_day").distinct().collect():
+            rows = _partition_values(name, empty_frame(self.spark, schema)).drop("load_day")
+            rows.write.mode("overwrite").partitionBy(*parts[1:]).parquet(f"{self.path(name)}/load_day={row.load_day}")
+
     def _detach_if_reading(self, name: str, df: DataFrame) -> DataFrame:
         """Materialize ``df`` first when its plan reads the table it replaces.
 
@@ -293,6 +307,26 @@ class Warehouse:
 
     # -- state ----------------------------------------------------------------
 
+    def note_run_start(self) -> None:
+        """Keep which version of each small table is current, for :meth:`restore_run_start`.
+
+        A run that failed and starts again keeps the note of its first start.
+        """
+        tables = [n for n in schemas.DESTINATION_TABLES if not LAYOUT[n][1] and n != schemas.RUN_START]
+        versions = {n: self._versions(n)[0] for n in tables}
+        noted = {r.table_name: r.version for r in self.table(schemas.RUN_START).collect()}
+        if noted.get(schemas.META) != versions[schemas.META]:
+            self.overwrite(schemas.RUN_START, self.spark.createDataFrame(list(versions.items()), schemas.RUN_START_ROWS))
+
+    def restore_run_start(self) -> bool:
+        """Give the small tables, the load mark first, the rows they had at the noted start; False without a note."""
+        noted = {r.table_name: r.version for r in self.table(schemas.RUN_START).collect()}
+        for name in sorted(noted, key=lambda n: n != schemas.META):
+            schema = LAYOUT[name][0]
+            old = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{noted[name]}") if noted[name] else empty_frame(self.spark, schema)
+            self.overwrite(name, old)
+        return bool(noted)
+
     def mark(self) -> str | None:
         if not self.exists(schemas.META):
             return None
