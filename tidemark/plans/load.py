@@ -160,10 +160,10 @@ def ingest_step(
     seen, valid, last_valid = ingest_counts(parsed)
     if valid == 0:
         return IngestResult(LoadReport(seen, valid, last_valid, skipped=True), mark, full)
-    if full:
-        warehouse.truncate(schemas.RUN_START)
-    else:
+    if not full:
         warehouse.note_run_start()
+    elif not from_scratch:
+        warehouse.truncate(schemas.RUN_START)
 
     warehouse.replace_above_mark(schemas.QUARANTINE, ingest.quarantine(parsed), "_id", mark)
     notify(schemas.QUARANTINE)

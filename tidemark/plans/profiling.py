@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ingest, profile
+from tidemark.operators.ids import assign_dense_ids
 from tidemark.plans.inputs import SalesInputs
 from tidemark.plans.raw_sales_sql import insert_seconds_sql, with_raw
-from tidemark.schemas import STAGED_COLUMNS
-
-# The product on about a tenth of all lines, the usual subject of a lookup.
-BEST_SELLER = 2205000000000104729
+from tidemark.schemas import RAW_COLUMNS, STAGED_COLUMNS
 
 
 def event_time_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,20 +79,27 @@ def category_leaf_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.category_leaf_map(ingest.accepted(inputs.parsed()))
 
 
+def _lines_with_ids(raw: DataFrame, **equals: int) -> DataFrame:
+    """The raw rows with the given values and their load ids; only document ids are numbered, not whole rows."""
+    ids = assign_dense_ids(raw.select("mongo_id"), "mongo_id")
+    return profile.lookup_rows(raw, **equals).join(ids, "mongo_id").select(*RAW_COLUMNS)
+
+
 def lookup_order_lines(spark: SparkSession, tables_dir: str, order_id: int | None = None) -> DataFrame:
     """All loaded raw rows of one order; by default the order of the first loaded row."""
-    raw = SalesInputs(spark, tables_dir).raw_sales
-    if order_id is None:
-        first = raw.where(F.col("id") == 1).select("order_id").first()
-        order_id = first[0] if first else None
+    raw = SalesInputs(spark, tables_dir).raw_rows()
     if order_id is None:
-        return raw.limit(0)
-    return profile.lookup_rows(raw, order_id=order_id)
+        order_id = raw.agg(F.min_by("order_id", "mongo_id")).first()[0]
+    return _lines_with_ids(raw, order_id=order_id)
 
 
-def lookup_product_lines(spark: SparkSession, tables_dir: str, product_id: int = BEST_SELLER) -> DataFrame:
-    """All loaded raw rows of one product (by default the best seller)."""
-    return profile.lookup_rows(SalesInputs(spark, tables_dir).raw_sales, product_id=product_id)
+def lookup_product_lines(spark: SparkSession, tables_dir: str, product_id: int | None = None) -> DataFrame:
+    """All loaded raw rows of one product; by default the one on most rows, the smallest id of equals."""
+    raw = SalesInputs(spark, tables_dir).raw_rows()
+    if product_id is None:
+        best = raw.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").first()
+        product_id = best and best.product_id
+    return _lines_with_ids(raw, product_id=product_id)
 
 
 def latest_loaded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
