@@ -102,6 +102,8 @@ EXPECTED = {
     jobs.table_sizes: [
         ("raw_sales", 6, 6), ("non_duplicate_sales", 5, None), ("dim_products", 3, None), ("dim_date", 648, None), ("fact_sales", 5, 5), ("meta_table", 1, None),
     ],
+    # The run finds the hours from March 8 on, two of three products, and two new cells.
+    jobs.publish_star_changes: [("dim_date", 647, 0, 2), ("dim_products", 2, 1, 1), ("fact_sales", 2, 0, 3), ("meta_table", 0, 1, 0)],
     # A pair without category id matches no known one.
     jobs.resolve_product_surrogates: [
         (IDS[0], 1234, 10, 4), (IDS[1], 12345, 11, 11), (IDS[2], 1234, 10, 4), (IDS[3], 1234, 10, 4), (IDS[4], 6372, None, 10), (IDS[5], 1234, 10, 4),

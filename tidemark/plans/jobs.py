@@ -36,6 +36,7 @@ from tidemark.session import new_work_dir
 from tidemark.sources.documents import PARSED_COLUMNS, after_mark, parse_documents
 from tidemark.sources.jdbc import read_jdbc, write_jdbc
 from tidemark.sources.order_index import write_order_index
+from tidemark.sources.publish import publish_changes
 from tidemark.sources.warehouse import Warehouse, make_dirs
 
 
@@ -286,6 +287,34 @@ def table_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def _database(url: str | None) -> tuple[str, dict[str, str]]:
+    """(URL, connection properties); without a URL, those of a new database in this process's memory."""
+    target = url or f"jdbc:derby:memory:tidemark_{uuid.uuid4().hex};create=true"
+    return target, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if target.startswith("jdbc:derby:") else {}
+
+
+def publish_star(warehouse: Warehouse, url: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Bring a reporting database's calendar, products, facts and load state up to date; returns the numbers of changes."""
+    keys = {schemas.DIM_DATE: ["date_key"], schemas.DIM_PRODUCTS: ["id"], schemas.FACT: FACT_KEYS, schemas.META: ["table_name", "key_name"]}
+    tables = {name: (warehouse.table(name), key) for name, key in keys.items()}
+    return publish_changes(warehouse.spark, tables, url, properties)
+
+
+def publish_star_changes(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Publish the star schema before a daily run, then only what the run changed; returns the numbers of changes.
+
+    Without a URL the tables go to a database inside this process, which
+    only a local session's tasks can reach.
+    """
+    inputs = SalesInputs(spark, tables_dir)
+    wh = _warehouse(spark, "publish")
+    target, properties = _database(url)
+    bootstrap_destination(spark, inputs, wh)
+    publish_star(wh, target, properties)
+    run_load(spark, inputs.order_docs, wh)
+    return publish_star(wh, target, properties)
+
+
 def write_fact_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "fact_sales") -> DataFrame:
     """Publish the fact table over JDBC in batches of 1000 rows and read it back.
 
@@ -294,8 +323,7 @@ def write_fact_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None
     """
     inputs = SalesInputs(spark, tables_dir)
     facts = assign_dense_ids(inputs.fact_cells(), FACT_KEYS).select(*schemas.FACT_COLUMNS)
-    target = url or f"jdbc:derby:memory:tidemark_{uuid.uuid4().hex};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if target.startswith("jdbc:derby:") else {}
+    target, props = _database(url)
     write_jdbc(facts, target, table, column_types="product_hash VARCHAR(50)", properties=props)
     back = read_jdbc(spark, target, table, properties=props)
     return back.select(
