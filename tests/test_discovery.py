@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from tidemark.operators import dependencies
 from tidemark.operators.dependencies import column_dependencies
 from tidemark.operators.spellings import spelling_groups
 from tidemark.sources.order_index import find_order, write_order_index
@@ -40,6 +41,21 @@ def test_column_dependencies(spark):
     assert sorted(map(tuple, nothing.collect())) == [("", "a", 0), ("", "b", 0)]
 
 
+def test_column_dependencies_count_few_sets(spark, monkeypatch):
+    sets, count = [], dependencies._rows_kept
+
+    def noted(rows, pairs):
+        sets.append({x | {d} for x, d in pairs})
+        return count(rows, pairs)
+
+    monkeypatch.setattr(dependencies, "_rows_kept", noted)
+    dice = random.Random(4)
+    rows = [(i // 2, *(dice.randrange(3) for _ in range(5))) for i in range(300)]
+    found = column_dependencies(spark.createDataFrame(rows, "a int, b int, c int, d int, e int, f int"))
+    assert sorted(map(tuple, found.collect())) == plain_dependencies(rows, "abcdef", 1)
+    assert max(map(len, sets)) <= 8
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
