@@ -120,3 +120,9 @@ def test_hour_key_and_insert_day(spark):
     row = df.select(hour_key("t").alias("k"), insert_day("oid").alias("d")).first()
     assert row.k == 2020123123
     assert row.d == dt.date(2020, 3, 1)
+
+
+def test_stages_too_large_for_java_to_compile_are_not_fused(spark):
+    from tidemark.session import prepare
+
+    assert int(prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000

@@ -30,17 +30,13 @@ def product_key(product_id: Column | str) -> Column:
     negative id has no key and gives null.
     """
     pid = F.col(product_id) if isinstance(product_id, str) else product_id
-    digits = pid.cast("string")
-    padded = F.when(F.length(digits) % 2 == 1, F.concat(F.lit("0"), digits)).otherwise(digits)
-    n_pairs = F.length(padded) / 2
-    symbols = F.lit(PRODUCT_KEY_SYMBOLS)
-    parts = [
-        F.when(
-            F.lit(i) < n_pairs,
-            F.substring(symbols, F.substring(padded, 2 * i + 1, 2).cast("int") + 1, F.lit(1)),
-        )
-        for i in range(_MAX_PAIRS)
-    ]
+    symbols = F.array(*map(F.lit, PRODUCT_KEY_SYMBOLS))
+    parts = []
+    for i in reversed(range(_MAX_PAIRS)):
+        unit = F.lit(100**i).cast("long")
+        symbol = F.get(symbols, (F.call_function("div", pid, unit) % 100).cast("int"))
+        # Leading pairs that the id does not reach are left out; the last pair always stands.
+        parts.append(F.when(pid >= unit, symbol) if i else symbol)
     return F.when(pid >= 0, F.concat_ws("", *parts))
 
 

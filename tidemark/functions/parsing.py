@@ -55,7 +55,8 @@ def sale_time(text: Column | str) -> Column:
     """
     t = _col(text)
     ts = F.try_to_timestamp(t, F.lit(EVENT_TIME_PATTERN))
-    ok = t.rlike(EVENT_TIME_SHAPE) & (F.year(ts) < FIRST_UNSUPPORTED_YEAR)
+    # The shape makes the first four characters the year.
+    ok = t.rlike(EVENT_TIME_SHAPE) & (F.substring(t, 1, 4) < F.lit(str(FIRST_UNSUPPORTED_YEAR)))
     return F.when(ok, ts)
 
 

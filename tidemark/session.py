@@ -14,10 +14,15 @@ def prepare(spark: SparkSession) -> SparkSession:
     Sale times carry the ``UTC`` suffix and all calendar keys are UTC, so the
     session zone is fixed to UTC. Adaptive execution re-plans joins and
     coalesces small shuffle partitions at run time.
+
+    Java does not compile methods above 8,000 bytes but interprets them, many
+    times slower. Parsing and typing a sale can make such methods when Spark
+    fuses a whole stage into one, so above that size its operators run one by one.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     return spark
 
 

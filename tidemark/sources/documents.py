@@ -9,6 +9,9 @@ can be told apart from one holding ``null``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,6 +95,7 @@ def parse_rows(docs: DataFrame, keep_doc: bool = False, exact_price_text: bool =
         F.array(*[F.lit(k) for k in _SORTED_FIELDS]),
         lambda k: ~F.coalesce(F.array_contains(F.col("keys"), k), F.lit(False)),
     )
+    has_all_fields = reduce(and_, [F.array_contains("keys", k) for k in _SORTED_FIELDS])
     extra = F.array_sort(
         F.filter(
             F.coalesce(F.col("keys"), F.array().cast("array<string>")),
@@ -105,7 +109,7 @@ def parse_rows(docs: DataFrame, keep_doc: bool = False, exact_price_text: bool =
     if keep_doc:
         out.append(F.col("doc"))
     out += [
-        (F.size(missing) == 0).alias("has_all_fields"),
+        F.coalesce(has_all_fields, F.lit(False)).alias("has_all_fields"),
         missing.alias("missing_fields"),
         extra.alias("extra_fields"),
     ]
