@@ -6,9 +6,14 @@ import json
 import os
 import uuid
 from decimal import Decimal
+from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from tidemark import schemas
 from tidemark.sources.documents import parse_documents, read_order_docs_json
 from tidemark.sources.jdbc import read_jdbc, write_jdbc
+from tidemark.sources.warehouse import Warehouse
 
 
 def test_json_lines_export_keeps_ids_and_key_presence(spark, scratch_dir):
@@ -40,3 +45,14 @@ def test_jdbc_round_trip_in_process(spark):
     back = read_jdbc(spark, url, "fact_sales", properties=props)
     got = sorted((int(r.ID if hasattr(r, "ID") else r.id), r[2], r[4]) for r in back.collect())
     assert got == [(1, "A", Decimal("5.00")), (2, "B", Decimal("12345678901234567.89"))]
+
+
+def test_folders_of_a_small_table_are_written_by_several_tasks(spark, scratch_dir):
+    warehouse = Warehouse(spark, f"{scratch_dir}/warehouse")
+    warehouse.create_tables()
+    days = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.STAGED_SALES if f.name != "event_time"]
+    rows = spark.range(60).select(F.timestamp_seconds(F.col("id") * 86400).alias("event_time"), *days)
+    warehouse.overwrite(schemas.STAGING, rows)
+    files = list(Path(warehouse.path(schemas.STAGING)).glob("*/*.parquet"))
+    assert len(files) == 60 and len({f.name.split("-")[1] for f in files}) > 1
+    assert warehouse.row_count(schemas.STAGING) == 60

@@ -46,6 +46,8 @@ LAYOUT = {
     schemas.PRODUCT_VERSIONS: (schemas.PRODUCT_VERSION_ROWS, ()),
 }
 
+MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+
 # Types of the partition columns, needed to read a table that has no files yet.
 PARTITION_TYPES = {"load_day": T.DateType(), "sale_day": T.DateType(), "day_key": T.IntegerType()}
 
@@ -54,13 +56,30 @@ def _balanced(df: DataFrame, parts) -> DataFrame:
     """Group rows by output partition so each folder gets few, large files.
 
     The rebalance hint lets adaptive execution split a partition that holds
-    a large share of the rows over several tasks and merge small ones.
+    a large share of the rows over several tasks.
     """
     if not parts:
         return df
     return df.hint("rebalance", *parts)
 
 
+def _write_parts(df: DataFrame, parts, path: str, mode: str, **options: str) -> None:
+    """Write rows into one folder for each of their partitions, by all tasks at once.
+
+    Adaptive execution would merge small partitions into one task by their
+    size, and that task would then make thousands of folders one after the
+    other. All rows of a folder meet in one task either way, so leaving the
+    partitions unmerged makes no more files.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(MERGE_PARTITIONS)
+    conf.set(MERGE_PARTITIONS, "false")
+    try:
+        _balanced(df, parts).write.mode(mode).options(**options).partitionBy(*parts).parquet(path)
+    finally:
+        conf.set(MERGE_PARTITIONS, before)
+
+
 def _location(path: str) -> tuple[str, str]:
     """(authority, path) of a URI or plain path, so file:/a and file:///a compare equal."""
     parsed = urlparse(path)
@@ -181,7 +200,7 @@ class Warehouse:
             df.select(*schema.fieldNames()).write.parquet(f"{self.path(name)}/{self._versions(name)[1]}")
             return
         rows = self._detach_if_reading(name, _partition_values(name, df.select(*schema.fieldNames())))
-        _balanced(rows, parts).write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
+        _write_parts(rows, parts, self.path(name), "overwrite")
 
     def replace_partitions(self, name: str, df: DataFrame) -> None:
         """Replace only the partitions that ``df`` has rows in.
@@ -190,13 +209,7 @@ class Warehouse:
         """
         schema, parts = LAYOUT[name]
         rows = self._detach_if_reading(name, _partition_values(name, df.select(*schema.fieldNames())))
-        (
-            _balanced(rows, parts)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
-            .parquet(self.path(name))
-        )
+        _write_parts(rows, parts, self.path(name), "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, name: str, df: DataFrame) -> None:
         schema, parts = LAYOUT[name]
@@ -204,7 +217,7 @@ class Warehouse:
         if not parts:
             self.overwrite(name, self.table(name).unionByName(rows))
             return
-        _balanced(_partition_values(name, rows), parts).write.mode("append").partitionBy(*parts).parquet(self.path(name))
+        _write_parts(_partition_values(name, rows), parts, self.path(name), "append")
 
     def replace_above_mark(self, name: str, new_rows: DataFrame, id_col: str, mark: str | None) -> None:
         """Write one load's rows so that repeating the load replaces them.
