@@ -137,3 +137,11 @@ def test_hours_are_labelled_and_gaps_found(spark, sales_tables):
     gaps = reports.hourly_sales_gaps(spark, sales_tables).collect()
     assert {row.date_key for row in gaps} == set(labels) - {2020030622, 2020030721, 2020040108} and len(gaps) == 646
     assert (2020030505, date(2020, 3, 5), 5) in map(tuple, gaps)
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().analyzed().toString()
+
+
+def test_report_over_the_star_schema_does_not_parse_documents_again(spark, sales_tables):
+    assert "from_json" not in plan_of(reports.monthly_brand_revenue(spark, sales_tables))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions.calendar import hourly_calendar
 from tidemark.operators import ingest, merge, staging
-from tidemark.session import prepare
+from tidemark.session import new_work_dir, prepare
 from tidemark.sources.documents import parse_documents, read_order_docs
 from tidemark.sources.tables import read_load_mark, read_table
 
@@ -28,6 +28,7 @@ class SalesInputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = prepare(spark)
         self.tables_dir = tables_dir.rstrip("/")
+        self._stored_rows: DataFrame | None = None
 
     def path(self, name: str) -> str:
         return f"{self.tables_dir}/{name}.parquet"
@@ -65,8 +66,22 @@ class SalesInputs:
 
     def raw_rows(self) -> DataFrame:
         """Raw sale rows of a full load, without load ids (no numbering pass)."""
+        if self._stored_rows is not None:
+            return self._stored_rows
         return ingest.normalize_sales(self.parsed())
 
+    def store_rows(self) -> SalesInputs:
+        """Parse the documents now and keep the raw rows in a new folder, which later frames read.
+
+        Spark parses all documents again for every frame of a query. One that
+        combines several frames therefore calls this first.
+        """
+        if self._stored_rows is None:
+            rows, folder = self.raw_rows(), new_work_dir(self.spark, "rows")
+            rows.write.parquet(folder)
+            self._stored_rows = self.spark.read.schema(rows.schema).parquet(folder)
+        return self
+
     @cached_property
     def raw_sales(self) -> DataFrame:
         """Raw sale rows of a full load with dense ids in ``_id`` order."""
@@ -105,6 +120,7 @@ class SalesInputs:
 
     def star_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """(facts, calendar, products) as a load from scratch leaves them."""
+        self.store_rows()
         return self.fact_cells(), self.staged_calendar(), self.latest_products()
 
 
