@@ -13,6 +13,7 @@ from tidemark.functions.calendar import hour_key, hour_of_key
 from tidemark.operators import staging
 from tidemark.operators.recommend import recommend_products
 from tidemark.plans.inputs import SalesInputs
+from tidemark.session import checkpoint_root
 
 # Quintile edges used to score recency, frequency and spend from 1 to 5.
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
@@ -39,14 +40,16 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     last sale in the data. Each measure is scored 1 (low) to 5 (high) by
     global approximate quintiles; the segment follows the usual RFM names.
     """
-    staged = SalesInputs(spark, tables_dir).staged()
-    last_sale = staged.agg(F.max("event_time")).scalar()
-    per_user = staged.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+    checkpoint_root(spark)
+    groups = SalesInputs(spark, tables_dir).staged().groupBy("user_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("price").cast("decimal(20,2)").alias("spend"),
         F.max("event_time").alias("last_purchase"),
     )
-    rfm = per_user.withColumn(
+    # The last sale and the quintiles are read from these few rows, not from all sales again.
+    groups = groups.checkpoint(eager=True)
+    last_sale = groups.agg(F.max("last_purchase")).scalar()
+    rfm = groups.where(F.col("user_id").isNotNull()).withColumn(
         "recency_days", F.floor((F.unix_seconds(last_sale) - F.unix_seconds("last_purchase")) / 86400).cast("int")
     )
     r_edges = rfm.agg(F.percentile_approx("recency_days", QUINTILES)).scalar()
