@@ -149,3 +149,7 @@ def test_report_over_the_star_schema_does_not_parse_documents_again(spark, sales
 
 def test_customer_segments_are_scored_from_stored_customers(spark, sales_tables):
     assert "from_json" not in plan_of(analytics.customer_segments(spark, sales_tables))
+
+
+def test_dimension_checks_do_not_parse_documents_again(spark, sales_tables):
+    assert "from_json" not in plan_of(quality.dim_constraint_violations(spark, sales_tables))

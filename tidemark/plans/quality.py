@@ -85,7 +85,7 @@ def raw_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def dim_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The upserted product dimension and extended calendar against their declared rules."""
-    inputs = SalesInputs(spark, tables_dir)
+    inputs = SalesInputs(spark, tables_dir).store_rows()
     products = quality.constraint_violations(
         inputs.upserted_products(), "id", schemas.DIM_PRODUCT_LENGTH_LIMITS, prefix=(("table_name", schemas.DIM_PRODUCTS),)
     )
