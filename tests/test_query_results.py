@@ -17,6 +17,7 @@ import pytest
 
 from tidemark import schemas
 from tidemark.plans import analytics, approximate, jobs, profiling, quality, reports
+from tidemark.plans.inputs import SalesInputs
 
 
 def inserted(time: str, n: int) -> str:
@@ -153,3 +154,10 @@ def test_customer_segments_are_scored_from_stored_customers(spark, sales_tables)
 
 def test_dimension_checks_do_not_parse_documents_again(spark, sales_tables):
     assert "from_json" not in plan_of(quality.dim_constraint_violations(spark, sales_tables))
+
+
+def test_key_checks_parse_the_documents_once(spark, sales_tables, monkeypatch):
+    parsed, calls = SalesInputs.parsed, []
+    monkeypatch.setattr(SalesInputs, "parsed", lambda self, **options: calls.append(1) or parsed(self, **options))
+    quality.key_and_range_violations(spark, sales_tables)
+    assert len(calls) == 1

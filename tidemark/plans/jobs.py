@@ -142,8 +142,11 @@ def build_hour_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_hourly_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales count and revenue per product and hour, written as the fact table."""
-    inputs = SalesInputs(spark, tables_dir)
-    wh = _warehouse(spark, "facts")
+    return write_hourly_fact(SalesInputs(spark, tables_dir))
+
+
+def write_hourly_fact(inputs: SalesInputs) -> DataFrame:
+    wh = _warehouse(inputs.spark, "facts")
     wh.create_tables()
     merge_cells_into(wh, inputs.fact_cells())
     return wh.table(schemas.FACT)
@@ -407,10 +410,14 @@ def _pair_attributes(raw: DataFrame, pick) -> DataFrame:
 
 def upsert_product_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert loaded products into the surrogate-key table on (product_id, category_id)."""
-    inputs = SalesInputs(spark, tables_dir)
-    wh = _warehouse(spark, "product-keys")
+    return write_product_keys(SalesInputs(spark, tables_dir))
+
+
+def write_product_keys(inputs: SalesInputs) -> DataFrame:
+    wh = _warehouse(inputs.spark, "product-keys")
     wh.seed(schemas.PRODUCT_KEYS_TABLE, inputs.product_keys)
-    source = _pair_attributes(inputs.raw_rows(), F.max_by)
+    # The upsert reads its source three times.
+    source = _pair_attributes(inputs.raw_rows(), F.max_by).checkpoint(eager=True)
     merged = merge.upsert_by_natural_key(
         wh.table(schemas.PRODUCT_KEYS_TABLE), source, ["product_id", "category_id"], ["category_code", "brand"]
     )

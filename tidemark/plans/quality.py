@@ -190,9 +190,8 @@ GROUP BY product_hash""")
 
 def key_and_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the facts, the load state and the surrogate-key products that break a declared key, range or length."""
-    facts = jobs.build_hourly_fact(spark, tables_dir)
-    state = SalesInputs(spark, tables_dir).load_state
-    products = jobs.upsert_product_keys(spark, tables_dir)
+    inputs = SalesInputs(spark, tables_dir).store_rows()
+    facts, state, products = jobs.write_hourly_fact(inputs), inputs.load_state, jobs.write_product_keys(inputs)
     limit = schemas.PRICE_LIMIT
     rows = [
         ("fact_sales", "primary_key", "id", quality.key_violations(facts, ["id"])),
