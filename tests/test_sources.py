@@ -11,6 +11,8 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.functions.parsing import EVENT_TIME_PATTERN
+from tidemark.operators.ingest import normalize_sales
 from tidemark.sources.documents import parse_documents, read_order_docs_json
 from tidemark.sources.jdbc import read_jdbc, write_jdbc
 from tidemark.sources.warehouse import Warehouse
@@ -56,3 +58,19 @@ def test_folders_of_a_small_table_are_written_by_several_tasks(spark, scratch_di
     files = list(Path(warehouse.path(schemas.STAGING)).glob("*/*.parquet"))
     assert len(files) == 60 and len({f.name.split("-")[1] for f in files}) > 1
     assert warehouse.row_count(schemas.STAGING) == 60
+
+
+def test_a_null_field_counts_as_present_and_an_absent_one_does_not(spark):
+    full = dict.fromkeys(["order_id", "product_id", "category_id", "category_code", "brand", "user_id", "price", "event_time"], 1)
+    docs = [full, full | {"brand": None}, {k: v for k, v in full.items() if k != "brand"}, full | {"other": None}]
+    rows = [(str(i), json.dumps(d)) for i, d in enumerate(docs)] + [("4", "{"), ("5", None)]
+    found = parse_documents(spark.createDataFrame(rows, "_id string, doc string")).orderBy("_id").collect()
+    assert [r.has_all_fields for r in found] == [True, True, False, True, False, False]
+    assert [len(r.missing_fields) for r in found] == [0, 0, 1, 0, 8, 8]
+    assert [r.extra_fields for r in found] == [[], [], [], ["other"], [], []]
+
+
+def test_sale_times_are_parsed_once_for_checks_and_rows(spark):
+    docs = spark.createDataFrame([("a", "{}")], "_id string, doc string")
+    plan = normalize_sales(parse_documents(docs))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(EVENT_TIME_PATTERN) == 1

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import product_key
-from tidemark.functions.parsing import category_leaf, price_amount, sale_time
+from tidemark.functions.parsing import category_leaf
 from tidemark.operators.ids import assign_dense_ids
 from tidemark.schemas import RAW_COLUMNS
 
@@ -26,8 +26,8 @@ def reject_reason() -> Column:
     return (
         F.when(product_id.isNull() | (product_id < 0), F.lit("bad_product_id"))
         .when(F.col("category_code").isNull(), F.lit("null_category_code"))
-        .when(price_amount("price_text").isNull(), F.lit("bad_price"))
-        .when(sale_time("event_time").isNull(), F.lit("bad_event_time"))
+        .when(F.col("price").isNull(), F.lit("bad_price"))
+        .when(F.col("sold_at").isNull(), F.lit("bad_event_time"))
     )
 
 
@@ -69,8 +69,8 @@ def normalize_sales(parsed: DataFrame) -> DataFrame:
         category_leaf("category_code").alias("category_code"),
         "brand",
         "user_id",
-        price_amount("price_text").alias("price"),
-        sale_time("event_time").alias("event_time"),
+        "price",
+        F.col("sold_at").alias("event_time"),
         product_key("product_id").alias("product_hash"),
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import insert_day
-from tidemark.functions.parsing import sale_time
 from tidemark.operators import ingest, staging
 from tidemark.schemas import DATE_FLOOR, STAGED_COLUMNS
 from tidemark.sources.documents import parse_documents
@@ -25,7 +24,7 @@ def reconcile_documents(docs: DataFrame, floor: str = DATE_FLOOR) -> DataFrame:
     received = docs.groupBy(day).agg(F.count(F.lit(1)).alias("received"))
 
     parsed = parse_documents(docs)
-    outcome = parsed.select(day, ingest.document_outcome().alias("reason"), sale_time("event_time").alias("sold"))
+    outcome = parsed.select(day, ingest.document_outcome().alias("reason"), F.col("sold_at").alias("sold"))
     loadable = F.col("reason").isNull()
     outcomes = outcome.groupBy("insert_day").agg(
         F.count(F.lit(1)).alias("distinct"),

@@ -94,7 +94,7 @@ def parse_for_load(docs: DataFrame) -> DataFrame:
     The text is dropped before the shuffle that removes repeated rows, so a
     4 KB document crosses the network only when it is rejected.
     """
-    rows = parse_rows(docs, keep_doc=True)
+    rows = parse_rows(docs, keep_doc=True).drop("missing_fields", "extra_fields", "price_text", "event_time")
     outcome = ingest.document_outcome()
     rows = rows.withColumn("doc", F.when(outcome.isNotNull() & F.col("has_all_fields"), F.col("doc")))
     return distinct_ids(rows)

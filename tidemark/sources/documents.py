@@ -10,13 +10,13 @@ can be told apart from one holding ``null``.
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.parsing import json_number_text
+from tidemark.functions.parsing import json_number_text, price_amount, sale_time
 from tidemark.schemas import ORDER_DOCS, SALE_FIELDS
 
 # Every sale field is read as text and typed later.
@@ -76,32 +76,26 @@ def parse_rows(docs: DataFrame, keep_doc: bool = False, exact_price_text: bool =
     Columns: ``_id``; ``has_all_fields`` (all eight sale keys present, a key
     holding null counts as present); ``missing_fields`` and ``extra_fields``
     (sorted); the four ids as 64-bit integers; ``category_code``, ``brand``
-    and ``event_time`` as exact text; ``price_text``. With ``keep_doc`` the
+    and ``event_time`` as exact text; ``price_text``; ``price`` and ``sold_at``,
+    the typed price and sale time, null where the text is none. They are typed
+    here, so that every later check and output reads them. With ``keep_doc`` the
     original text is kept for quarantine. With ``exact_price_text`` a JSON
     number keeps its literal digits instead of Spark's rendering, which costs
     one more pass over the text.
     """
-    fields = F.from_json("doc", DOCUMENT_FIELDS)
     keys = F.json_object_keys("doc")
-    cols: list[Column] = [F.col("_id")]
-    if keep_doc:
-        cols.append(F.col("doc"))
-    cols += [fields.alias("f"), keys.alias("keys")]
+    cols: list[Column] = [F.col("_id"), F.col("doc"), F.from_json("doc", DOCUMENT_FIELDS).alias("f")]
     if exact_price_text:
         cols.append(json_number_text("doc", "price").alias("price_literal"))
     parsed = docs.select(*cols)
 
-    missing = F.filter(
-        F.array(*[F.lit(k) for k in _SORTED_FIELDS]),
-        lambda k: ~F.coalesce(F.array_contains(F.col("keys"), k), F.lit(False)),
-    )
-    has_all_fields = reduce(and_, [F.array_contains("keys", k) for k in _SORTED_FIELDS])
-    extra = F.array_sort(
-        F.filter(
-            F.coalesce(F.col("keys"), F.array().cast("array<string>")),
-            lambda k: ~k.isin("_id", *SALE_FIELDS),
-        )
-    )
+    present = F.coalesce(keys, F.array().cast("array<string>"))
+    wanted = F.array(*[F.lit(k) for k in _SORTED_FIELDS])
+    missing = F.array_except(wanted, present)
+    # A field with a value is there; only for nulls are the keys read, which takes another pass over the text.
+    any_null = reduce(or_, [F.col(f"f.{k}").isNull() for k in _SORTED_FIELDS])
+    has_all_fields = F.when(any_null, F.size(F.array_except(wanted, present)) == 0).otherwise(F.lit(True))
+    extra = F.array_sort(F.filter(present, lambda k: ~k.isin("_id", *SALE_FIELDS)))
     price_text = F.col("f.price")
     if exact_price_text:
         price_text = F.coalesce(F.col("price_literal"), price_text)
@@ -109,7 +103,7 @@ def parse_rows(docs: DataFrame, keep_doc: bool = False, exact_price_text: bool =
     if keep_doc:
         out.append(F.col("doc"))
     out += [
-        F.coalesce(has_all_fields, F.lit(False)).alias("has_all_fields"),
+        has_all_fields.alias("has_all_fields"),
         missing.alias("missing_fields"),
         extra.alias("extra_fields"),
     ]
@@ -122,6 +116,8 @@ def parse_rows(docs: DataFrame, keep_doc: bool = False, exact_price_text: bool =
         _as_long("user_id"),
         price_text.alias("price_text"),
         F.col("f.event_time").alias("event_time"),
+        price_amount(price_text).alias("price"),
+        sale_time("f.event_time").alias("sold_at"),
     ]
     return parsed.select(*out)
 
