@@ -28,11 +28,21 @@ from tidemark.sources.documents import documents_of_lines, parse_rows
 from tidemark.sources.tables import is_folder, partition_filter, path_exists
 from tidemark.sources.warehouse import Warehouse
 
+# Documents are landed with their parsed values, so no later step reads the text again.
 LANDED = T.StructType(
     [
         T.StructField("_id", T.StringType()),
         T.StructField("doc", T.StringType()),
         T.StructField("reason", T.StringType()),
+        T.StructField("has_all_fields", T.BooleanType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("category_id", T.LongType()),
+        T.StructField("category_code", T.StringType()),
+        T.StructField("brand", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("price", T.DecimalType(10, 2)),
+        T.StructField("sold_at", T.TimestampType()),
         T.StructField("load_day", T.DateType()),
         T.StructField("batch_id", T.LongType()),
     ]
@@ -118,7 +128,7 @@ def land_batch(batch: DataFrame, batch_id: int, landing: str) -> DataFrame:
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(["_id"]).withColumn("load_day", insert_day("_id"))
-    days = rows.select("load_day").distinct()
+    days = batch.select(insert_day("_id").alias("load_day")).distinct()
     earlier = (
         _read(spark, landing, LANDED)
         .where(partition_filter(days, "load_day"))
@@ -126,7 +136,7 @@ def land_batch(batch: DataFrame, batch_id: int, landing: str) -> DataFrame:
         .select("_id")
     )
     fresh = rows.join(earlier, "_id", "left_anti")
-    outcome = parse_rows(fresh, keep_doc=True).select("_id", "doc", ingest.document_outcome().alias("reason"))
+    outcome = parse_rows(fresh, keep_doc=True).withColumn("reason", ingest.document_outcome())
     landed = outcome.withColumn("load_day", insert_day("_id")).withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_batch(landed.select(*LANDED.fieldNames()), landing, ["load_day", "batch_id"])
     return _read(spark, landing, LANDED).where(F.col("batch_id") == F.lit(batch_id))
@@ -207,9 +217,8 @@ def stage_batch(batch: DataFrame, batch_id: int, out_root: str) -> DataFrame:
     """Land the batch, and store and return its sales that no other batch staged (nulls equal)."""
     spark = batch.sparkSession
     landed = land_batch(batch, batch_id, f"{out_root}/landed_docs").where(F.col("reason").isNull())
-    sales = staging.stage_distinct_sales(ingest.normalize_sales(parse_rows(landed.select("_id", "doc"))))
-    sales = sales.withColumn("sale_day", F.to_date("event_time"))
-    days = sales.select("sale_day").distinct()
+    sales = staging.stage_distinct_sales(ingest.normalize_sales(landed)).withColumn("sale_day", F.to_date("event_time"))
+    days = landed.select(F.to_date("sold_at").alias("sale_day")).distinct()
     earlier = (
         _read(spark, f"{out_root}/staged", STAGED_BY_BATCH)
         .where(partition_filter(days, "sale_day"))
@@ -218,7 +227,8 @@ def stage_batch(batch: DataFrame, batch_id: int, out_root: str) -> DataFrame:
     on = [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in schemas.STAGED_COLUMNS]
     fresh = sales.alias("n").join(earlier.alias("e"), on, "left_anti")
     fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
-    _write_batch(fresh.select(*STAGED_BY_BATCH.fieldNames()), f"{out_root}/staged", ["sale_day", "batch_id"])
+    # Rows of a day meet in few tasks, or each task would write a file for every day.
+    _write_batch(fresh.select(*STAGED_BY_BATCH.fieldNames()).hint("rebalance", "sale_day"), f"{out_root}/staged", ["sale_day", "batch_id"])
     return fresh
 
 
@@ -241,7 +251,7 @@ def hourly_sales_stream(spark: SparkSession, feed: DataFrame, out_root: str) ->
         existing = _read(spark, cells_path, CELLS).where(partition_filter(day_keys, "day_key"))
         kept = existing.join(recomputed.select(*load.FACT_KEYS), load.FACT_KEYS, "left_anti")
         merged = kept.select(*CELLS.fieldNames()).unionByName(recomputed.select(*CELLS.fieldNames())).checkpoint(eager=True)
-        _write_batch(merged, cells_path, ["day_key"])
+        _write_batch(merged.hint("rebalance", "day_key"), cells_path, ["day_key"])
 
     _run(feed, handle, f"{out_root}/_checkpoint_hourly")
     return _read(spark, cells_path, CELLS).select("date_key", "product_hash", "sales_count", "price")
@@ -329,15 +339,13 @@ def load_stream(spark: SparkSession, feed: DataFrame, out_root: str) -> Warehous
 
     def handle(df: DataFrame, batch_id: int) -> None:
         landed = land_batch(df, batch_id, landing)
-        docs = landed.select("_id", "doc")
-        parsed = load.parse_for_load(docs).checkpoint(eager=True)
-        _, valid, last_valid = load.ingest_counts(parsed)
+        _, valid, last_valid = load.ingest_counts(landed)
         if valid == 0:
             return
         others = _read(spark, id_ranges, ID_RANGES).where(F.col("batch_id") != F.lit(batch_id))
         first_id = int(others.agg(F.coalesce(F.max("last_id"), F.lit(0))).first()[0]) + 1
-        wh.replace_rows(schemas.QUARANTINE, ingest.quarantine(parsed), "_id")
-        new_raw = ingest.raw_sales_rows(parsed, first_id=first_id)
+        wh.replace_rows(schemas.QUARANTINE, ingest.quarantine(landed), "_id")
+        new_raw = ingest.raw_sales_rows(landed, first_id=first_id)
         wh.replace_rows(schemas.RAW, new_raw, "mongo_id")
         last_id = new_raw.agg(F.coalesce(F.max("id"), F.lit(first_id - 1))).first()[0]
         ranges = spark.createDataFrame([(first_id, int(last_id), batch_id)], ID_RANGES)
